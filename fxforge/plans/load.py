@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fxforge.plans import staging, warehouse
-from fxforge.plans.publish import assert_same_schema, table_exists
+from fxforge.plans.publish import assert_same_schema, read_current, table_exists, write_version
 
 PARTITION = warehouse.FACT_PARTITION
 
@@ -159,7 +159,6 @@ def load_with_lookback(
 # Audit table -----------------------------------------------------------------------
 
 FRESHNESS_COLUMNS = ["pipeline_name", "last_updated_at", "status", "updated_by", "run_id"]
-VERSION = "version"
 
 
 def fold_freshness(existing: DataFrame, runs: DataFrame) -> DataFrame:
@@ -200,26 +199,12 @@ FRESHNESS_SCHEMA = "pipeline_name string, last_updated_at timestamp_ntz, status
 
 def read_audit(spark: SparkSession, path: str) -> DataFrame:
     """Current audit rows: the newest complete version of the table."""
-    if not table_exists(spark, path):
-        return spark.createDataFrame([], FRESHNESS_SCHEMA)
-    stored = spark.read.parquet(path)
-    newest = stored.agg(F.max(VERSION)).first()[0]
-    return stored.where(F.col(VERSION) == newest).select(*FRESHNESS_COLUMNS)
+    return read_current(spark, path, FRESHNESS_SCHEMA)
 
 
 def write_audit(spark: SparkSession, path: str, rows: DataFrame) -> DataFrame:
-    """Store ``rows`` as a new version of the audit table and return it.
-
-    Each rewrite appends a new ``version`` partition; readers take the newest
-    one, which only becomes visible when its write commits, so a reader never
-    sees a half-written table.
-    """
-    current = spark.read.parquet(path).agg(F.max(VERSION)).first()[0] if table_exists(spark, path) else None
-    version = (current or 0) + 1
-    rows.select(*FRESHNESS_COLUMNS).withColumn(VERSION, F.lit(version)).write.mode("append").partitionBy(
-        VERSION
-    ).parquet(path)
-    return read_audit(spark, path)
+    """Store ``rows`` as a new version of the audit table (see ``write_version``)."""
+    return write_version(spark, path, rows.select(*FRESHNESS_COLUMNS), FRESHNESS_SCHEMA)
 
 
 def freshness_upsert(spark: SparkSession, path: str, runs: DataFrame, seed: DataFrame | None = None) -> DataFrame:

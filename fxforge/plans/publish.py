@@ -8,6 +8,7 @@ instead of recomputing the plan that produced them.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 from pyspark.sql.utils import AnalysisException
 
@@ -53,3 +54,31 @@ def write_table(
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
     return df.sparkSession.read.parquet(path)
+
+
+# Versioned small tables ---------------------------------------------------------
+
+VERSION = "version"
+
+
+def read_current(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """Rows of the newest committed version of a versioned table (empty if absent)."""
+    if not table_exists(spark, path):
+        return spark.createDataFrame([], schema)
+    stored = spark.read.parquet(path)
+    newest = stored.agg({VERSION: "max"}).first()[0]
+    columns = [f.name for f in spark.createDataFrame([], schema).schema.fields]
+    return stored.where(stored[VERSION] == newest).select(*columns)
+
+
+def write_version(spark: SparkSession, path: str, rows: DataFrame, schema: str) -> DataFrame:
+    """Store ``rows`` as the next version of a small table and return it.
+
+    Each rewrite appends a new ``version`` partition; readers take the newest,
+    which only becomes visible once its write commits, so a reader never sees
+    a half-written table. Meant for small tables (audit rows, cursors).
+    """
+    current = spark.read.parquet(path).agg({VERSION: "max"}).first()[0] if table_exists(spark, path) else None
+    version = (current or 0) + 1
+    rows.withColumn(VERSION, F.lit(version)).write.mode("append").partitionBy(VERSION).parquet(path)
+    return read_current(spark, path, schema)
