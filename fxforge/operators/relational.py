@@ -197,7 +197,8 @@ def column_values(
     if default and result.isEmpty():
         spark = df.sparkSession
         rows_ = [(i + 1, v, None) for i, v in enumerate(default)]
-        return spark.createDataFrame(rows_, result.schema)
+        value_type = dict(result.dtypes)["value"]
+        return spark.createDataFrame(rows_, f"position int, value {value_type}, n_records bigint")
     return result
 
 

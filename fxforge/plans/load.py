@@ -44,7 +44,7 @@ def replace_partitions(spark: SparkSession, path: str, rows: DataFrame) -> None:
     """Overwrite exactly the month partitions present in ``rows`` (which carry ``rate_month``)."""
     scratch = _scratch(path)
     rows.write.mode("overwrite").partitionBy(PARTITION).parquet(scratch)
-    staged = spark.read.parquet(scratch)
+    staged = spark.read.schema(rows.schema).parquet(scratch)
     (
         staged.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
@@ -57,6 +57,8 @@ def upsert_on_key(spark: SparkSession, path: str, incoming: DataFrame, key: str
     """Insert or replace rows by ``key``, rewriting only the touched month partitions."""
     incoming = incoming.withColumn(PARTITION, month_of(F.col("date_key")))
     assert_same_schema(spark, path, incoming.schema, ignore=(PARTITION,))
+    if incoming.isEmpty():
+        return
     if not table_exists(spark, path):
         incoming.write.mode("overwrite").partitionBy(PARTITION).parquet(path)
         return
@@ -74,6 +76,8 @@ def replace_days_from(spark: SparkSession, path: str, incoming: DataFrame, first
     """
     incoming = incoming.withColumn(PARTITION, month_of(F.col("date_key")))
     assert_same_schema(spark, path, incoming.schema, ignore=(PARTITION,))
+    if incoming.isEmpty():
+        return
     if not table_exists(spark, path):
         incoming.write.mode("overwrite").partitionBy(PARTITION).parquet(path)
         return

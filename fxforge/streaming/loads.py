@@ -114,7 +114,8 @@ def stream_fact_load(
     stored_pairs = pairs.select("base_currency", "target_currency", "pair_key", "base_currency_key", "target_currency_key")
 
     def batch_fn(batch: DataFrame, _batch_id: int) -> None:
-        merge_fact_batch(spark, fact_path, batch, stored_pairs, clock())
+        if not batch.isEmpty():
+            merge_fact_batch(spark, fact_path, batch, stored_pairs, clock())
 
     stream = _payload_stream(spark, landing, max_files_per_trigger)
     return _run(stream, trigger or {"availableNow": True}, checkpoint, batch_fn)
