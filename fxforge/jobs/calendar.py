@@ -197,3 +197,43 @@ def calendar_with_fiscal(spark: SparkSession, tables_dir: str) -> DataFrame:
     dimension = date_dimension(spark, tables_dir)
     periods = C.fiscal_periods(C.fiscal_year_dates(dimension, 12, 1, 1))
     return C.calendar_with_fiscal(dimension, periods)
+
+
+# Reference SQL (DuckDB, tables registered as views under their names) -------------
+
+CALL_DAY_PARTS_SQL = """
+SELECT d, year(d) AS year, month(d) AS month, quarter(d) AS quarter, day(d) AS day_of_month, dayofyear(d) AS day_of_year
+FROM (SELECT DISTINCT CAST(requested_at AS DATE) AS d FROM api_calls)
+"""
+
+CALL_DAY_WEEKDAYS_SQL = """
+SELECT d, isodow(d) AS day_of_week_iso, dayofweek(d) + 1 AS day_of_week
+FROM (SELECT DISTINCT CAST(requested_at AS DATE) AS d FROM api_calls)
+"""
+
+CALL_DAY_WEEK_BOUNDS_SQL = """
+SELECT d, CAST(d - CAST(dayofweek(d) AS INTEGER) AS DATE) AS week_start,
+       CAST(d - CAST(dayofweek(d) AS INTEGER) + 6 AS DATE) AS week_end,
+       weekofyear(d) AS week_of_year
+FROM (SELECT DISTINCT CAST(requested_at AS DATE) AS d FROM api_calls)
+"""
+
+CALL_DAY_ISO_WEEK_BOUNDS_SQL = """
+SELECT d, CAST(date_trunc('week', d) AS DATE) AS iso_week_start, CAST(date_trunc('week', d) + INTERVAL 6 DAY AS DATE) AS iso_week_end,
+       weekofyear(d) AS iso_week_of_year
+FROM (SELECT DISTINCT CAST(requested_at AS DATE) AS d FROM api_calls)
+"""
+
+CALL_DAY_OFFSETS_SQL = """
+SELECT d, CAST(d - 7 AS DATE) AS n_days_ago, CAST(d + 7 AS DATE) AS n_days_away,
+       CAST(d - 1 AS DATE) AS yesterday, CAST(d + 1 AS DATE) AS tomorrow
+FROM (SELECT DISTINCT CAST(requested_at AS DATE) AS d FROM api_calls)
+"""
+
+CALL_DAY_MONTH_OFFSETS_SQL = """
+SELECT d, CAST(date_trunc('month', d - INTERVAL 3 MONTH) AS DATE) AS n_months_ago,
+       CAST(date_trunc('month', d + INTERVAL 3 MONTH) AS DATE) AS n_months_away,
+       CAST(date_trunc('month', d - INTERVAL 1 MONTH) AS DATE) AS last_month,
+       CAST(date_trunc('month', d + INTERVAL 1 MONTH) AS DATE) AS next_month
+FROM (SELECT DISTINCT CAST(requested_at AS DATE) AS d FROM api_calls)
+"""

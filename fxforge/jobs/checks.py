@@ -230,3 +230,72 @@ def built_layers(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
 def quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The project's 27 default checks over freshly built layers."""
     return suite_failures(built_layers(spark, tables_dir))
+
+
+# Reference SQL (DuckDB, tables registered as views under their names) -------------
+
+PIPELINE_RUNS_WITHOUT_FINISH_SQL = "SELECT * FROM pipeline_runs WHERE finished_at IS NULL"
+
+CALL_IDS_LOGGED_TWICE_SQL = """
+SELECT call_id AS unique_field, count(*) AS n_records FROM api_calls
+WHERE call_id IS NOT NULL GROUP BY call_id HAVING count(*) > 1
+"""
+
+UNKNOWN_RUN_STATUSES_SQL = """
+SELECT status AS value_field, count(*) AS n_records FROM pipeline_runs
+WHERE status IS NOT NULL AND status NOT IN ('SUCCESS', 'FAILURE', 'CANCELED', 'STARTED') GROUP BY status
+"""
+
+LATENCY_OUT_OF_RANGE_SQL = """
+SELECT call_id, requested_at, latency_ms FROM api_calls WHERE latency_ms < 0 OR latency_ms > 30000
+"""
+
+DENIED_HTTP_STATUSES_SQL = "SELECT DISTINCT http_status AS value_field FROM api_calls WHERE http_status IN (401, 403)"
+
+SYNCS_ENDING_BEFORE_START_SQL = "SELECT * FROM sync_runs WHERE NOT coalesce(ended_at >= started_at, true)"
+
+BLANK_CURRENCY_NAMES_SQL = "SELECT raw_id, name FROM currency_list_raw WHERE trim(name, ' ') = ''"
+
+CONNECTIONS_WITHOUT_CALLER_LOCATION_SQL = """
+SELECT connection, count(client_lat) AS n_values FROM api_calls GROUP BY connection HAVING count(client_lat) = 0
+"""
+
+CONNECTIONS_WITH_ONLY_FIRST_ATTEMPTS_SQL = """
+SELECT connection, 1::BIGINT AS filler_column_count FROM sync_runs
+GROUP BY connection HAVING count(DISTINCT attempt) = 1
+"""
+
+CONNECTIONS_MISSING_LATENCY_SQL = """
+SELECT connection, count(latency_ms)::DOUBLE / count(*) AS not_null_proportion FROM api_calls
+GROUP BY connection HAVING count(latency_ms)::DOUBLE / count(*) < 0.99 OR count(latency_ms)::DOUBLE / count(*) > 1
+"""
+
+PIPELINES_STARTED_TWICE_SQL = """
+SELECT pipeline_name, started_at, count(*) AS n_records FROM pipeline_runs
+GROUP BY pipeline_name, started_at HAVING count(*) > 1
+"""
+
+CALLS_WITH_UNKNOWN_SYNC_SQL = """
+SELECT c.sync_id AS from_field FROM api_calls c
+WHERE c.http_status = 200 AND c.sync_id IS NOT NULL
+  AND NOT EXISTS (SELECT 1 FROM sync_runs s WHERE s.status = 'succeeded' AND s.sync_id = c.sync_id)
+"""
+
+LATEST_PAYLOADS_VS_CALLS_PER_SYNC_SQL = """
+WITH a AS (SELECT sync_id, count(*) AS n FROM fx_latest_raw GROUP BY sync_id),
+     b AS (SELECT sync_id, count(*) AS n FROM api_calls
+           WHERE connection = 'rates_latest' AND http_status = 200 GROUP BY sync_id)
+SELECT coalesce(a.sync_id, b.sync_id) AS sync_id, coalesce(a.n, 0) AS count_a, coalesce(b.n, 0) AS count_b,
+       abs(coalesce(a.n, 0) - coalesce(b.n, 0)) AS diff
+FROM a FULL OUTER JOIN b ON a.sync_id IS NOT DISTINCT FROM b.sync_id
+WHERE coalesce(a.n, 0) <> coalesce(b.n, 0)
+"""
+
+LATEST_PAYLOAD_CARDINALITY_MISMATCH_SQL = """
+WITH a AS (SELECT sync_id AS value, count(*) AS num_rows FROM fx_latest_raw WHERE sync_id IS NOT NULL GROUP BY 1),
+     b AS (SELECT sync_id AS value, count(*) AS num_rows FROM api_calls
+           WHERE connection = 'rates_latest' AND sync_id IS NOT NULL GROUP BY 1)
+SELECT *, 'a_only' AS which_side FROM (SELECT * FROM a EXCEPT SELECT * FROM b)
+UNION ALL
+SELECT *, 'b_only' AS which_side FROM (SELECT * FROM b EXCEPT SELECT * FROM a)
+"""

@@ -147,3 +147,67 @@ def url_path(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def url_parameter(spark: SparkSession, tables_dir: str, name: str = "base") -> DataFrame:
     return _t(spark, tables_dir, "api_calls").select("call_id", U.url_parameter("url", name).alias("base_param"))
+
+
+# Reference SQL (DuckDB, tables registered as views under their names) -------------
+
+SYNC_ATTEMPT_KEYS_SQL = """
+SELECT sync_id, attempt, connection,
+       md5(concat_ws('-', coalesce(CAST(sync_id AS VARCHAR), '_dbt_utils_surrogate_key_null_'),
+                          coalesce(CAST(attempt AS VARCHAR), '_dbt_utils_surrogate_key_null_'),
+                          coalesce(connection, '_dbt_utils_surrogate_key_null_'))) AS attempt_key
+FROM sync_runs
+"""
+
+SYNC_RECORDS_PLUS_BYTES_SQL = """
+SELECT sync_id, attempt, coalesce(records_emitted, 0) + coalesce(bytes_emitted, 0) AS total FROM sync_runs
+"""
+
+SYNC_BYTES_MINUS_RECORDS_SQL = """
+SELECT sync_id, attempt, coalesce(bytes_emitted, 0) - coalesce(records_emitted, 0) AS difference FROM sync_runs
+"""
+
+SYNC_BYTES_PER_RECORD_SQL = """
+SELECT sync_id, attempt, CAST(bytes_emitted AS DOUBLE) / nullif(CAST(records_emitted AS DOUBLE), 0) AS bytes_per_record
+FROM sync_runs
+"""
+
+LATENCY_HISTOGRAM_SQL = """
+SELECT connection,
+       CASE WHEN latency_ms IS NULL THEN NULL
+            WHEN latency_ms < 0 THEN 0
+            WHEN latency_ms >= 2000 THEN 11
+            ELSE 1 + CAST(floor((latency_ms - 0) * 10 / 2000.0) AS INTEGER) END AS bucket,
+       count(*) AS n_calls
+FROM api_calls GROUP BY 1, 2
+"""
+
+CALLS_BY_CONNECTION_AND_BASE_SQL = """
+SELECT connection, base_currency, count(*) AS n_calls FROM api_calls GROUP BY 1, 2
+"""
+
+DAILY_CALLS_BY_STATUS_SQL = """
+SELECT connection, CAST(requested_at AS DATE) AS day,
+       sum(CASE WHEN http_status = 200 THEN 1 ELSE 0 END) AS status_200,
+       sum(CASE WHEN http_status = 401 THEN 1 ELSE 0 END) AS status_401,
+       sum(CASE WHEN http_status = 429 THEN 1 ELSE 0 END) AS status_429,
+       sum(CASE WHEN http_status = 500 THEN 1 ELSE 0 END) AS status_500,
+       sum(CASE WHEN http_status = 504 THEN 1 ELSE 0 END) AS status_504
+FROM api_calls GROUP BY 1, 2
+"""
+
+NEWEST_CURRENCY_RECORDS_SQL = """
+SELECT * EXCLUDE (rn) FROM (
+  SELECT *, row_number() OVER (PARTITION BY short_code ORDER BY extracted_at DESC, raw_id DESC) AS rn
+  FROM currency_list_raw) WHERE rn = 1
+"""
+
+CALL_HOSTS_SQL = """
+SELECT call_id,
+       split_part(split_part(replace(replace(replace(url, 'android-app://', ''), 'http://', ''), 'https://', ''), '/', 1), '?', 1) AS host
+FROM api_calls
+"""
+
+CALL_BASE_PARAMETERS_SQL = """
+SELECT call_id, nullif(split_part(split_part(url, 'base=', 2), '&', 1), '') AS base_param FROM api_calls
+"""

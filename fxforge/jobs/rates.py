@@ -229,3 +229,30 @@ def timeseries_rolling_averages(spark: SparkSession, tables_dir: str) -> DataFra
     pairs = f.pairs()
     fact = warehouse.build_fact(daily_rates, pairs, f.load_time())
     return marts.mart_rolling_averages(marts.mart_daily_rates(fact, pairs))
+
+
+# Reference SQL (DuckDB, tables registered as views under their names) -------------
+
+ALLOWED_CURRENCY_NAMES_SQL = """
+SELECT short_code AS currency_code, arg_max(name, (extracted_at, raw_id)) AS currency_name
+FROM currency_list_raw
+WHERE short_code IN ('USD', 'EUR', 'GBP', 'JPY', 'AUD', 'CAD', 'CHF', 'CNY', 'INR', 'NZD')
+GROUP BY short_code
+"""
+
+CURRENCY_DIMENSION_SQL = """
+SELECT md5(coalesce(currency_code, '_dbt_utils_surrogate_key_null_')) AS currency_key, currency_code, currency_name,
+       CASE WHEN currency_code IN ('EUR', 'GBP', 'CHF') THEN 'Europe'
+            WHEN currency_code IN ('USD', 'CAD') THEN 'North America'
+            WHEN currency_code IN ('JPY', 'CNY', 'INR', 'AUD', 'NZD') THEN 'Asia-Pacific'
+            ELSE 'Other' END AS region,
+       true AS is_active, DATE '2020-01-01' AS effective_from, CAST(NULL AS DATE) AS effective_to, true AS is_current
+FROM (""" + ALLOWED_CURRENCY_NAMES_SQL + """)
+"""
+
+CURRENCY_PAIRS_SQL = """
+WITH c AS (""" + CURRENCY_DIMENSION_SQL + """)
+SELECT md5(b.currency_key || '-' || t.currency_key) AS pair_key, b.currency_key AS base_currency_key,
+       t.currency_key AS target_currency_key, b.currency_code || '/' || t.currency_code AS pair_code
+FROM c b JOIN c t ON b.currency_code <> t.currency_code
+"""

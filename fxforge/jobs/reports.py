@@ -301,3 +301,18 @@ def fiscal_period_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.max("max_rate").alias("max_rate"),
     )
 
+
+
+# Reference SQL (DuckDB, tables registered as views under their names) -------------
+
+DAILY_SYNC_HEALTH_SQL = """
+WITH runs AS (SELECT DISTINCT * FROM sync_runs)
+SELECT connection, CAST(started_at AS DATE) AS day, count(*) AS attempts,
+       count(*) FILTER (WHERE status = 'succeeded') AS succeeded,
+       count(*) FILTER (WHERE status = 'failed') AS failed,
+       count(*) FILTER (WHERE status = 'running') AS open_attempts,
+       coalesce(sum(records_emitted) FILTER (WHERE status = 'succeeded'), 0)::BIGINT AS records,
+       coalesce(sum(bytes_emitted) FILTER (WHERE status = 'succeeded'), 0)::BIGINT AS bytes,
+       (count(*) FILTER (WHERE status = 'succeeded'))::DOUBLE / count(*) AS success_ratio
+FROM runs GROUP BY 1, 2
+"""
