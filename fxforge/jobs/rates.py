@@ -17,7 +17,7 @@ from fxforge.plans import marts, staging, warehouse
 from fxforge.plans.publish import assert_same_schema, write_table
 from fxforge.session import new_run_dir
 from fxforge.sources import payloads
-from fxforge.sources.tables import read_table
+from fxforge.sources.tables import read_table, spread_for_parsing
 
 log = logging.getLogger(__name__)
 
@@ -32,17 +32,20 @@ class Feeds:
     def table(self, name: str) -> DataFrame:
         return read_table(self.spark, self.tables_dir, name)
 
+    def payloads(self, name: str) -> DataFrame:
+        return spread_for_parsing(self.table(name))
+
     @property
     def latest(self) -> DataFrame:
-        return self.table("fx_latest_raw")
+        return self.payloads("fx_latest_raw")
 
     @property
     def historical(self) -> DataFrame:
-        return self.table("fx_historical_raw")
+        return self.payloads("fx_historical_raw")
 
     @property
     def timeseries(self) -> DataFrame:
-        return self.table("fx_timeseries_raw")
+        return self.payloads("fx_timeseries_raw")
 
     @property
     def currencies(self) -> DataFrame:

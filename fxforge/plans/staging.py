@@ -15,7 +15,7 @@ from fxforge.sources.payloads import (
     allowed_entries,
     parse_day,
     parse_response,
-    snapshot_fields,
+    parse_wall_clock,
     variant_to_double,
 )
 
@@ -67,27 +67,31 @@ def snapshot_rate_rows(
 
     One row per landed row and allowed target present in its rates; verbatim
     copies of a landed row are still present here.
+
+    The payload header travels inside the generated rows, so every later
+    filter (tracked base, calendar, join keys) applies to generator output
+    and cannot be pushed below it: the JSON is parsed exactly once per row.
     """
     parts = []
     for raw, tag in ((historical_raw, "historical"), (latest_raw, "latest")):
-        rows = snapshot_fields(raw, tag).select(
-            "raw_id",
-            "extracted_at",
-            "base_currency",
-            "rate_timestamp",
-            "source_system",
-            F.inline(allowed_entries(F.try_variant_get(F.col("body"), "$['rates']", "variant"), allowed)),
-        )
-        parts.append(rows)
+        body = F.col("body")
+        header = [
+            F.try_variant_get(body, "$['base']", "string").alias("base_currency"),
+            F.try_variant_get(body, "$['date']", "string").alias("date_text"),
+        ]
+        entries = allowed_entries(F.try_variant_get(body, "$['rates']", "variant"), allowed, header)
+        rows = parse_response(raw).select("raw_id", "extracted_at", F.inline(entries))
+        parts.append(rows.withColumn("source_system", F.lit(tag)))
     flat = parts[0].unionByName(parts[1])
+    stamp = parse_wall_clock(F.col("date_text"))
     return flat.select(
         "raw_id",
         "extracted_at",
         "base_currency",
         "target_currency",
         variant_to_double(F.col("value")).alias("exchange_rate"),
-        "rate_timestamp",
-        F.to_date("rate_timestamp").alias("rate_date"),
+        stamp.alias("rate_timestamp"),
+        F.to_date(stamp).alias("rate_date"),
         "source_system",
     )
 
@@ -98,7 +102,7 @@ def timeseries_rate_rows(
     base: str = TIMESERIES_BASE,
 ) -> DataFrame:
     """Flat rows of time-series payloads with their landing ids (copies still present)."""
-    days = parse_response(timeseries_raw).where(F.col("body").isNotNull()).select(
+    days = parse_response(timeseries_raw).select(
         "raw_id",
         "extracted_at",
         F.explode(F.try_variant_get(F.col("body"), "$", "map<string,variant>")).alias(

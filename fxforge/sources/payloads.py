@@ -36,10 +36,7 @@ SOURCE_PRIORITY = {"latest": 3, "timeseries": 2, "historical": 1}
 
 # Timestamp texts accepted for a snapshot's date: 'yyyy-MM-ddTHH:mm:ssZ',
 # 'yyyy-MM-dd HH:mm:ss' or a bare 'yyyy-MM-dd' (midnight).
-_TS_PATTERN = (
-    r"^([0-9]{4})-([0-9]{2})-([0-9]{2})"
-    r"(?:T([0-9]{2}):([0-9]{2}):([0-9]{2})Z| ([0-9]{2}):([0-9]{2}):([0-9]{2}))?$"
-)
+_TS_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}(T[0-9]{2}:[0-9]{2}:[0-9]{2}Z| [0-9]{2}:[0-9]{2}:[0-9]{2})?$"
 _DAY_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 
 
@@ -47,11 +44,20 @@ def _path(*keys: str) -> str:
     return "$" + "".join(f"['{k}']" for k in keys)
 
 
+# Text that opens a JSON object.
+_OBJECT_START = r"^\s*\{"
+
+
 def parse_response(raw: DataFrame) -> DataFrame:
-    """Add ``body``: the response parsed as variant, NULL unless it is a JSON object."""
-    parsed = F.try_parse_json(F.col("response"))
-    is_object = F.try_variant_get(parsed, "$", "map<string,variant>").isNotNull()
-    return raw.withColumn("body", F.when(is_object, parsed))
+    """Add ``body``: the response parsed as variant, NULL unless it is a JSON object.
+
+    Text that does not open with '{' is not parsed at all; text that does but
+    is not valid JSON parses to NULL. Callers never filter on ``body`` before
+    a shuffle: the optimizer would copy the parse into the filter and run it
+    twice per row.
+    """
+    response = F.col("response")
+    return raw.withColumn("body", F.when(response.rlike(_OBJECT_START), F.try_parse_json(response)))
 
 
 def variant_to_double(value: Column) -> Column:
@@ -69,21 +75,24 @@ def variant_object_as_doubles(value: Column) -> Column:
 
 
 def parse_wall_clock(text: Column) -> Column:
-    """Parse a quote time as ``timestamp_ntz`` without consulting any time zone."""
-    parts = [F.regexp_extract(text, _TS_PATTERN, i) for i in range(1, 10)]
-    matched = text.rlike(_TS_PATTERN)
-    hour = F.coalesce(F.nullif(parts[3], F.lit("")), F.nullif(parts[6], F.lit("")), F.lit("0"))
-    minute = F.coalesce(F.nullif(parts[4], F.lit("")), F.nullif(parts[7], F.lit("")), F.lit("0"))
-    second = F.coalesce(F.nullif(parts[5], F.lit("")), F.nullif(parts[8], F.lit("")), F.lit("0"))
+    """Parse a quote time as ``timestamp_ntz`` without consulting any time zone.
+
+    The accepted forms are fixed-width, so after one validating match the
+    fields are cut by position; impossible dates (month 13) give NULL.
+    """
+    def part(start: int, length: int) -> Column:
+        return F.substring(text, start, length).cast("int")
+
+    has_time = F.length(text) > 10
     stamp = F.try_make_timestamp_ntz(
-        parts[0].cast("int"),
-        parts[1].cast("int"),
-        parts[2].cast("int"),
-        hour.cast("int"),
-        minute.cast("int"),
-        second.cast("int"),
+        part(1, 4),
+        part(6, 2),
+        part(9, 2),
+        F.when(has_time, part(12, 2)).otherwise(F.lit(0)),
+        F.when(has_time, part(15, 2)).otherwise(F.lit(0)),
+        F.when(has_time, part(18, 2)).otherwise(F.lit(0)),
     )
-    return F.when(matched, stamp)
+    return F.when(text.rlike(_TS_PATTERN), stamp)
 
 
 def parse_day(text: Column) -> Column:
@@ -94,13 +103,12 @@ def parse_day(text: Column) -> Column:
 def snapshot_fields(raw: DataFrame, source_system: str) -> DataFrame:
     """Typed header fields of latest or historical payloads, keeping the parsed body.
 
-    Rows whose response is not a JSON object are dropped here; the quarantine
-    report lists them.
+    Rows whose response is not a JSON object keep NULL fields and an
+    ``_is_object`` flag of false; they yield no rates.
     """
     body = F.col("body")
     return (
         parse_response(raw)
-        .where(body.isNotNull())
         .select(
             "raw_id",
             "sync_id",
@@ -111,6 +119,7 @@ def snapshot_fields(raw: DataFrame, source_system: str) -> DataFrame:
             ),
             body,
             F.lit(source_system).alias("source_system"),
+            body.isNotNull().alias("_is_object"),
         )
     )
 
@@ -119,7 +128,8 @@ def read_snapshot_rates(raw: DataFrame, source_system: str) -> DataFrame:
     """One typed row per distinct landed snapshot payload, with its full rates map.
 
     Verbatim copies share a raw_id and are collapsed; re-landed copies with a
-    new raw_id stay. The dedup runs after parsing, on typed rows.
+    new raw_id stay. The dedup runs after parsing, on typed rows, and rows
+    whose response is not a JSON object are set aside after it.
     """
     rates = variant_object_as_doubles(F.try_variant_get(F.col("body"), _path("rates"), "variant"))
     return (
@@ -132,14 +142,17 @@ def read_snapshot_rates(raw: DataFrame, source_system: str) -> DataFrame:
             "rate_timestamp",
             rates.alias("rates"),
             "source_system",
+            "_is_object",
         )
         .dropDuplicates(["raw_id"])
+        .where(F.col("_is_object"))
+        .drop("_is_object")
     )
 
 
 def read_timeseries_days(raw: DataFrame) -> DataFrame:
     """One row per distinct time-series payload and top-level day key, with that day's rates."""
-    parsed = parse_response(raw).where(F.col("body").isNotNull())
+    parsed = parse_response(raw)
     days = parsed.select(
         "raw_id",
         "sync_id",
@@ -158,14 +171,16 @@ def read_timeseries_days(raw: DataFrame) -> DataFrame:
     ).dropDuplicates(["raw_id", "day_key"])
 
 
-def allowed_entries(obj: Column, codes: list[str]) -> Column:
-    """Array of (code, value) for each allowed code present as a key of ``obj``.
+def allowed_entries(obj: Column, codes: list[str], extra: list[Column] | None = None) -> Column:
+    """Array of (extra..., code, value) for each allowed code present as a key of ``obj``.
 
     Looks the codes up directly instead of exploding every key, so a payload
     listing 160 currencies costs ten lookups. Keys match exactly as spelled.
+    ``extra`` columns (such as payload header fields) are carried in each entry.
     """
     entries = [
         F.struct(
+            *(extra or []),
             F.lit(code).alias("target_currency"),
             F.try_variant_get(obj, _path(code), "variant").alias("value"),
         )

@@ -10,6 +10,20 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
 
 
+def spread_for_parsing(df: DataFrame) -> DataFrame:
+    """Spread a scan over all cores when it yields fewer partitions than the cluster has.
+
+    JSON parsing is CPU-bound per row. A small table stored as one row group
+    is read by a single task, so it is redistributed round-robin first. A
+    large input already splits into at least as many partitions as there
+    are cores and is left alone: it is never reshuffled.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 PAYLOAD_TABLES = {
     "latest": "fx_latest_raw",
     "historical": "fx_historical_raw",
