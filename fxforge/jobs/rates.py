@@ -259,3 +259,155 @@ SELECT md5(b.currency_key || '-' || t.currency_key) AS pair_key, b.currency_key
        t.currency_key AS target_currency_key, b.currency_code || '/' || t.currency_code AS pair_code
 FROM c b JOIN c t ON b.currency_code <> t.currency_code
 """
+
+# Rate pipeline in DuckDB SQL, written independently of the Spark plan. Building
+# blocks are CTE bodies; the constants below compose them.
+
+_ALLOWED_SQL_LIST = "('USD', 'EUR', 'GBP', 'JPY', 'AUD', 'CAD', 'CHF', 'CNY', 'INR', 'NZD')"
+
+_JSON_DOUBLE_SQL = """CASE WHEN json_type({v}) IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN CAST({v} ->> '$' AS DOUBLE)
+     WHEN json_type({v}) = 'VARCHAR' THEN try_cast({v} ->> '$' AS DOUBLE) END"""
+
+_WALL_CLOCK_SQL = """CASE WHEN regexp_full_match({d}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}(T[0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}Z| [0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}})?')
+     THEN coalesce(try_strptime({d}, '%Y-%m-%dT%H:%M:%SZ'), try_strptime({d}, '%Y-%m-%d %H:%M:%S'), try_strptime({d}, '%Y-%m-%d')) END"""
+
+_SNAPSHOT_ROWS_CTE = """
+snap_raw AS (
+  SELECT raw_id, extracted_at, 'latest' AS source_system, response FROM fx_latest_raw
+  UNION ALL SELECT raw_id, extracted_at, 'historical', response FROM fx_historical_raw),
+snap_obj AS (
+  SELECT raw_id, extracted_at, source_system, CAST(response AS JSON) AS j FROM snap_raw
+  WHERE json_valid(response) AND json_type(CAST(response AS JSON)) = 'OBJECT'),
+snap_hdr AS (
+  SELECT raw_id, extracted_at, source_system, j ->> '$.base' AS base_currency, j ->> '$.date' AS d, j -> '$.rates' AS rates
+  FROM snap_obj),
+snap_rows AS (
+  SELECT raw_id, extracted_at, base_currency, k AS target_currency,
+         """ + _JSON_DOUBLE_SQL.format(v="(rates -> ('$.\"' || k || '\"'))") + """ AS exchange_rate,
+         """ + _WALL_CLOCK_SQL.format(d="d") + """ AS rate_timestamp,
+         source_system
+  FROM snap_hdr, unnest(CASE WHEN json_type(rates) = 'OBJECT' THEN json_keys(rates) ELSE [] END) AS t(k)
+  WHERE k IN """ + _ALLOWED_SQL_LIST + """)
+"""
+
+_TIMESERIES_ROWS_CTE = """
+ts_obj AS (
+  SELECT raw_id, extracted_at, CAST(response AS JSON) AS j FROM fx_timeseries_raw
+  WHERE json_valid(response) AND json_type(CAST(response AS JSON)) = 'OBJECT'),
+ts_days AS (
+  SELECT raw_id, extracted_at, dk, j -> ('$."' || dk || '"') AS day_body FROM ts_obj, unnest(json_keys(j)) AS t(dk)),
+ts_rows AS (
+  SELECT raw_id, extracted_at, dk AS day_key, 'USD' AS base_currency, k AS target_currency,
+         """ + _JSON_DOUBLE_SQL.format(v="(day_body -> ('$.\"' || k || '\"'))") + """ AS exchange_rate,
+         CAST(CASE WHEN regexp_full_match(dk, '[0-9]{4}-[0-9]{2}-[0-9]{2}') THEN try_strptime(dk, '%Y-%m-%d') END AS TIMESTAMP) AS rate_timestamp,
+         'timeseries' AS source_system
+  FROM ts_days, unnest(CASE WHEN json_type(day_body) = 'OBJECT' THEN json_keys(day_body) ELSE [] END) AS t(k)
+  WHERE k IN """ + _ALLOWED_SQL_LIST + """)
+"""
+
+_PRIORITY_SQL = "CASE source_system WHEN 'latest' THEN 3 WHEN 'timeseries' THEN 2 WHEN 'historical' THEN 1 ELSE 0 END"
+
+_DAILY_WINNERS_CTE = """
+all_rows AS (
+  SELECT base_currency, target_currency, exchange_rate, rate_timestamp, source_system FROM snap_rows
+  UNION ALL SELECT base_currency, target_currency, exchange_rate, rate_timestamp, source_system FROM ts_rows),
+ranked AS (
+  SELECT *, CAST(rate_timestamp AS DATE) AS rate_date,
+         row_number() OVER (PARTITION BY base_currency, target_currency, CAST(rate_timestamp AS DATE)
+                            ORDER BY rate_timestamp DESC NULLS LAST, """ + _PRIORITY_SQL + """ DESC,
+                                     exchange_rate DESC NULLS LAST) AS rn
+  FROM all_rows),
+daily AS (
+  SELECT base_currency, target_currency, exchange_rate, rate_timestamp, rate_date, source_system FROM ranked WHERE rn = 1)
+"""
+
+_FACT_CTE = """
+cur AS (""" + CURRENCY_DIMENSION_SQL + """),
+pairs AS (
+  SELECT b.currency_code AS base_code, t.currency_code AS target_code, md5(b.currency_key || '-' || t.currency_key) AS pair_key,
+         b.currency_key AS base_currency_key, t.currency_key AS target_currency_key, b.currency_code || '/' || t.currency_code AS pair_code
+  FROM cur b JOIN cur t ON b.currency_code <> t.currency_code),
+load_time AS (
+  SELECT max(m) AS loaded_at FROM (SELECT max(extracted_at) AS m FROM fx_latest_raw UNION ALL
+    SELECT max(extracted_at) FROM fx_historical_raw UNION ALL SELECT max(extracted_at) FROM fx_timeseries_raw)),
+fact AS (
+  SELECT md5(p.pair_key || '-' || coalesce(CAST(d.rate_timestamp AS VARCHAR), '_dbt_utils_surrogate_key_null_')) AS rate_key,
+         CAST(strftime(d.rate_date, '%Y%m%d') AS INTEGER) AS date_key, p.pair_key, p.base_currency_key, p.target_currency_key,
+         d.exchange_rate,
+         CASE WHEN d.exchange_rate <> 0 THEN CAST(round(CAST(CAST(1 / d.exchange_rate AS VARCHAR) AS DECIMAL(38, 20)), 6) AS DOUBLE) END AS inverse_rate,
+         CAST(NULL AS DOUBLE) AS bid_rate, CAST(NULL AS DOUBLE) AS ask_rate, d.rate_timestamp, d.source_system,
+         (SELECT loaded_at FROM load_time) AS loaded_at,
+         d.rate_date, p.pair_code
+  FROM daily d JOIN pairs p ON d.base_currency = p.base_code AND d.target_currency = p.target_code
+  WHERE d.rate_date >= DATE '2020-01-01' AND d.rate_date < DATE '2030-12-31'),
+mart_daily AS (
+  SELECT rate_date, pair_code AS currency_pair, avg(exchange_rate) AS avg_rate, min(exchange_rate) AS min_rate,
+         max(exchange_rate) AS max_rate, stddev_samp(exchange_rate) AS volatility
+  FROM fact GROUP BY 1, 2)
+"""
+
+SNAPSHOT_RATE_ROWS_SQL = "WITH " + _SNAPSHOT_ROWS_CTE + """
+SELECT base_currency, target_currency, exchange_rate, rate_timestamp, CAST(rate_timestamp AS DATE) AS rate_date, source_system
+FROM (SELECT DISTINCT ON (raw_id, target_currency) * FROM snap_rows)
+"""
+
+TIMESERIES_RATE_ROWS_SQL = "WITH " + _TIMESERIES_ROWS_CTE + """
+SELECT base_currency, target_currency, exchange_rate, rate_timestamp, CAST(rate_timestamp AS DATE) AS rate_date, source_system
+FROM (SELECT DISTINCT ON (raw_id, day_key, target_currency) * FROM ts_rows)
+"""
+
+DAILY_RATE_WINNERS_SQL = "WITH " + _SNAPSHOT_ROWS_CTE + "," + _TIMESERIES_ROWS_CTE + "," + _DAILY_WINNERS_CTE + """
+SELECT base_currency, target_currency, exchange_rate, rate_timestamp, rate_date, source_system FROM daily
+"""
+
+_FACT_WITH = "WITH " + _SNAPSHOT_ROWS_CTE + "," + _TIMESERIES_ROWS_CTE + "," + _DAILY_WINNERS_CTE + "," + _FACT_CTE
+
+RATE_FACT_SQL = _FACT_WITH + """
+SELECT rate_key, date_key, pair_key, base_currency_key, target_currency_key, exchange_rate, inverse_rate, bid_rate,
+       ask_rate, rate_timestamp, source_system, loaded_at FROM fact
+"""
+
+DAILY_RATE_MART_SQL = _FACT_WITH + "SELECT * FROM mart_daily"
+
+_ROUND2 = "CAST(round(CAST(CAST({x} AS VARCHAR) AS DECIMAL(38, 20)), {n}) AS DOUBLE)"
+
+RATE_CHANGES_SQL = _FACT_WITH + """,
+w AS (SELECT rate_date, currency_pair, avg_rate AS current_rate,
+             lag(avg_rate) OVER (PARTITION BY currency_pair ORDER BY rate_date) AS previous_rate FROM mart_daily)
+SELECT rate_date, currency_pair, current_rate, previous_rate,
+       CASE WHEN previous_rate <> 0 THEN """ + _ROUND2.format(x="(current_rate - previous_rate) / previous_rate * 100", n=2) + """ END AS rate_change_pct,
+       CASE WHEN current_rate > previous_rate THEN 'UP' WHEN current_rate < previous_rate THEN 'DOWN' ELSE 'FLAT' END AS trend_direction
+FROM w WHERE previous_rate IS NOT NULL
+"""
+
+ROLLING_AVERAGES_SQL = _FACT_WITH + """
+SELECT rate_date, currency_pair, """ + _ROUND2.format(x="avg_rate", n=6) + """ AS current_rate,
+       """ + _ROUND2.format(x="avg(avg_rate) OVER (PARTITION BY currency_pair ORDER BY rate_date ROWS BETWEEN 6 PRECEDING AND CURRENT ROW)", n=6) + """ AS ma_7day,
+       """ + _ROUND2.format(x="avg(avg_rate) OVER (PARTITION BY currency_pair ORDER BY rate_date ROWS BETWEEN 29 PRECEDING AND CURRENT ROW)", n=6) + """ AS ma_30day
+FROM mart_daily
+"""
+
+MONTHLY_SNAPSHOTS_BY_MONTH_SQL = _FACT_WITH + """,
+m AS (SELECT CAST(date_trunc('month', rate_timestamp) AS DATE) AS month, pair_code AS currency_pair,
+             avg(exchange_rate) AS mean_rate, arg_min_null(exchange_rate, rate_timestamp) AS open_rate,
+             arg_max_null(exchange_rate, rate_timestamp) AS close_rate
+      FROM fact GROUP BY 1, 2)
+SELECT month, currency_pair, """ + _ROUND2.format(x="mean_rate", n=6) + """ AS month_avg_rate,
+       """ + _ROUND2.format(x="open_rate", n=6) + """ AS month_open_rate, """ + _ROUND2.format(x="close_rate", n=6) + """ AS month_close_rate,
+       CASE WHEN open_rate <> 0 THEN """ + _ROUND2.format(x="(close_rate - open_rate) / open_rate * 100", n=2) + """ END AS month_change_pct
+FROM m
+"""
+
+SNAPSHOTS_BY_SOURCE_PRIORITY_SQL = "WITH " + _SNAPSHOT_ROWS_CTE + """,
+flat AS (SELECT DISTINCT ON (raw_id, target_currency) * FROM snap_rows),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY base_currency, target_currency, rate_timestamp
+                               ORDER BY """ + _PRIORITY_SQL + """ DESC, exchange_rate DESC NULLS LAST) AS rn
+  FROM flat)
+SELECT base_currency, target_currency, exchange_rate, rate_timestamp, CAST(rate_timestamp AS DATE) AS rate_date, source_system
+FROM ranked WHERE rn = 1
+"""
+
+UNION_RATE_SOURCES_SQL = (
+    "SELECT * FROM (" + SNAPSHOTS_BY_SOURCE_PRIORITY_SQL + ") UNION ALL SELECT * FROM (" + TIMESERIES_RATE_ROWS_SQL + ")"
+)

@@ -15,6 +15,29 @@ from fxforge.plans.warehouse import day_of_date_key
 # Quote currencies that make up the strength index.
 STRENGTH_QUOTES = ["USD", "EUR", "GBP"]
 
+# Means that are reported rounded are computed in decimal: the sum is exact,
+# so the result does not depend on how partial sums were split across tasks
+# and a mean lying on a rounding boundary always rounds the same way.
+EXACT = "decimal(38,18)"
+
+
+def rounded_mean(col, digits: int, window: Window | None = None):
+    """Mean rounded half away from zero, computed exactly in decimal.
+
+    A group holding a value too large for the decimal type falls back to the
+    floating-point mean rather than failing the job.
+    """
+    value = F.col(col) if isinstance(col, str) else col
+    exact = value.try_cast(EXACT)
+
+    def agg(a):
+        return a.over(window) if window is not None else a
+
+    fits = agg(F.count(value)) == agg(F.count(exact))
+    return F.when(fits, F.round(agg(F.avg(exact)), digits).cast("double")).otherwise(
+        F.round(agg(F.avg(value)), digits)
+    )
+
 
 def fact_with_pair(fact: DataFrame, pairs: DataFrame) -> DataFrame:
     """Fact rows with their pair code and calendar day (pair table broadcast)."""
@@ -69,8 +92,8 @@ def mart_rolling_averages(daily: DataFrame, short: int = 7, long: int = 30) -> D
         "rate_date",
         "currency_pair",
         F.round("avg_rate", 6).alias("current_rate"),
-        F.round(F.avg("avg_rate").over(w.rowsBetween(-(short - 1), 0)), 6).alias("ma_7day"),
-        F.round(F.avg("avg_rate").over(w.rowsBetween(-(long - 1), 0)), 6).alias("ma_30day"),
+        rounded_mean("avg_rate", 6, w.rowsBetween(-(short - 1), 0)).alias("ma_7day"),
+        rounded_mean("avg_rate", 6, w.rowsBetween(-(long - 1), 0)).alias("ma_30day"),
     )
 
 
@@ -80,7 +103,7 @@ def _month_bounds(fact_pairs: DataFrame) -> DataFrame:
     opened = F.min_by("exchange_rate", "rate_timestamp")
     closed = F.max_by("exchange_rate", "rate_timestamp")
     return fact_pairs.groupBy(month, "currency_pair").agg(
-        opened.alias("_open"), closed.alias("_close"), F.avg("exchange_rate").alias("_mean")
+        opened.alias("_open"), closed.alias("_close"), rounded_mean("exchange_rate", 6).alias("_mean")
     )
 
 
@@ -116,7 +139,7 @@ def mart_monthly_snapshots_by_month(fact: DataFrame, pairs: DataFrame) -> DataFr
     return bounds.select(
         F.col("month").cast("date").alias("month"),
         "currency_pair",
-        F.round("_mean", 6).alias("month_avg_rate"),
+        F.col("_mean").alias("month_avg_rate"),
         F.round("_open", 6).alias("month_open_rate"),
         F.round("_close", 6).alias("month_close_rate"),
         _change_pct(F.col("_open"), F.col("_close")).alias("month_change_pct"),
@@ -133,10 +156,13 @@ def mart_currency_strength(daily: DataFrame, quotes: list[str] = STRENGTH_QUOTES
         "avg_rate",
     ).where(F.col("quote").isin(quotes))
     per_quote = [
-        F.avg(F.when(F.col("quote") == q, F.col("avg_rate"))).alias(f"avg_rate_vs_{q.lower()}") for q in quotes
+        rounded_mean(F.when(F.col("quote") == q, F.col("avg_rate")), 6).alias(f"avg_rate_vs_{q.lower()}")
+        for q in quotes
     ]
+    exact_index = F.avg(F.col("avg_rate").try_cast(EXACT))
     agg = kept.groupBy("rate_date", "currency_code").agg(
-        F.avg("avg_rate").alias("_index"),
+        rounded_mean("avg_rate", 6).alias("strength_index"),
+        F.coalesce(exact_index.cast("double"), F.avg("avg_rate")).alias("_index"),
         *per_quote,
         F.count_distinct("quote").alias("num_pairs_calculated"),
     )
@@ -144,8 +170,8 @@ def mart_currency_strength(daily: DataFrame, quotes: list[str] = STRENGTH_QUOTES
     return agg.select(
         "rate_date",
         "currency_code",
-        F.round("_index", 6).alias("strength_index"),
-        *[F.round(f"avg_rate_vs_{q.lower()}", 6).alias(f"avg_rate_vs_{q.lower()}") for q in quotes],
+        "strength_index",
+        *[f"avg_rate_vs_{q.lower()}" for q in quotes],
         F.col("num_pairs_calculated").cast("long").alias("num_pairs_calculated"),
         rank.cast("int").alias("strength_rank"),
     )

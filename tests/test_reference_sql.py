@@ -10,6 +10,14 @@ from fxforge.jobs import calendar as calendar_jobs
 from fxforge.jobs import checks, operations, rates, reports
 
 CASES = {
+    "flatten_rate_snapshots": (rates.flatten_rate_snapshots, rates.SNAPSHOT_RATE_ROWS_SQL),
+    "flatten_timeseries": (rates.flatten_timeseries, rates.TIMESERIES_RATE_ROWS_SQL),
+    "dedup_by_source_priority": (rates.dedup_by_source_priority, rates.SNAPSHOTS_BY_SOURCE_PRIORITY_SQL),
+    "union_rate_sources": (rates.union_rate_sources, rates.UNION_RATE_SOURCES_SQL),
+    "latest_rate_per_day": (rates.latest_rate_per_day, rates.DAILY_RATE_WINNERS_SQL),
+    "fact_exchange_rates": (rates.fact_exchange_rates, rates.RATE_FACT_SQL),
+    "mart_daily_rates": (rates.mart_daily_rates, rates.DAILY_RATE_MART_SQL),
+    "mart_rate_changes": (rates.mart_rate_changes, rates.RATE_CHANGES_SQL),
     "stg_currencies": (rates.stg_currencies, rates.ALLOWED_CURRENCY_NAMES_SQL),
     "dim_currency": (rates.dim_currency, rates.CURRENCY_DIMENSION_SQL),
     "dim_currency_pair": (rates.dim_currency_pair, rates.CURRENCY_PAIRS_SQL),
@@ -79,3 +87,22 @@ def test_job_matches_reference_sql(spark, data_dir, duck, name):
     want = _canon(duck.execute(sql).fetchall())
     assert len(got) == len(want)
     assert got == want
+
+
+# Rounded means: the jobs average exactly in decimal, the SQL in floating point,
+# so a mean lying on a rounding boundary may differ by one unit in the last place.
+ROUNDED_MEAN_CASES = {
+    "mart_rolling_averages": (rates.mart_rolling_averages, rates.ROLLING_AVERAGES_SQL, 2),
+    "mart_monthly_snapshots_by_month": (rates.mart_monthly_snapshots_by_month, rates.MONTHLY_SNAPSHOTS_BY_MONTH_SQL, 2),
+}
+
+
+@pytest.mark.parametrize("name", sorted(ROUNDED_MEAN_CASES))
+def test_rounded_means_match_within_one_unit(spark, data_dir, duck, name):
+    job, sql, n_keys = ROUNDED_MEAN_CASES[name]
+    got = {r[:n_keys]: r for r in _canon(job(spark, f"{data_dir}/sf0.01").collect())}
+    want = {r[:n_keys]: r for r in _canon(duck.execute(sql).fetchall())}
+    assert got.keys() == want.keys()
+    for key, row in got.items():
+        for a, b in zip(row[n_keys:], want[key][n_keys:]):
+            assert (a is None and b is None) or abs(a - b) <= 1.0000001e-6, (key, row, want[key])
