@@ -237,3 +237,51 @@ SELECT d, CAST(date_trunc('month', d - INTERVAL 3 MONTH) AS DATE) AS n_months_ag
        CAST(date_trunc('month', d + INTERVAL 1 MONTH) AS DATE) AS next_month
 FROM (SELECT DISTINCT CAST(requested_at AS DATE) AS d FROM api_calls)
 """
+
+_CALL_DAYS = "(SELECT DISTINCT CAST(requested_at AS DATE) AS d FROM api_calls)"
+
+CALL_DAY_NAMES_SQL = """
+SELECT d, strftime(d, '%A') AS day_name, strftime(d, '%a') AS day_name_short, strftime(d, '%B') AS month_name,
+       strftime(d, '%b') AS month_name_short
+FROM """ + _CALL_DAYS
+
+CALL_DAY_WEEK_OFFSETS_SQL = """
+SELECT d, CAST(date_trunc('week', d - 28) AS DATE) AS n_weeks_ago, CAST(date_trunc('week', d + 28) AS DATE) AS n_weeks_away,
+       CAST(date_trunc('week', d - 7) AS DATE) AS last_week, CAST(date_trunc('week', d + 7) AS DATE) AS next_week
+FROM """ + _CALL_DAYS
+
+CALL_DAY_ADJACENT_MONTHS_SQL = """
+SELECT d, strftime(d - INTERVAL 1 MONTH, '%b') AS last_month_name, strftime(d + INTERVAL 1 MONTH, '%b') AS next_month_name,
+       month(d - INTERVAL 1 MONTH) AS last_month_number, month(d + INTERVAL 1 MONTH) AS next_month_number
+FROM """ + _CALL_DAYS
+
+CALL_EPOCHS_SQL = """
+SELECT call_id, epoch_us(requested_at) // 1000000 AS epoch_seconds,
+       make_timestamp((epoch_us(requested_at) // 1000000) * 1000000) AS from_epoch
+FROM api_calls
+"""
+
+LANDINGS_ROUNDED_TO_MIDNIGHT_SQL = """
+SELECT raw_id, CAST(CAST(extracted_at + INTERVAL 12 HOUR AS DATE) AS TIMESTAMP) AS rounded_day
+FROM (SELECT DISTINCT ON (raw_id) raw_id, extracted_at FROM fx_latest_raw)
+"""
+
+LANDING_AGE_IN_DAYS_SQL = """
+SELECT raw_id, date_diff('day', CAST(extracted_at AS DATE), (SELECT CAST(max(extracted_at) AS DATE) FROM fx_latest_raw)) AS days_since
+FROM (SELECT DISTINCT ON (raw_id) raw_id, extracted_at FROM fx_latest_raw)
+"""
+
+LANDING_DAY_NUMBERS_SQL = """
+SELECT unnest(generate_series(1, n)) AS generated_number
+FROM (SELECT date_diff('day', CAST(min(extracted_at) AS DATE), CAST(max(extracted_at) AS DATE)) + 1 AS n FROM fx_latest_raw)
+"""
+
+LANDING_DAY_SPINE_SQL = """
+SELECT CAST(unnest(generate_series(CAST(min(extracted_at) AS DATE), CAST(max(extracted_at) AS DATE), INTERVAL 1 DAY)) AS DATE) AS date_day
+FROM fx_latest_raw
+"""
+
+LANDING_MIDNIGHTS_SQL = """
+SELECT CAST(unnest(generate_series(CAST(min(extracted_at) AS DATE), CAST(max(extracted_at) AS DATE), INTERVAL 1 DAY)) AS TIMESTAMP) AS date_day
+FROM fx_latest_raw
+"""

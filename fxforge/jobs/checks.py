@@ -7,6 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fxforge.jobs import rates as _rates
 from fxforge.jobs.rates import Feeds
 from fxforge.operators import quality as Q
 from fxforge.plans import marts, staging, warehouse
@@ -299,3 +300,41 @@ SELECT *, 'a_only' AS which_side FROM (SELECT * FROM a EXCEPT SELECT * FROM b)
 UNION ALL
 SELECT *, 'b_only' AS which_side FROM (SELECT * FROM b EXCEPT SELECT * FROM a)
 """
+
+
+MISSING_DAYS_IN_PAIR_SERIES_SQL = _rates._FACT_WITH + """,
+w AS (SELECT currency_pair, rate_date, lag(rate_date) OVER (PARTITION BY currency_pair ORDER BY rate_date) AS previous_rate_date
+      FROM mart_daily)
+SELECT currency_pair, rate_date, previous_rate_date FROM w
+WHERE previous_rate_date IS NOT NULL AND rate_date <> CAST(previous_rate_date + INTERVAL 1 DAY AS DATE)
+"""
+
+OVERLAPPING_SYNC_ATTEMPTS_SQL = """
+WITH w AS (
+  SELECT connection, started_at, ended_at,
+         lead(started_at) OVER o AS next_started_at, lead(1) OVER o IS NULL AS is_last
+  FROM sync_runs
+  WINDOW o AS (PARTITION BY connection ORDER BY started_at ASC NULLS FIRST, ended_at ASC NULLS FIRST))
+SELECT connection, started_at, ended_at, next_started_at,
+       coalesce(started_at < ended_at, false) AS bounds_ok,
+       CASE WHEN is_last THEN true ELSE coalesce(ended_at <= next_started_at, false) END AS gap_ok
+FROM w
+WHERE NOT coalesce(started_at < ended_at, false) OR NOT (CASE WHEN is_last THEN true ELSE coalesce(ended_at <= next_started_at, false) END)
+"""
+
+CURRENCY_LIST_CHANGES_SQL = """
+WITH s AS (SELECT sync_id, max(extracted_at) AS landed FROM currency_list_raw GROUP BY sync_id),
+r AS (SELECT sync_id, row_number() OVER (ORDER BY landed DESC, sync_id DESC) AS rn FROM s),
+a AS (SELECT short_code, name FROM currency_list_raw WHERE sync_id = (SELECT sync_id FROM r WHERE rn = 1)),
+b AS (SELECT short_code, name FROM currency_list_raw WHERE sync_id = (SELECT sync_id FROM r WHERE rn = 2))
+SELECT *, 'a_minus_b' AS which_diff FROM (SELECT * FROM a EXCEPT SELECT * FROM b)
+UNION ALL
+SELECT *, 'b_minus_a' AS which_diff FROM (SELECT * FROM b EXCEPT SELECT * FROM a)
+"""
+
+FACT_NOT_SMALLER_THAN_STAGING_SQL = """
+WITH a AS (SELECT count(*) AS count_a FROM (""" + _rates.RATE_FACT_SQL + """)),
+     b AS (SELECT count(*) AS count_b FROM (""" + _rates.UNION_RATE_SOURCES_SQL + """))
+SELECT count_a, count_b, CASE WHEN count_a = count_b THEN 1 ELSE count_a - count_b END AS failures
+FROM a, b WHERE count_a >= count_b
+"""

@@ -156,3 +156,22 @@ def full_refresh_build(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.col("failures").alias("row_count"),
     )
     return manifest.unionByName(checks)
+
+
+# Reference SQL (DuckDB, tables registered as views under their names) -------------
+
+FRESHNESS_AFTER_RUNS_SQL = """
+WITH done AS (SELECT * FROM pipeline_runs WHERE status = 'SUCCESS' AND finished_at IS NOT NULL),
+w AS (SELECT pipeline_name, arg_max_null(finished_at, (finished_at, run_id)) AS at_,
+             arg_max_null(updated_by, (finished_at, run_id)) AS by_, arg_max_null(run_id, (finished_at, run_id)) AS run_
+      FROM done GROUP BY pipeline_name)
+SELECT e.pipeline_name,
+       CASE WHEN w.run_ IS NOT NULL THEN w.at_ ELSE e.last_updated_at END AS last_updated_at,
+       CASE WHEN w.run_ IS NOT NULL THEN 'SUCCESS' ELSE e.status END AS status,
+       CASE WHEN w.run_ IS NOT NULL THEN w.by_ ELSE e.updated_by END AS updated_by,
+       CASE WHEN w.run_ IS NOT NULL THEN w.run_ ELSE e.run_id END AS run_id
+FROM data_freshness e LEFT JOIN w ON e.pipeline_name = w.pipeline_name
+UNION ALL
+SELECT pipeline_name, at_, 'SUCCESS', by_, run_ FROM w
+WHERE pipeline_name NOT IN (SELECT pipeline_name FROM data_freshness)
+"""

@@ -211,3 +211,52 @@ FROM api_calls
 CALL_BASE_PARAMETERS_SQL = """
 SELECT call_id, nullif(split_part(split_part(url, 'base=', 2), '&', 1), '') AS base_param FROM api_calls
 """
+
+CALLS_WITHOUT_CALLER_LOCATION_COLUMNS_SQL = """
+SELECT call_id AS call_call_id, sync_id AS call_sync_id, requested_at AS call_requested_at, connection AS call_connection,
+       base_currency AS call_base_currency, url AS call_url, http_status AS call_http_status, latency_ms AS call_latency_ms,
+       response_bytes AS call_response_bytes, edge_lat AS call_edge_lat, edge_lon AS call_edge_lon
+FROM api_calls
+"""
+
+CURRENCY_LIST_WITHOUT_EMPTY_TEXT_SQL = """
+SELECT nullif(raw_id, '') AS raw_id, sync_id, extracted_at, id, nullif(code, '') AS code, nullif(short_code, '') AS short_code,
+       nullif(name, '') AS name, nullif(symbol, '') AS symbol, precision, subunit, subunit_to_unit, symbol_first,
+       nullif(decimal_mark, '') AS decimal_mark, nullif(thousands_separator, '') AS thousands_separator
+FROM currency_list_raw
+"""
+
+SYNC_ATTEMPTS_LONG_SQL = """
+SELECT sync_id, connection, attempt, 'status' AS field_name, status AS value FROM sync_runs
+UNION ALL SELECT sync_id, connection, attempt, 'records_emitted', CAST(records_emitted AS VARCHAR) FROM sync_runs
+UNION ALL SELECT sync_id, connection, attempt, 'bytes_emitted', CAST(bytes_emitted AS VARCHAR) FROM sync_runs
+"""
+
+JOB_LOG_SQL = """
+SELECT 'sync_runs' AS source_relation, sync_id, connection, started_at, ended_at, status, records_emitted, bytes_emitted,
+       attempt, error_message, CAST(NULL AS VARCHAR) AS run_id, CAST(NULL AS VARCHAR) AS pipeline_name,
+       CAST(NULL AS VARCHAR) AS job_name, CAST(NULL AS VARCHAR) AS trigger_kind, CAST(NULL AS TIMESTAMP) AS finished_at,
+       CAST(NULL AS VARCHAR) AS updated_by, CAST(NULL AS BIGINT) AS upstream_sync_id
+FROM sync_runs
+UNION ALL
+SELECT 'pipeline_runs', CAST(NULL AS BIGINT), CAST(NULL AS VARCHAR), started_at, CAST(NULL AS TIMESTAMP), status,
+       CAST(NULL AS BIGINT), CAST(NULL AS BIGINT), CAST(NULL AS INTEGER), CAST(NULL AS VARCHAR), run_id, pipeline_name,
+       job_name, trigger_kind, finished_at, updated_by, upstream_sync_id
+FROM pipeline_runs
+"""
+
+TOP_REQUESTED_BASES_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY n_records DESC, value ASC) AS INTEGER) AS position, value, n_records
+FROM (SELECT base_currency AS value, count(*) AS n_records FROM api_calls
+      WHERE connection = 'rates_latest' AND base_currency IS NOT NULL GROUP BY 1)
+QUALIFY position <= 10
+"""
+
+CALL_PATHS_SQL = """
+WITH s AS (SELECT call_id, url, replace(replace(url, 'http://', ''), 'https://', '') AS rest FROM api_calls)
+SELECT call_id,
+       CASE WHEN url IS NULL THEN NULL
+            WHEN strpos(rest, '/') = 0 THEN CASE WHEN strpos(rest, '?') = 0 THEN rest ELSE '' END
+            ELSE split_part(substr(rest, strpos(rest, '/') + 1), '?', 1) END AS path
+FROM s
+"""

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from fxforge.functions.urls import url_host
 from fxforge.jobs import calendar as cal_jobs
+from fxforge.jobs import rates as _rates
 from fxforge.jobs.rates import Feeds
 from fxforge.operators import calendar as C
 from fxforge.plans import marts, staging, warehouse
@@ -316,3 +317,95 @@ SELECT connection, CAST(started_at AS DATE) AS day, count(*) AS attempts,
        (count(*) FILTER (WHERE status = 'succeeded'))::DOUBLE / count(*) AS success_ratio
 FROM runs GROUP BY 1, 2
 """
+
+_FEEDS_SQL = """
+feeds AS (
+  SELECT 'latest' AS source, raw_id, sync_id, extracted_at, response FROM fx_latest_raw
+  UNION ALL SELECT 'historical', raw_id, sync_id, extracted_at, response FROM fx_historical_raw
+  UNION ALL SELECT 'timeseries', raw_id, sync_id, extracted_at, response FROM fx_timeseries_raw),
+parsed AS (
+  SELECT *, CASE WHEN json_valid(response) AND json_type(CAST(response AS JSON)) = 'OBJECT'
+                 THEN CAST(response AS JSON) END AS j
+  FROM feeds)
+"""
+
+QUARANTINED_PAYLOADS_SQL = "WITH " + _FEEDS_SQL + """,
+reasons AS (
+  SELECT source, raw_id, 'error_response' AS reason, sync_id, extracted_at FROM parsed WHERE j IS NULL
+  UNION ALL
+  SELECT source, raw_id, 'bad_date', sync_id, extracted_at FROM parsed
+  WHERE source <> 'timeseries' AND j IS NOT NULL
+    AND (CASE WHEN regexp_full_match(j ->> '$.date', '[0-9]{4}-[0-9]{2}-[0-9]{2}(T[0-9]{2}:[0-9]{2}:[0-9]{2}Z| [0-9]{2}:[0-9]{2}:[0-9]{2})?')
+              THEN coalesce(try_strptime(j ->> '$.date', '%Y-%m-%dT%H:%M:%SZ'), try_strptime(j ->> '$.date', '%Y-%m-%d %H:%M:%S'),
+                            try_strptime(j ->> '$.date', '%Y-%m-%d')) END) IS NULL
+  UNION ALL
+  SELECT source, raw_id, 'bad_base', sync_id, extracted_at FROM parsed
+  WHERE source <> 'timeseries' AND j IS NOT NULL AND NOT coalesce(regexp_full_match(j ->> '$.base', '[A-Z]{3}'), false)
+  UNION ALL
+  SELECT source, raw_id, 'no_rates', sync_id, extracted_at FROM parsed
+  WHERE source <> 'timeseries' AND j IS NOT NULL
+    AND (json_type(j -> '$.rates') IS DISTINCT FROM 'OBJECT' OR len(json_keys(j -> '$.rates')) = 0)
+  UNION ALL
+  SELECT source, raw_id, 'bad_day_key', sync_id, extracted_at FROM parsed
+  WHERE source = 'timeseries' AND j IS NOT NULL
+    AND len(list_filter(json_keys(j), lambda k: NOT regexp_full_match(k, '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+                                        OR try_strptime(k, '%Y-%m-%d') IS NULL)) > 0
+  UNION ALL
+  SELECT source, raw_id, 'no_rates', sync_id, extracted_at FROM parsed
+  WHERE source = 'timeseries' AND j IS NOT NULL AND len(json_keys(j)) = 0)
+SELECT DISTINCT ON (source, raw_id, reason) source, raw_id, reason, sync_id, extracted_at FROM reasons
+"""
+
+RATE_VALUE_ANOMALIES_SQL = "WITH " + _FEEDS_SQL + """,
+payloads AS (
+  SELECT DISTINCT ON (source, raw_id) source, raw_id, CAST(extracted_at AS DATE) AS day, j FROM parsed WHERE j IS NOT NULL),
+snap AS (SELECT source, day, j -> '$.rates' AS obj FROM payloads WHERE source <> 'timeseries'),
+days AS (SELECT source, day, j -> ('$."' || dk || '"') AS obj FROM payloads, unnest(json_keys(j)) AS t(dk) WHERE source = 'timeseries'),
+objs AS (SELECT * FROM snap UNION ALL SELECT * FROM days),
+vals AS (
+  SELECT source, day, obj -> ('$."' || k || '"') AS v
+  FROM objs, unnest(CASE WHEN json_type(obj) = 'OBJECT' THEN json_keys(obj) ELSE [] END) AS t(k))
+SELECT source, day, count(*) AS n_values,
+       count(*) FILTER (WHERE json_type(v) = 'NULL') AS n_null,
+       count(*) FILTER (WHERE json_type(v) = 'VARCHAR') AS n_text,
+       count(*) FILTER (WHERE json_type(v) IN ('BIGINT', 'UBIGINT', 'DOUBLE') AND CAST(v ->> '$' AS DOUBLE) = 0) AS n_zero,
+       count(*) FILTER (WHERE json_type(v) IN ('BIGINT', 'UBIGINT', 'DOUBLE') AND CAST(v ->> '$' AS DOUBLE) < 0) AS n_negative
+FROM vals GROUP BY 1, 2
+"""
+
+PAIR_RATE_MATRIX_SQL = _rates._FACT_WITH + """,
+split AS (SELECT rate_date, split_part(currency_pair, '/', 1) AS base, split_part(currency_pair, '/', 2) AS target, avg_rate
+          FROM mart_daily)
+SELECT rate_date, base, """ + ",\n       ".join(
+    f"max(CASE WHEN target = '{c}' THEN avg_rate END) AS {c.lower()}" for c in staging.ALLOWED_CURRENCIES
+) + """
+FROM split GROUP BY 1, 2
+"""
+
+PAIR_COVERAGE_SQL = _rates._FACT_WITH + """,
+span AS (SELECT min(rate_date) AS lo, max(rate_date) AS hi FROM fact),
+days AS (SELECT CAST(unnest(generate_series(lo, hi, INTERVAL 1 DAY)) AS DATE) AS rate_date FROM span),
+present AS (SELECT rate_date, count(DISTINCT pair_key) AS n FROM fact GROUP BY 1),
+expected AS (SELECT count(*) AS n FROM pairs)
+SELECT d.rate_date, e.n AS pairs_expected, coalesce(p.n, 0) AS pairs_present,
+       CASE WHEN e.n > 0 THEN coalesce(p.n, 0) / e.n END AS coverage
+FROM days d LEFT JOIN present p USING (rate_date), expected e
+"""
+
+LATE_RATES_SQL = "WITH " + _rates._SNAPSHOT_ROWS_CTE + "," + _rates._TIMESERIES_ROWS_CTE + """,
+cur AS (""" + _rates.CURRENCY_DIMENSION_SQL + """),
+cand AS (
+  SELECT r.raw_id, r.extracted_at, r.source_system, r.rate_timestamp, b.currency_code || '/' || t.currency_code AS currency_pair
+  FROM (SELECT raw_id, extracted_at, base_currency, target_currency, rate_timestamp, source_system FROM snap_rows
+        UNION ALL SELECT raw_id, extracted_at, base_currency, target_currency, rate_timestamp, source_system FROM ts_rows) r
+  JOIN cur b ON r.base_currency = b.currency_code JOIN cur t ON r.target_currency = t.currency_code
+  WHERE r.base_currency <> r.target_currency
+    AND CAST(r.rate_timestamp AS DATE) >= DATE '2020-01-01' AND CAST(r.rate_timestamp AS DATE) < DATE '2030-12-31'),
+per_landing AS (SELECT extracted_at, max(rate_timestamp) AS m FROM cand GROUP BY 1),
+marks AS (SELECT extracted_at, max(m) OVER (ORDER BY extracted_at ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS high_water
+          FROM per_landing)
+SELECT DISTINCT c.raw_id, c.source_system, c.currency_pair, c.rate_timestamp, c.extracted_at, m.high_water,
+       CAST((epoch_us(m.high_water) - epoch_us(c.rate_timestamp)) // 3600000000 AS BIGINT) AS lag_hours
+FROM cand c JOIN marks m USING (extracted_at)
+WHERE c.rate_timestamp <= m.high_water
+"""

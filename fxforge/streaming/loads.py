@@ -207,3 +207,10 @@ def sync_completion_triggers(
 def read_requests(spark: SparkSession, path: str) -> DataFrame:
     return read_current(spark, path, TRIGGER_SCHEMA)
 
+
+
+# Reference SQL (DuckDB) for the final state of the run-request table.
+SYNC_RUN_REQUESTS_SQL = """
+SELECT sync_id, max(ended_at) AS completed_at, 'sync-' || CAST(sync_id AS VARCHAR) AS run_key
+FROM sync_runs WHERE connection = 'rates_latest' AND status = 'succeeded' GROUP BY sync_id
+"""

@@ -7,7 +7,7 @@ import duckdb
 import pytest
 
 from fxforge.jobs import calendar as calendar_jobs
-from fxforge.jobs import checks, operations, rates, reports
+from fxforge.jobs import checks, loads, operations, rates, reports
 
 CASES = {
     "flatten_rate_snapshots": (rates.flatten_rate_snapshots, rates.SNAPSHOT_RATE_ROWS_SQL),
@@ -52,6 +52,31 @@ CASES = {
     "check_equal_rowcount": (checks.check_equal_rowcount, checks.LATEST_PAYLOADS_VS_CALLS_PER_SYNC_SQL),
     "check_cardinality_equality": (checks.check_cardinality_equality, checks.LATEST_PAYLOAD_CARDINALITY_MISMATCH_SQL),
     "sync_health_daily": (reports.sync_health_daily, reports.DAILY_SYNC_HEALTH_SQL),
+    "payload_quarantine": (reports.payload_quarantine, reports.QUARANTINED_PAYLOADS_SQL),
+    "rate_value_anomalies": (reports.rate_value_anomalies, reports.RATE_VALUE_ANOMALIES_SQL),
+    "pair_rate_matrix": (reports.pair_rate_matrix, reports.PAIR_RATE_MATRIX_SQL),
+    "pair_coverage_daily": (reports.pair_coverage_daily, reports.PAIR_COVERAGE_SQL),
+    "late_rate_report": (reports.late_rate_report, reports.LATE_RATES_SQL),
+    "check_sequential_values": (checks.check_sequential_values, checks.MISSING_DAYS_IN_PAIR_SERIES_SQL),
+    "check_mutually_exclusive_ranges": (checks.check_mutually_exclusive_ranges, checks.OVERLAPPING_SYNC_ATTEMPTS_SQL),
+    "check_equality": (checks.check_equality, checks.CURRENCY_LIST_CHANGES_SQL),
+    "check_fewer_rows_than": (checks.check_fewer_rows_than, checks.FACT_NOT_SMALLER_THAN_STAGING_SQL),
+    "select_star": (operations.select_star, operations.CALLS_WITHOUT_CALLER_LOCATION_COLUMNS_SQL),
+    "nullcheck_table": (operations.nullcheck_table, operations.CURRENCY_LIST_WITHOUT_EMPTY_TEXT_SQL),
+    "unpivot": (operations.unpivot, operations.SYNC_ATTEMPTS_LONG_SQL),
+    "union_relations": (operations.union_relations, operations.JOB_LOG_SQL),
+    "column_values": (operations.column_values, operations.TOP_REQUESTED_BASES_SQL),
+    "url_path": (operations.url_path, operations.CALL_PATHS_SQL),
+    "day_month_names": (calendar_jobs.day_month_names, calendar_jobs.CALL_DAY_NAMES_SQL),
+    "week_offsets": (calendar_jobs.week_offsets, calendar_jobs.CALL_DAY_WEEK_OFFSETS_SQL),
+    "adjacent_month_labels": (calendar_jobs.adjacent_month_labels, calendar_jobs.CALL_DAY_ADJACENT_MONTHS_SQL),
+    "epoch_conversion": (calendar_jobs.epoch_conversion, calendar_jobs.CALL_EPOCHS_SQL),
+    "round_timestamp": (calendar_jobs.round_timestamp, calendar_jobs.LANDINGS_ROUNDED_TO_MIDNIGHT_SQL),
+    "periods_since": (calendar_jobs.periods_since, calendar_jobs.LANDING_AGE_IN_DAYS_SQL),
+    "generate_series": (calendar_jobs.generate_series, calendar_jobs.LANDING_DAY_NUMBERS_SQL),
+    "date_spine": (calendar_jobs.date_spine, calendar_jobs.LANDING_DAY_SPINE_SQL),
+    "base_dates": (calendar_jobs.base_dates, calendar_jobs.LANDING_MIDNIGHTS_SQL),
+    "freshness_upsert": (loads.freshness_upsert, loads.FRESHNESS_AFTER_RUNS_SQL),
 }
 
 TABLES = ["fx_latest_raw", "fx_historical_raw", "fx_timeseries_raw", "currency_list_raw", "sync_runs",
