@@ -11,6 +11,7 @@ from fxforge.jobs import rates as _rates
 from fxforge.jobs.rates import Feeds
 from fxforge.operators import quality as Q
 from fxforge.plans import marts, staging, warehouse
+from fxforge.plans.publish import stage
 from fxforge.sources.tables import read_table
 
 
@@ -123,12 +124,9 @@ def check_equal_rowcount(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def check_fewer_rows_than(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The fact must have fewer rows than the flattened staged rates."""
-    f = Feeds(spark, tables_dir)
-    union = staging.union_rate_sources(
-        staging.dedup_by_source_priority(staging.flatten_rate_snapshots(f.latest, f.historical)),
-        staging.flatten_timeseries(f.timeseries),
-    )
-    return Q.check_fewer_rows_than(f.fact(), union)
+    layers = built_layers(spark, tables_dir)
+    union = staging.union_rate_sources(layers["stg_rates_flattened"], layers["stg_timeseries_rates_flattened"])
+    return Q.check_fewer_rows_than(layers["fact_exchange_rates"], union)
 
 
 def check_equality(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -210,12 +208,24 @@ def suite_failures(tables: dict[str, DataFrame], suite=DEFAULT_SUITE) -> DataFra
 
 
 def built_layers(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
-    """The staged, dimension and fact relations the default suite checks."""
+    """The staged, dimension and fact relations the default suite checks.
+
+    The flat rate rows are written once and every staged layer and the fact
+    derive from them, so the payload JSON is parsed a single time.
+    """
     f = Feeds(spark, tables_dir)
-    snapshots = staging.dedup_by_source_priority(staging.flatten_rate_snapshots(f.latest, f.historical))
-    series = staging.flatten_timeseries(f.timeseries)
+    flat = stage(staging.flat_rate_rows(f.latest, f.historical, f.timeseries), "flat_rate_rows")
+    snapshots = staging.dedup_by_source_priority(staging.snapshots_from_flat(flat))
+    series = staging.timeseries_from_flat(flat)
     stg_cur = staging.stg_currencies(f.currencies)
     dim_cur = warehouse.dim_currency(stg_cur)
+    pairs = warehouse.pair_lookup(dim_cur)
+    keep = (
+        F.col("base_currency").isin(staging.ALLOWED_CURRENCIES)
+        & (F.col("base_currency") != F.col("target_currency"))
+        & warehouse.in_calendar(F.col("rate_date"))
+    )
+    daily = staging.latest_rate_per_day(flat.select(*staging.RATE_COLUMNS).where(keep))
     return {
         "stg_rates_flattened": snapshots,
         "stg_timeseries_rates_flattened": series,
@@ -224,7 +234,7 @@ def built_layers(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
         "dim_currency": dim_cur,
         "dim_date": warehouse.dim_date(spark),
         "dim_currency_pair": warehouse.dim_currency_pair(dim_cur),
-        "fact_exchange_rates": f.fact(),
+        "fact_exchange_rates": warehouse.build_fact(daily, pairs, f.load_time()),
     }
 
 

@@ -411,3 +411,14 @@ FROM ranked WHERE rn = 1
 UNION_RATE_SOURCES_SQL = (
     "SELECT * FROM (" + SNAPSHOTS_BY_SOURCE_PRIORITY_SQL + ") UNION ALL SELECT * FROM (" + TIMESERIES_RATE_ROWS_SQL + ")"
 )
+
+MONTHLY_SNAPSHOTS_SQL = _FACT_WITH + """,
+m AS (SELECT CAST(date_trunc('month', rate_timestamp) AS DATE) AS month, pair_code AS currency_pair,
+             arg_min_null(exchange_rate, rate_timestamp) AS open_rate, arg_max_null(exchange_rate, rate_timestamp) AS close_rate
+      FROM fact GROUP BY 1, 2),
+d AS (SELECT DISTINCT CAST(date_trunc('month', rate_timestamp) AS DATE) AS month, pair_code AS currency_pair, exchange_rate FROM fact)
+SELECT d.month, d.currency_pair, """ + _ROUND2.format(x="d.exchange_rate", n=6) + """ AS month_avg_rate,
+       """ + _ROUND2.format(x="open_rate", n=6) + """ AS month_open_rate, """ + _ROUND2.format(x="close_rate", n=6) + """ AS month_close_rate,
+       CASE WHEN open_rate <> 0 THEN """ + _ROUND2.format(x="(close_rate - open_rate) / open_rate * 100", n=2) + """ END AS month_change_pct
+FROM d JOIN m ON d.month = m.month AND d.currency_pair = m.currency_pair
+"""

@@ -11,7 +11,7 @@ from fxforge.jobs import rates as _rates
 from fxforge.jobs.rates import Feeds
 from fxforge.operators import calendar as C
 from fxforge.plans import marts, staging, warehouse
-from fxforge.plans.publish import write_table
+from fxforge.plans.publish import stage, write_table
 from fxforge.session import new_run_dir
 from fxforge.sources import payloads
 from fxforge.sources.tables import read_table
@@ -116,6 +116,11 @@ def late_rates(rows: DataFrame, pairs: DataFrame) -> DataFrame:
     )
     lookup = pairs.select("base_currency", "target_currency", F.col("pair_code").alias("currency_pair"))
     candidates = rows.where(keep).join(F.broadcast(lookup), ["base_currency", "target_currency"], "inner")
+    # feeds both the per-landing maxima and the final join: written once, parsed once
+    candidates = stage(
+        candidates.select("raw_id", "source_system", "currency_pair", "rate_timestamp", "extracted_at"),
+        "late_rate_candidates",
+    )
     per_landing = candidates.groupBy("extracted_at").agg(F.max("rate_timestamp").alias("_landed_max"))
     marks = prefix_max_before(per_landing, "extracted_at", "_landed_max", F.to_date("extracted_at"))
     late = candidates.join(marks, "extracted_at").where(F.col("rate_timestamp") <= F.col("high_water"))
@@ -185,7 +190,8 @@ def pair_coverage_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Share of the possible pairs with a rate, for every calendar day in the fact's span."""
     f = Feeds(spark, tables_dir)
     fact = f.fact()
-    per_day = fact.groupBy("date_key").agg(F.count_distinct("pair_key").alias("pairs_present"))
+    # one row per day; it feeds both the span and the join, so it is written once
+    per_day = stage(fact.groupBy("date_key").agg(F.count_distinct("pair_key").alias("pairs_present")), "pairs_per_day")
     span = per_day.agg(F.min("date_key").alias("lo"), F.max("date_key").alias("hi"))
     expected = warehouse.dim_currency_pair(f.dim_currency()).agg(F.count(F.lit(1)).alias("pairs_expected"))
     days = warehouse.dim_date(spark).select("full_date", "date_key")

@@ -114,19 +114,21 @@ def _change_pct(open_col, close_col):
 def mart_monthly_snapshots(fact: DataFrame, pairs: DataFrame) -> DataFrame:
     """Monthly open, close and change at the observation grain: one row per distinct rate of the month.
 
-    Open and close come from a grouped ``min_by``/``max_by`` (no full-month
-    window); the distinct rates are a second aggregation on the same keys,
-    and the two meet in a join on (month, pair).
+    One aggregation per (month, pair) yields open, close and the set of
+    distinct rates (a NULL rate counts as a value, kept inside a struct);
+    the set is bounded by the month's observations of one pair.
     """
-    fp = fact_with_pair(fact, pairs)
-    bounds = _month_bounds(fp)
-    distinct_rates = fp.select(
-        F.trunc("rate_timestamp", "month").alias("month"), "currency_pair", "exchange_rate"
-    ).distinct()
-    return distinct_rates.join(bounds, ["month", "currency_pair"], "inner").select(
+    month = F.trunc("rate_timestamp", "month").alias("month")
+    grouped = fact_with_pair(fact, pairs).groupBy(month, "currency_pair").agg(
+        F.min_by("exchange_rate", "rate_timestamp").alias("_open"),
+        F.max_by("exchange_rate", "rate_timestamp").alias("_close"),
+        F.collect_set(F.struct("exchange_rate")).alias("_rates"),
+    )
+    rows = grouped.select("month", "currency_pair", "_open", "_close", F.explode("_rates").alias("_r"))
+    return rows.select(
         F.col("month").cast("date").alias("month"),
         "currency_pair",
-        F.round("exchange_rate", 6).alias("month_avg_rate"),
+        F.round("_r.exchange_rate", 6).alias("month_avg_rate"),
         F.round("_open", 6).alias("month_open_rate"),
         F.round("_close", 6).alias("month_close_rate"),
         _change_pct(F.col("_open"), F.col("_close")).alias("month_change_pct"),

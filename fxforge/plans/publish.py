@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 from pyspark.sql.utils import AnalysisException
 
+from fxforge.session import new_run_dir
+
 
 class SchemaDriftError(RuntimeError):
     """The stored table's schema differs from the rows being loaded."""
@@ -56,6 +58,16 @@ def write_table(
     return df.sparkSession.read.parquet(path)
 
 
+def stage(df: DataFrame, name: str) -> DataFrame:
+    """Write an intermediate result once under the shared folder and read it back.
+
+    Used where one result feeds several branches of a plan: without it Spark
+    would recompute it (re-parsing payload JSON) for each branch. Unlike an
+    RDD checkpoint, the result is computed once and read back as Parquet.
+    """
+    return write_table(df, f"{new_run_dir(df.sparkSession, 'stage')}/{name}")
+
+
 # Versioned small tables ---------------------------------------------------------
 
 VERSION = "version"

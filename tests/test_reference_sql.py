@@ -18,6 +18,7 @@ CASES = {
     "fact_exchange_rates": (rates.fact_exchange_rates, rates.RATE_FACT_SQL),
     "mart_daily_rates": (rates.mart_daily_rates, rates.DAILY_RATE_MART_SQL),
     "mart_rate_changes": (rates.mart_rate_changes, rates.RATE_CHANGES_SQL),
+    "mart_monthly_snapshots": (rates.mart_monthly_snapshots, rates.MONTHLY_SNAPSHOTS_SQL),
     "stg_currencies": (rates.stg_currencies, rates.ALLOWED_CURRENCY_NAMES_SQL),
     "dim_currency": (rates.dim_currency, rates.CURRENCY_DIMENSION_SQL),
     "dim_currency_pair": (rates.dim_currency_pair, rates.CURRENCY_PAIRS_SQL),
