@@ -99,7 +99,8 @@ def check_relationships_where(spark: SparkSession, tables_dir: str) -> DataFrame
 def check_sequential_values(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Days missing from each pair's daily rate series (gaps are bucketed by month)."""
     f = Feeds(spark, tables_dir)
-    daily = marts.mart_daily_rates(f.fact(), f.pairs())
+    # the bucketed lookup reads its input twice (rows and bucket edges): stage it once
+    daily = stage(marts.mart_daily_rates(f.fact(), f.pairs()), "mart_daily_rates")
     return Q.check_sequential_values(
         daily, "rate_date", 1, "day", ["currency_pair"], bucket=F.trunc("rate_date", "month")
     )

@@ -33,7 +33,9 @@ def neighbour_in_order(
 
     Adds ``_prev`` (direction 'previous') or ``_next`` (direction 'next'),
     NULL at the group's edge, and ``_is_first`` / ``_is_last`` flags.
-    ``bucket`` must be a non-decreasing function of ``value``.
+    ``bucket`` must be a non-decreasing function of ``value``. With a bucket
+    the input is read twice (rows and bucket edges), so pass a stored table
+    or a cheap scan rather than an expensive plan.
     """
     if direction not in ("previous", "next"):
         raise ValueError("direction must be 'previous' or 'next'")
