@@ -285,3 +285,68 @@ LANDING_MIDNIGHTS_SQL = """
 SELECT CAST(unnest(generate_series(CAST(min(extracted_at) AS DATE), CAST(max(extracted_at) AS DATE), INTERVAL 1 DAY)) AS TIMESTAMP) AS date_day
 FROM fx_latest_raw
 """
+
+_LANDING_YEARS_DAYS = """
+(SELECT CAST(unnest(generate_series(make_date(year(min(extracted_at)), 1, 1), make_date(year(max(extracted_at)), 12, 31),
+                                    INTERVAL 1 DAY)) AS DATE) AS d FROM fx_latest_raw)"""
+
+CALENDAR_DIMENSION_SQL = """
+WITH days AS """ + _LANDING_YEARS_DAYS + """,
+c AS (SELECT d, CAST(d - INTERVAL 1 YEAR AS DATE) AS py, CAST(d - 364 AS DATE) AS pyoy FROM days)
+SELECT d AS date_day, CAST(d - 1 AS DATE) AS prior_date_day, CAST(d + 1 AS DATE) AS next_date_day,
+       py AS prior_year_date_day, pyoy AS prior_year_over_year_date_day,
+       dayofweek(d) + 1 AS day_of_week, isodow(d) AS day_of_week_iso, strftime(d, '%A') AS day_of_week_name,
+       strftime(d, '%a') AS day_of_week_name_short, day(d) AS day_of_month, dayofyear(d) AS day_of_year,
+       CAST(d - CAST(dayofweek(d) AS INTEGER) AS DATE) AS week_start_date,
+       CAST(d - CAST(dayofweek(d) AS INTEGER) + 6 AS DATE) AS week_end_date,
+       CAST(pyoy - CAST(dayofweek(pyoy) AS INTEGER) AS DATE) AS prior_year_week_start_date,
+       CAST(pyoy - CAST(dayofweek(pyoy) AS INTEGER) + 6 AS DATE) AS prior_year_week_end_date,
+       weekofyear(d) AS week_of_year,
+       CAST(date_trunc('week', d) AS DATE) AS iso_week_start_date, CAST(date_trunc('week', d) + INTERVAL 6 DAY AS DATE) AS iso_week_end_date,
+       CAST(date_trunc('week', pyoy) AS DATE) AS prior_year_iso_week_start_date,
+       CAST(date_trunc('week', pyoy) + INTERVAL 6 DAY AS DATE) AS prior_year_iso_week_end_date,
+       weekofyear(d) AS iso_week_of_year, weekofyear(pyoy) AS prior_year_week_of_year, weekofyear(pyoy) AS prior_year_iso_week_of_year,
+       month(d) AS month_of_year, strftime(d, '%B') AS month_name, strftime(d, '%b') AS month_name_short,
+       CAST(date_trunc('month', d) AS DATE) AS month_start_date, last_day(d) AS month_end_date,
+       CAST(date_trunc('month', py) AS DATE) AS prior_year_month_start_date, last_day(py) AS prior_year_month_end_date,
+       quarter(d) AS quarter_of_year, CAST(date_trunc('quarter', d) AS DATE) AS quarter_start_date,
+       CAST(date_trunc('quarter', d) + INTERVAL 3 MONTH - INTERVAL 1 DAY AS DATE) AS quarter_end_date,
+       year(d) AS year_number, CAST(date_trunc('year', d) AS DATE) AS year_start_date,
+       CAST(date_trunc('year', d) + INTERVAL 1 YEAR - INTERVAL 1 DAY AS DATE) AS year_end_date
+FROM c
+"""
+
+_FISCAL_CTE = """
+days AS """ + _LANDING_YEARS_DAYS + """,
+cand AS (SELECT year(d) AS y, CAST(d + 6 AS DATE) AS week_end, abs(date_diff('day', CAST(d + 6 AS DATE), last_day(d))) AS dist
+         FROM days WHERE dayofweek(d) = 0 AND month(d) = 12),
+ends AS (SELECT y, arg_min(week_end, dist) AS e FROM cand GROUP BY y),
+years AS (SELECT CAST(y - 1 AS INTEGER) AS fy, CAST(lag(e) OVER (ORDER BY e) + 1 AS DATE) AS s, e FROM ends),
+fiscal AS (
+  SELECT d AS date_day, fy AS fiscal_year_number, s AS fiscal_year_start_date, e AS fiscal_year_end_date,
+         CAST(d - CAST(dayofweek(d) AS INTEGER) AS DATE) AS week_start_date,
+         CAST(d - CAST(dayofweek(d) AS INTEGER) + 6 AS DATE) AS week_end_date,
+         CAST(date_diff('day', s, CAST(d - CAST(dayofweek(d) AS INTEGER) AS DATE)) // 7 + 1 AS INTEGER) AS fiscal_week_of_year
+  FROM days JOIN years ON d BETWEEN s AND e WHERE s IS NOT NULL),
+periods AS (
+  SELECT *, least((fiscal_week_of_year - 1) // 13, 3) AS q,
+         CASE WHEN fiscal_week_of_year = 53 THEN 3 WHEN (fiscal_week_of_year - 1) % 13 <= 3 THEN 1
+              WHEN (fiscal_week_of_year - 1) % 13 <= 8 THEN 2 ELSE 3 END AS pq
+  FROM fiscal),
+numbered AS (
+  SELECT date_day, fiscal_year_number, week_start_date, week_end_date, fiscal_week_of_year,
+         CAST(dense_rank() OVER (PARTITION BY 3 * q + pq ORDER BY fiscal_week_of_year) AS INTEGER) AS fiscal_week_of_period,
+         CAST(3 * q + pq AS INTEGER) AS fiscal_period_number, CAST(q + 1 AS INTEGER) AS fiscal_quarter_number,
+         CAST(pq AS INTEGER) AS fiscal_period_of_quarter
+  FROM periods)
+"""
+
+FISCAL_YEAR_DATES_SQL = "WITH " + _FISCAL_CTE + " SELECT * FROM fiscal"
+
+FISCAL_PERIODS_SQL = "WITH " + _FISCAL_CTE + " SELECT * FROM numbered"
+
+CALENDAR_WITH_FISCAL_SQL = "WITH " + _FISCAL_CTE + """
+SELECT d AS date_day, year(d) AS year_number, month(d) AS month_of_year, n.fiscal_year_number, n.fiscal_week_of_year,
+       n.fiscal_period_number, n.fiscal_quarter_number, n.fiscal_period_of_quarter
+FROM days LEFT JOIN numbered n ON days.d = n.date_day
+"""

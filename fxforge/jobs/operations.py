@@ -260,3 +260,9 @@ SELECT call_id,
             ELSE split_part(substr(rest, strpos(rest, '/') + 1), '?', 1) END AS path
 FROM s
 """
+
+RAW_PAYLOAD_FEEDS_SQL = """
+SELECT 'fx_historical_raw' AS source_relation, * FROM fx_historical_raw
+UNION ALL SELECT 'fx_latest_raw', * FROM fx_latest_raw
+UNION ALL SELECT 'fx_timeseries_raw', * FROM fx_timeseries_raw
+"""

@@ -422,3 +422,49 @@ SELECT d.month, d.currency_pair, """ + _ROUND2.format(x="d.exchange_rate", n=6)
        CASE WHEN open_rate <> 0 THEN """ + _ROUND2.format(x="(close_rate - open_rate) / open_rate * 100", n=2) + """ END AS month_change_pct
 FROM d JOIN m ON d.month = m.month AND d.currency_pair = m.currency_pair
 """
+
+_PAYLOAD_OBJECTS_SQL = """
+  SELECT raw_id, sync_id, extracted_at,
+         CASE WHEN json_valid(response) AND json_type(CAST(response AS JSON)) = 'OBJECT' THEN CAST(response AS JSON) END AS j
+  FROM {table}
+"""
+
+_RATES_MAP_SQL = """CASE WHEN json_type({obj}) = 'OBJECT' THEN map_from_entries(list_transform(json_keys({obj}),
+       lambda k: struct_pack(k := k, v := """ + _JSON_DOUBLE_SQL.format(v="({obj} -> ('$.\"' || k || '\"'))") + """))) END"""
+
+_SNAPSHOT_PAYLOADS_SQL = """
+SELECT DISTINCT ON (raw_id) raw_id, sync_id, extracted_at, j ->> '$.base' AS base_currency,
+       """ + _WALL_CLOCK_SQL.format(d="(j ->> '$.date')") + """ AS rate_timestamp,
+       """ + _RATES_MAP_SQL.format(obj="(j -> '$.rates')") + """ AS rates, '{source}' AS source_system
+FROM (""" + _PAYLOAD_OBJECTS_SQL + """) WHERE j IS NOT NULL
+"""
+
+LATEST_PAYLOADS_SQL = _SNAPSHOT_PAYLOADS_SQL.replace("{table}", "fx_latest_raw").replace("{source}", "latest")
+HISTORICAL_PAYLOADS_SQL = _SNAPSHOT_PAYLOADS_SQL.replace("{table}", "fx_historical_raw").replace("{source}", "historical")
+
+TIMESERIES_PAYLOAD_DAYS_SQL = """
+WITH p AS (SELECT DISTINCT ON (raw_id) * FROM (""" + _PAYLOAD_OBJECTS_SQL.replace("{table}", "fx_timeseries_raw") + """) WHERE j IS NOT NULL),
+d AS (SELECT raw_id, sync_id, extracted_at, dk, j -> ('$."' || dk || '"') AS day_body FROM p, unnest(json_keys(j)) AS t(dk))
+SELECT raw_id, sync_id, extracted_at, dk AS day_key,
+       CASE WHEN regexp_full_match(dk, '[0-9]{4}-[0-9]{2}-[0-9]{2}') THEN CAST(try_strptime(dk, '%Y-%m-%d') AS DATE) END AS rate_date,
+       """ + _RATES_MAP_SQL.format(obj="day_body") + """ AS rates
+FROM d
+"""
+
+LANDED_CURRENCY_RECORDS_SQL = """
+SELECT DISTINCT ON (raw_id) raw_id, sync_id, extracted_at, short_code, name FROM currency_list_raw
+"""
+
+DAY_DIMENSION_SQL = """
+SELECT CAST(d AS DATE) AS full_date, CAST(strftime(d, '%Y%m%d') AS INTEGER) AS date_key, year(d) AS year, month(d) AS month,
+       quarter(d) AS quarter, dayofweek(d) AS day_of_week, dayofweek(d) IN (0, 6) AS is_weekend
+FROM (SELECT unnest(generate_series(DATE '2020-01-01', DATE '2030-12-30', INTERVAL 1 DAY)) AS d)
+"""
+
+UNCOVERED_RATE_DAYS_SQL = "WITH " + _SNAPSHOT_ROWS_CTE + "," + _TIMESERIES_ROWS_CTE + """
+SELECT CAST(rate_timestamp AS DATE) AS rate_date, count(*) AS n_rates
+FROM (SELECT rate_timestamp FROM snap_rows UNION ALL SELECT rate_timestamp FROM ts_rows)
+WHERE rate_timestamp IS NOT NULL
+  AND (CAST(rate_timestamp AS DATE) < DATE '2020-01-01' OR CAST(rate_timestamp AS DATE) >= DATE '2030-12-31')
+GROUP BY 1
+"""

@@ -415,3 +415,10 @@ SELECT DISTINCT c.raw_id, c.source_system, c.currency_pair, c.rate_timestamp, c.
 FROM cand c JOIN marks m USING (extracted_at)
 WHERE c.rate_timestamp <= m.high_water
 """
+
+FISCAL_PERIOD_RATES_SQL = _rates._FACT_WITH + "," + cal_jobs._FISCAL_CTE + """
+SELECT m.currency_pair, n.fiscal_year_number, n.fiscal_period_number, count(*) AS n_days, avg(m.avg_rate) AS avg_rate,
+       min(m.min_rate) AS min_rate, max(m.max_rate) AS max_rate
+FROM mart_daily m JOIN numbered n ON m.rate_date = n.date_day
+GROUP BY 1, 2, 3
+"""

@@ -99,16 +99,19 @@ def fiscal_year_dates(
 ) -> DataFrame:
     """Each day of a complete fiscal year with its fiscal year and week.
 
-    A fiscal year ends in the calendar year of its end date, so a day belongs
-    to the year ending in its own calendar year or the next: each day is
-    matched on those two keys (an equi-join against the small year table)
-    and kept where it falls between start and end.
+    A fiscal year lasts at most 371 days, so a day belongs to a year whose end
+    falls in the day's own calendar year or one of the next two (a 53-week
+    year may run from late December to early January two years on). Each day
+    is matched on those three keys (an equi-join against the small year
+    table) and kept where it falls between start and end.
     """
     years = fiscal_year_ends(days, year_end_month, week_start_day, shift_year).withColumn(
         "_end_year", F.year("fiscal_year_end_date")
     )
     d = F.col("date_day")
-    keyed = days.select("date_day").withColumn("_end_year", F.explode(F.array(F.year(d), F.year(d) + 1)))
+    keyed = days.select("date_day").withColumn(
+        "_end_year", F.explode(F.array(F.year(d), F.year(d) + 1, F.year(d) + 2))
+    )
     joined = keyed.join(F.broadcast(years), "_end_year").where(
         (d >= F.col("fiscal_year_start_date")) & (d <= F.col("fiscal_year_end_date"))
     )

@@ -78,6 +78,17 @@ CASES = {
     "date_spine": (calendar_jobs.date_spine, calendar_jobs.LANDING_DAY_SPINE_SQL),
     "base_dates": (calendar_jobs.base_dates, calendar_jobs.LANDING_MIDNIGHTS_SQL),
     "freshness_upsert": (loads.freshness_upsert, loads.FRESHNESS_AFTER_RUNS_SQL),
+    "read_latest_rates": (rates.read_latest_rates, rates.LATEST_PAYLOADS_SQL),
+    "read_historical_rates": (rates.read_historical_rates, rates.HISTORICAL_PAYLOADS_SQL),
+    "read_timeseries": (rates.read_timeseries, rates.TIMESERIES_PAYLOAD_DAYS_SQL),
+    "read_currencies": (rates.read_currencies, rates.LANDED_CURRENCY_RECORDS_SQL),
+    "dim_date": (rates.dim_date, rates.DAY_DIMENSION_SQL),
+    "uncovered_rate_days": (rates.uncovered_rate_days, rates.UNCOVERED_RATE_DAYS_SQL),
+    "union_by_pattern": (operations.union_by_pattern, operations.RAW_PAYLOAD_FEEDS_SQL),
+    "date_dimension": (calendar_jobs.date_dimension, calendar_jobs.CALENDAR_DIMENSION_SQL),
+    "fiscal_year_dates": (calendar_jobs.fiscal_year_dates, calendar_jobs.FISCAL_YEAR_DATES_SQL),
+    "fiscal_periods": (calendar_jobs.fiscal_periods, calendar_jobs.FISCAL_PERIODS_SQL),
+    "calendar_with_fiscal": (calendar_jobs.calendar_with_fiscal, calendar_jobs.CALENDAR_WITH_FISCAL_SQL),
 }
 
 TABLES = ["fx_latest_raw", "fx_historical_raw", "fx_timeseries_raw", "currency_list_raw", "sync_runs",
@@ -132,3 +143,14 @@ def test_rounded_means_match_within_one_unit(spark, data_dir, duck, name):
     for key, row in got.items():
         for a, b in zip(row[n_keys:], want[key][n_keys:]):
             assert (a is None and b is None) or abs(a - b) <= 1.0000001e-6, (key, row, want[key])
+
+
+def test_fiscal_period_rates_match_within_float_noise(spark, data_dir, duck):
+    """Unrounded means of many days: the two engines sum in different orders."""
+    got = {tuple(r[:3]): r for r in reports.fiscal_period_rates(spark, f"{data_dir}/sf0.01").collect()}
+    want = {tuple(r[:3]): r for r in duck.execute(reports.FISCAL_PERIOD_RATES_SQL).fetchall()}
+    assert got.keys() == want.keys()
+    for key, row in got.items():
+        assert row[3] == want[key][3]
+        for a, b in zip(row[4:], want[key][4:]):
+            assert (a is None and b is None) or abs(a - b) <= 1e-9 * max(1.0, abs(b)), (key, row, want[key])
