@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fxforge.jobs.checks import built_layers, suite_failures
+from fxforge.jobs import rates as _rates
 from fxforge.jobs.rates import Feeds
 from fxforge.plans import load, marts
 from fxforge.plans.publish import write_table
@@ -24,7 +25,8 @@ def landing_window(f: Feeds) -> tuple[dt.datetime, dt.datetime]:
 
 def _two_runs(f: Feeds, cutoff: dt.datetime | None):
     lo, hi = landing_window(f)
-    cutoff = cutoff or lo + (hi - lo) / 2
+    half = ((hi - lo) // dt.timedelta(microseconds=1)) // 2
+    cutoff = cutoff or lo + dt.timedelta(microseconds=half)
     before = F.col("extracted_at") < F.lit(cutoff)
     return cutoff, hi, [t.where(before) for t in (f.latest, f.historical, f.timeseries)]
 
@@ -175,3 +177,36 @@ UNION ALL
 SELECT pipeline_name, at_, 'SUCCESS', by_, run_ FROM w
 WHERE pipeline_name NOT IN (SELECT pipeline_name FROM data_freshness)
 """
+
+
+def _fact_sql_over(condition: str, loaded_at: str) -> str:
+    """The fact's reference SQL over payload rows meeting ``condition``, with a given load time."""
+    sql = _rates.RATE_FACT_SQL
+    for table in ("fx_latest_raw", "fx_historical_raw", "fx_timeseries_raw"):
+        sql = sql.replace(f"FROM {table}", f"FROM (SELECT * FROM {table} WHERE {condition}) AS {table}")
+    return f"SELECT * REPLACE ({loaded_at} AS loaded_at) FROM ({sql})"
+
+
+_TWO_RUNS_CTE = """
+bounds AS (
+  SELECT min(lo) AS lo, max(hi) AS hi FROM (
+    SELECT min(extracted_at) AS lo, max(extracted_at) AS hi FROM fx_latest_raw
+    UNION ALL SELECT min(extracted_at), max(extracted_at) FROM fx_historical_raw
+    UNION ALL SELECT min(extracted_at), max(extracted_at) FROM fx_timeseries_raw)),
+cut AS (SELECT make_timestamp(epoch_us(lo) + (epoch_us(hi) - epoch_us(lo)) // 2) AS t, hi FROM bounds),
+run1 AS (""" + _fact_sql_over("extracted_at < (SELECT t FROM cut)", "(SELECT t FROM cut)") + """),
+mark AS (SELECT max(rate_timestamp) AS m FROM run1),
+full_fact AS (""" + _fact_sql_over("true", "(SELECT hi FROM cut)") + """)
+"""
+
+STRICT_TWO_RUN_FACT_SQL = "WITH " + _TWO_RUNS_CTE + """,
+run2 AS (SELECT * FROM full_fact WHERE (SELECT m FROM mark) IS NULL OR rate_timestamp > (SELECT m FROM mark))
+SELECT * FROM run1 WHERE rate_key NOT IN (SELECT rate_key FROM run2)
+UNION ALL SELECT * FROM run2
+"""
+
+LOOKBACK_TWO_RUN_FACT_SQL = "WITH " + _TWO_RUNS_CTE + """,
+first_day AS (SELECT CAST(strftime(CAST(m AS DATE) - 7, '%Y%m%d') AS INTEGER) AS k FROM mark)
+SELECT * FROM run1 WHERE date_key < (SELECT k FROM first_day)
+UNION ALL SELECT * FROM full_fact WHERE (SELECT k FROM first_day) IS NULL OR date_key >= (SELECT k FROM first_day)
+"""

@@ -78,6 +78,8 @@ CASES = {
     "date_spine": (calendar_jobs.date_spine, calendar_jobs.LANDING_DAY_SPINE_SQL),
     "base_dates": (calendar_jobs.base_dates, calendar_jobs.LANDING_MIDNIGHTS_SQL),
     "freshness_upsert": (loads.freshness_upsert, loads.FRESHNESS_AFTER_RUNS_SQL),
+    "incremental_fact_load": (loads.incremental_fact_load, loads.STRICT_TWO_RUN_FACT_SQL),
+    "fact_load_with_lookback": (loads.fact_load_with_lookback, loads.LOOKBACK_TWO_RUN_FACT_SQL),
     "read_latest_rates": (rates.read_latest_rates, rates.LATEST_PAYLOADS_SQL),
     "read_historical_rates": (rates.read_historical_rates, rates.HISTORICAL_PAYLOADS_SQL),
     "read_timeseries": (rates.read_timeseries, rates.TIMESERIES_PAYLOAD_DAYS_SQL),
