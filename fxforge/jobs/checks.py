@@ -349,3 +349,41 @@ WITH a AS (SELECT count(*) AS count_a FROM (""" + _rates.RATE_FACT_SQL + """)),
 SELECT count_a, count_b, CASE WHEN count_a = count_b THEN 1 ELSE count_a - count_b END AS failures
 FROM a, b WHERE count_a >= count_b
 """
+
+_LAYER_SQL = {
+    "stg_rates_flattened": _rates.SNAPSHOTS_BY_SOURCE_PRIORITY_SQL,
+    "stg_timeseries_rates_flattened": _rates.TIMESERIES_RATE_ROWS_SQL,
+    "stg_rates_all_sources": _rates.DAILY_RATE_WINNERS_SQL,
+    "stg_currencies": _rates.ALLOWED_CURRENCY_NAMES_SQL,
+    "dim_currency": _rates.CURRENCY_DIMENSION_SQL,
+    "dim_date": _rates.DAY_DIMENSION_SQL,
+    "dim_currency_pair": _rates.CURRENCY_PAIRS_SQL,
+    "fact_exchange_rates": _rates.RATE_FACT_SQL,
+}
+
+
+def _suite_check_sql(table: str, kind: str, column: str) -> str:
+    if kind == "not_null":
+        failures = f"(SELECT count(*) FROM {table} WHERE {column} IS NULL)"
+    elif kind == "unique":
+        failures = (
+            f"(SELECT count(*) FROM (SELECT {column} FROM {table} WHERE {column} IS NOT NULL "
+            f"GROUP BY {column} HAVING count(*) > 1))"
+        )
+    else:
+        accepted = ", ".join(f"'{v}'" for v in ACCEPTED_SOURCES)
+        failures = f"(SELECT count(DISTINCT {column}) FROM {table} WHERE {column} NOT IN ({accepted}))"
+    return (
+        f"SELECT '{table}' AS table_name, '{kind}' AS check_name, '{column}' AS column_name, "
+        f"{failures} AS failures, CASE WHEN {failures} > 0 THEN 'fail' ELSE 'pass' END AS status"
+    )
+
+
+DEFAULT_SUITE_FAILURES_SQL = (
+    "WITH "
+    + ",\n".join(f"{name} AS ({sql})" for name, sql in _LAYER_SQL.items())
+    + "\n"
+    + "\nUNION ALL\n".join(
+        _suite_check_sql(table, kind, column) for table, kind, columns in DEFAULT_SUITE for column in columns
+    )
+)

@@ -468,3 +468,28 @@ WHERE rate_timestamp IS NOT NULL
   AND (CAST(rate_timestamp AS DATE) < DATE '2020-01-01' OR CAST(rate_timestamp AS DATE) >= DATE '2030-12-31')
 GROUP BY 1
 """
+
+CURRENCY_STRENGTH_SQL = _FACT_WITH + """,
+kept AS (SELECT rate_date, split_part(currency_pair, '/', 1) AS currency_code, split_part(currency_pair, '/', 2) AS quote, avg_rate
+         FROM mart_daily WHERE split_part(currency_pair, '/', 2) IN ('USD', 'EUR', 'GBP')),
+g AS (SELECT rate_date, currency_code, avg(avg_rate) AS idx,
+             avg(CASE WHEN quote = 'USD' THEN avg_rate END) AS usd, avg(CASE WHEN quote = 'EUR' THEN avg_rate END) AS eur,
+             avg(CASE WHEN quote = 'GBP' THEN avg_rate END) AS gbp, count(DISTINCT quote) AS n
+      FROM kept GROUP BY 1, 2)
+SELECT rate_date, currency_code, """ + _ROUND2.format(x="idx", n=6) + """ AS strength_index,
+       """ + _ROUND2.format(x="usd", n=6) + """ AS avg_rate_vs_usd, """ + _ROUND2.format(x="eur", n=6) + """ AS avg_rate_vs_eur,
+       """ + _ROUND2.format(x="gbp", n=6) + """ AS avg_rate_vs_gbp, n AS num_pairs_calculated,
+       CAST(rank() OVER (PARTITION BY rate_date ORDER BY idx DESC NULLS LAST) AS INTEGER) AS strength_rank
+FROM g
+"""
+
+_TS_ONLY_FACT_WITH = _FACT_WITH.replace(
+    "SELECT base_currency, target_currency, exchange_rate, rate_timestamp, source_system FROM snap_rows\n  UNION ALL ", ""
+)
+
+TIMESERIES_ROLLING_AVERAGES_SQL = _TS_ONLY_FACT_WITH + """
+SELECT rate_date, currency_pair, """ + _ROUND2.format(x="avg_rate", n=6) + """ AS current_rate,
+       """ + _ROUND2.format(x="avg(avg_rate) OVER (PARTITION BY currency_pair ORDER BY rate_date ROWS BETWEEN 6 PRECEDING AND CURRENT ROW)", n=6) + """ AS ma_7day,
+       """ + _ROUND2.format(x="avg(avg_rate) OVER (PARTITION BY currency_pair ORDER BY rate_date ROWS BETWEEN 29 PRECEDING AND CURRENT ROW)", n=6) + """ AS ma_30day
+FROM mart_daily
+"""

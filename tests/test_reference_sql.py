@@ -53,6 +53,7 @@ CASES = {
     "check_equal_rowcount": (checks.check_equal_rowcount, checks.LATEST_PAYLOADS_VS_CALLS_PER_SYNC_SQL),
     "check_cardinality_equality": (checks.check_cardinality_equality, checks.LATEST_PAYLOAD_CARDINALITY_MISMATCH_SQL),
     "sync_health_daily": (reports.sync_health_daily, reports.DAILY_SYNC_HEALTH_SQL),
+    "quality_report": (checks.quality_report, checks.DEFAULT_SUITE_FAILURES_SQL),
     "payload_quarantine": (reports.payload_quarantine, reports.QUARANTINED_PAYLOADS_SQL),
     "rate_value_anomalies": (reports.rate_value_anomalies, reports.RATE_VALUE_ANOMALIES_SQL),
     "pair_rate_matrix": (reports.pair_rate_matrix, reports.PAIR_RATE_MATRIX_SQL),
@@ -133,6 +134,8 @@ def test_job_matches_reference_sql(spark, data_dir, duck, name):
 ROUNDED_MEAN_CASES = {
     "mart_rolling_averages": (rates.mart_rolling_averages, rates.ROLLING_AVERAGES_SQL, 2),
     "mart_monthly_snapshots_by_month": (rates.mart_monthly_snapshots_by_month, rates.MONTHLY_SNAPSHOTS_BY_MONTH_SQL, 2),
+    "mart_currency_strength": (rates.mart_currency_strength, rates.CURRENCY_STRENGTH_SQL, 2),
+    "timeseries_rolling_averages": (rates.timeseries_rolling_averages, rates.TIMESERIES_ROLLING_AVERAGES_SQL, 2),
 }
 
 
