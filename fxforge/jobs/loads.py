@@ -92,12 +92,13 @@ WARN_ONLY = [
 ERROR_SEVERITY_TABLES = set(CORE_TABLES)
 
 
-def full_refresh_build(spark: SparkSession, tables_dir: str) -> DataFrame:
+def build_check_publish(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame | None]:
     """Build every layer, run the default checks, and publish when no error-severity check fails.
 
-    Staging is published as temporary views; dimensions, fact and marts are
-    written as tables under a fresh folder. Returns one row per published
-    relation with its layer, location and row count, plus the check results.
+    Returns the stored check report (with a ``severity`` column) and, when the
+    layers were published, a manifest of (layer, table_name, location,
+    row_count); otherwise None. Staging is published as temporary views;
+    dimensions, fact and marts are written as tables under a fresh folder.
     """
     layers = built_layers(spark, tables_dir)
     root = new_run_dir(spark, "build")
@@ -119,7 +120,7 @@ def full_refresh_build(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
     errors = report.where((F.col("severity") == "error") & (F.col("status") == "fail"))
     if not errors.isEmpty():
-        raise RuntimeError(f"core checks failed; nothing published beyond {root}/checks")
+        return report, None
     for name in STAGING_VIEWS:
         layers[name].createOrReplaceTempView(name)
     published = []
@@ -127,8 +128,7 @@ def full_refresh_build(spark: SparkSession, tables_dir: str) -> DataFrame:
         write_table(layers[name], f"{root}/core/{name}")
         published.append(("core", name, f"{root}/core/{name}"))
     published.append(("core", "fact_exchange_rates", f"{root}/core/fact_exchange_rates"))
-    f = Feeds(spark, tables_dir)
-    pairs = f.pairs()
+    pairs = Feeds(spark, tables_dir).pairs()
     daily = write_table(marts.mart_daily_rates(fact, pairs), f"{root}/marts/mart_daily_rates")
     mart_frames = {
         "mart_daily_rates": daily,
@@ -151,6 +151,17 @@ def full_refresh_build(spark: SparkSession, tables_dir: str) -> DataFrame:
     manifest = counts[0]
     for c in counts[1:]:
         manifest = manifest.unionByName(c)
+    return report, manifest
+
+
+def full_refresh_build(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The whole batch job; returns the publication manifest followed by the check results.
+
+    Fails when an error-severity check fails, after writing the check report.
+    """
+    report, manifest = build_check_publish(spark, tables_dir)
+    if manifest is None:
+        raise RuntimeError("error-severity checks failed; layers were not published")
     checks = report.select(
         F.lit("checks").alias("layer"),
         F.concat_ws(".", "table_name", "check_name", "column_name").alias("table_name"),
@@ -160,23 +171,11 @@ def full_refresh_build(spark: SparkSession, tables_dir: str) -> DataFrame:
     return manifest.unionByName(checks)
 
 
-# Reference SQL (DuckDB, tables registered as views under their names) -------------
-
-FRESHNESS_AFTER_RUNS_SQL = """
-WITH done AS (SELECT * FROM pipeline_runs WHERE status = 'SUCCESS' AND finished_at IS NOT NULL),
-w AS (SELECT pipeline_name, arg_max_null(finished_at, (finished_at, run_id)) AS at_,
-             arg_max_null(updated_by, (finished_at, run_id)) AS by_, arg_max_null(run_id, (finished_at, run_id)) AS run_
-      FROM done GROUP BY pipeline_name)
-SELECT e.pipeline_name,
-       CASE WHEN w.run_ IS NOT NULL THEN w.at_ ELSE e.last_updated_at END AS last_updated_at,
-       CASE WHEN w.run_ IS NOT NULL THEN 'SUCCESS' ELSE e.status END AS status,
-       CASE WHEN w.run_ IS NOT NULL THEN w.by_ ELSE e.updated_by END AS updated_by,
-       CASE WHEN w.run_ IS NOT NULL THEN w.run_ ELSE e.run_id END AS run_id
-FROM data_freshness e LEFT JOIN w ON e.pipeline_name = w.pipeline_name
-UNION ALL
-SELECT pipeline_name, at_, 'SUCCESS', by_, run_ FROM w
-WHERE pipeline_name NOT IN (SELECT pipeline_name FROM data_freshness)
-"""
+def quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 27 default checks over freshly built layers; the layers are published only if none
+    of error severity fails. Returns one row per check."""
+    report, _ = build_check_publish(spark, tables_dir)
+    return report.select("table_name", "check_name", "column_name", "failures", "status")
 
 
 def _fact_sql_over(condition: str, loaded_at: str) -> str:
