@@ -166,15 +166,18 @@ def api_latency_percentiles(spark: SparkSession, tables_dir: str, accuracy: int
     ``percentile_approx`` keeps a bounded sketch per group and merges partial
     sketches, so a busy host never needs its calls in one task.
     """
+    # host and day are cut before the dedup, so the shuffle carries short keys, not URLs
     calls = (
         read_table(spark, tables_dir, "api_calls")
         .where(F.col("latency_ms").isNotNull())
+        .select(
+            "call_id", "connection", url_host("url").alias("host"),
+            F.to_date("requested_at").alias("day"), "latency_ms",
+        )
         .dropDuplicates(["call_id"])
     )
     pct = F.percentile_approx("latency_ms", [0.5, 0.95, 0.99], accuracy)
-    agg = calls.groupBy(
-        "connection", url_host("url").alias("host"), F.to_date("requested_at").alias("day")
-    ).agg(F.count(F.lit(1)).alias("n"), pct.alias("_p"))
+    agg = calls.groupBy("connection", "host", "day").agg(F.count(F.lit(1)).alias("n"), pct.alias("_p"))
     return agg.select(
         "connection", "host", "day", "n",
         F.col("_p")[0].cast("long").alias("p50"),
