@@ -10,7 +10,7 @@ from __future__ import annotations
 import datetime as dt
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fxforge.plans import marts, staging, warehouse
@@ -57,19 +57,22 @@ class Feeds:
     def pairs(self) -> DataFrame:
         return warehouse.pair_lookup(self.dim_currency())
 
-    def load_time(self) -> dt.datetime:
-        """Logical load time of a batch: the newest landing across the three feeds."""
+    def load_time(self) -> Column:
+        """Logical load time of a batch: the newest landing across the three feeds.
+
+        A scalar subquery, evaluated with the plan that uses it and pruned from
+        plans that never read the load time.
+        """
         stamps = [
-            t.agg(F.max("extracted_at").alias("m"))
-            for t in (self.latest, self.historical, self.timeseries)
+            self.table(name).agg(F.max("extracted_at").alias("m"))
+            for name in ("fx_latest_raw", "fx_historical_raw", "fx_timeseries_raw")
         ]
-        row = stamps[0].unionByName(stamps[1]).unionByName(stamps[2]).agg(F.max("m")).first()
-        return row[0] or dt.datetime(1970, 1, 1)
+        return stamps[0].unionByName(stamps[1]).unionByName(stamps[2]).agg(F.max("m")).scalar()
 
-    def fact(self, loaded_at: dt.datetime | None = None) -> DataFrame:
+    def fact(self, loaded_at: dt.datetime | Column | None = None) -> DataFrame:
         return warehouse.fact_exchange_rates(
             self.latest, self.historical, self.timeseries, self.pairs(),
-            loaded_at or self.load_time(),
+            loaded_at if loaded_at is not None else self.load_time(),
         )
 
 
@@ -188,22 +191,21 @@ def mart_daily_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
     return write_table(daily, f"{new_run_dir(spark, 'marts')}/mart_daily_rates")
 
 
-def _stored_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return mart_daily_rates(spark, tables_dir)
-
-
 def mart_rate_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
-    out = marts.mart_rate_changes(_stored_daily(spark, tables_dir))
+    _, daily = _daily(spark, tables_dir)
+    out = marts.mart_rate_changes(daily)
     return write_table(out, f"{new_run_dir(spark, 'marts')}/mart_rate_changes")
 
 
 def mart_rolling_averages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    out = marts.mart_rolling_averages(_stored_daily(spark, tables_dir))
+    _, daily = _daily(spark, tables_dir)
+    out = marts.mart_rolling_averages(daily)
     return write_table(out, f"{new_run_dir(spark, 'marts')}/mart_rolling_averages")
 
 
 def mart_currency_strength(spark: SparkSession, tables_dir: str) -> DataFrame:
-    out = marts.mart_currency_strength(_stored_daily(spark, tables_dir))
+    _, daily = _daily(spark, tables_dir)
+    out = marts.mart_currency_strength(daily)
     return write_table(out, f"{new_run_dir(spark, 'marts')}/mart_currency_strength_index")
 
 

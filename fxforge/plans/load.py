@@ -5,6 +5,8 @@ it touches: the merged rows of those months are first written to a scratch
 folder next to the table (so the table is never overwritten while it is
 being read), then copied over those partitions with dynamic partition
 overwrite. The two steps are not one transaction: one writer at a time.
+Rows are grouped by month before each write, so a month is one file; a month
+of the fact is bounded by pairs x days, whatever the volume of quotes.
 """
 
 from __future__ import annotations
@@ -43,10 +45,11 @@ def _scratch(path: str) -> str:
 def replace_partitions(spark: SparkSession, path: str, rows: DataFrame) -> None:
     """Overwrite exactly the month partitions present in ``rows`` (which carry ``rate_month``)."""
     scratch = _scratch(path)
-    rows.write.mode("overwrite").partitionBy(PARTITION).parquet(scratch)
+    rows.repartition(PARTITION).write.mode("overwrite").partitionBy(PARTITION).parquet(scratch)
     staged = spark.read.schema(rows.schema).parquet(scratch)
     (
-        staged.write.mode("overwrite")
+        staged.repartition(PARTITION)
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(PARTITION)
         .parquet(path)
@@ -60,7 +63,7 @@ def upsert_on_key(spark: SparkSession, path: str, incoming: DataFrame, key: str
     if incoming.isEmpty():
         return
     if not table_exists(spark, path):
-        incoming.write.mode("overwrite").partitionBy(PARTITION).parquet(path)
+        incoming.repartition(PARTITION).write.mode("overwrite").partitionBy(PARTITION).parquet(path)
         return
     touched = incoming.select(PARTITION).distinct()
     existing = read_fact(spark, path).join(F.broadcast(touched), PARTITION, "left_semi")
@@ -79,7 +82,7 @@ def replace_days_from(spark: SparkSession, path: str, incoming: DataFrame, first
     if incoming.isEmpty():
         return
     if not table_exists(spark, path):
-        incoming.write.mode("overwrite").partitionBy(PARTITION).parquet(path)
+        incoming.repartition(PARTITION).write.mode("overwrite").partitionBy(PARTITION).parquet(path)
         return
     first_month = first_day_key // 100
     stored = read_fact(spark, path)

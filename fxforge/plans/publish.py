@@ -50,7 +50,15 @@ def write_table(
     partition_by: list[str] | None = None,
     mode: str = "overwrite",
 ) -> DataFrame:
-    """Write ``df`` as Parquet and return the stored table."""
+    """Write ``df`` as Parquet and return the stored table.
+
+    With ``partition_by``, rows are first grouped by the partition columns so
+    each partition is written by one task as one file, instead of every task
+    writing a small file into every partition. Only use it for partitions of
+    bounded size (a month of the fact is at most pairs x days rows).
+    """
+    if partition_by:
+        df = df.repartition(*partition_by)
     writer = df.write.mode(mode)
     if partition_by:
         writer = writer.partitionBy(*partition_by)

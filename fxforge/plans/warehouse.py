@@ -69,12 +69,13 @@ def dim_currency(stg: DataFrame) -> DataFrame:
     )
 
 
-def pair_lookup(dim_cur: DataFrame, max_currencies: int = len(ALLOWED_CURRENCIES)) -> DataFrame:
+def pair_lookup(dim_cur: DataFrame) -> DataFrame:
     """Every ordered pair of distinct current currencies, with codes and keys.
 
-    The pairing is a join on inequality, which Spark runs as a nested loop;
-    it is only allowed because the currency dimension is bounded by the
-    allow-list. Callers pass that bound, and the joined sides are broadcast.
+    The pairing is a join on inequality, which Spark runs as a nested loop
+    over broadcast sides. That is only acceptable because the currency
+    dimension is bounded: it is grouped by code from currencies filtered to
+    the allow-list, so it has at most ten rows and ninety pairs.
     """
     current = dim_cur.where(F.col("is_current")).select("currency_key", "currency_code").distinct()
     base = current.select(
@@ -149,7 +150,7 @@ def in_calendar(day: Column, start: dt.date = CALENDAR_START, end: dt.date = CAL
 def build_fact(
     daily: DataFrame,
     pairs: DataFrame,
-    loaded_at: dt.datetime,
+    loaded_at: dt.datetime | Column,
     start: dt.date = CALENDAR_START,
     end: dt.date = CALENDAR_END,
 ) -> DataFrame:
@@ -177,7 +178,7 @@ def build_fact(
         F.lit(None).cast("double").alias("ask_rate"),
         "rate_timestamp",
         "source_system",
-        F.lit(loaded_at).cast("timestamp_ntz").alias("loaded_at"),
+        (loaded_at if isinstance(loaded_at, Column) else F.lit(loaded_at)).cast("timestamp_ntz").alias("loaded_at"),
     )
 
 
@@ -186,7 +187,7 @@ def fact_exchange_rates(
     historical_raw: DataFrame,
     timeseries_raw: DataFrame,
     pairs: DataFrame,
-    loaded_at: dt.datetime,
+    loaded_at: dt.datetime | Column,
     start: dt.date = CALENDAR_START,
     end: dt.date = CALENDAR_END,
 ) -> DataFrame:

@@ -93,7 +93,7 @@ def merge_fact_batch(
     if table_exists(spark, fact_path):
         replace_partitions(spark, fact_path, merged)
     else:
-        merged.write.mode("overwrite").partitionBy(PARTITION).parquet(fact_path)
+        merged.repartition(PARTITION).write.mode("overwrite").partitionBy(PARTITION).parquet(fact_path)
 
 
 def stream_fact_load(
