@@ -239,8 +239,8 @@ def built_layers(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
     }
 
 
-def quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The project's 27 default checks over freshly built layers."""
+def default_suite_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The project's 27 default checks over freshly built layers, without publishing anything."""
     return suite_failures(built_layers(spark, tables_dir))
 
 

@@ -115,6 +115,12 @@ def staged_fact(
     return warehouse.build_fact(daily, pairs, loaded_at)
 
 
+def _check_stored_schema(spark: SparkSession, path: str, fact: DataFrame) -> None:
+    """Fail before reading anything else when the stored fact's schema has drifted."""
+    expected = fact.withColumn(PARTITION, month_of(F.col("date_key"))).schema
+    assert_same_schema(spark, path, expected, ignore=(PARTITION,))
+
+
 def load_strict(
     spark: SparkSession,
     path: str,
@@ -130,10 +136,11 @@ def load_strict(
     only rows newer than the stored maximum timestamp and upsert them on
     rate_key. Quotes at or before the mark that were never loaded stay out.
     """
+    everything = staged_fact(latest, historical, timeseries, pairs, loaded_at)
+    _check_stored_schema(spark, path, everything)
     mark = high_water_mark(spark, path)
     if mark is None:
-        fact = staged_fact(latest, historical, timeseries, pairs, loaded_at)
-        upsert_on_key(spark, path, fact)
+        upsert_on_key(spark, path, everything)
         return
     fact = staged_fact(latest, historical, timeseries, pairs, loaded_at, from_day=mark.date())
     upsert_on_key(spark, path, fact.where(F.col("rate_timestamp") > F.lit(mark)))
@@ -154,9 +161,11 @@ def load_with_lookback(
     Days from (date of the mark - lookback) on are recomputed from all
     payload rows and replace what is stored; earlier days stay untouched.
     """
+    everything = staged_fact(latest, historical, timeseries, pairs, loaded_at)
+    _check_stored_schema(spark, path, everything)
     mark = high_water_mark(spark, path)
     if mark is None:
-        upsert_on_key(spark, path, staged_fact(latest, historical, timeseries, pairs, loaded_at))
+        upsert_on_key(spark, path, everything)
         return
     first_day = mark.date() - dt.timedelta(days=lookback_days)
     fact = staged_fact(latest, historical, timeseries, pairs, loaded_at, from_day=first_day)

@@ -160,3 +160,16 @@ def test_direct_daily_selection_matches_chained_dedup_on_given_tables(spark, dat
     )
     direct = staging.staged_daily_rates(f.latest, f.historical, f.timeseries)
     assert rows_of(chained) == rows_of(direct)
+
+
+def test_load_fails_on_schema_drift(spark, scratch):
+    import pytest
+    from fxforge.plans.publish import SchemaDriftError
+
+    folder = story(spark, f"{scratch}/tables")
+    f = Feeds(spark, folder)
+    path = f"{scratch}/fact"
+    drifted = spark.createDataFrame([(1, 20240301)], "rate_key int, date_key int")
+    drifted.withColumn(load.PARTITION, F.lit(202403)).write.partitionBy(load.PARTITION).parquet(path)
+    with pytest.raises(SchemaDriftError):
+        load.load_strict(spark, path, f.latest, f.historical, f.timeseries, f.pairs(), dt.datetime(2024, 3, 4))

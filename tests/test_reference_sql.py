@@ -53,7 +53,8 @@ CASES = {
     "check_equal_rowcount": (checks.check_equal_rowcount, checks.LATEST_PAYLOADS_VS_CALLS_PER_SYNC_SQL),
     "check_cardinality_equality": (checks.check_cardinality_equality, checks.LATEST_PAYLOAD_CARDINALITY_MISMATCH_SQL),
     "sync_health_daily": (reports.sync_health_daily, reports.DAILY_SYNC_HEALTH_SQL),
-    "quality_report": (checks.quality_report, checks.DEFAULT_SUITE_FAILURES_SQL),
+    "quality_report": (loads.quality_report, checks.DEFAULT_SUITE_FAILURES_SQL),
+    "default_suite_report": (checks.default_suite_report, checks.DEFAULT_SUITE_FAILURES_SQL),
     "payload_quarantine": (reports.payload_quarantine, reports.QUARANTINED_PAYLOADS_SQL),
     "rate_value_anomalies": (reports.rate_value_anomalies, reports.RATE_VALUE_ANOMALIES_SQL),
     "pair_rate_matrix": (reports.pair_rate_matrix, reports.PAIR_RATE_MATRIX_SQL),
