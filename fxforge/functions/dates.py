@@ -166,6 +166,17 @@ def convert_timezone(ts: str | Column, target_tz: str, source_tz: str = "UTC") -
     return F.convert_timezone(F.lit(source_tz), F.lit(target_tz), _c(ts).cast("timestamp_ntz"))
 
 
+def now(tz: str) -> Column:
+    """The current wall-clock time in ``tz``, as ``timestamp_ntz``."""
+    utc_wall_clock = F.timestamp_add("MICROSECOND", F.unix_micros(F.current_timestamp()), _epoch())
+    return F.convert_timezone(F.lit("UTC"), F.lit(tz), utc_wall_clock)
+
+
+def today(tz: str) -> Column:
+    """The current date in ``tz``."""
+    return F.to_date(now(tz))
+
+
 def round_timestamp(ts: str | Column) -> Column:
     """Nearest midnight as ``timestamp_ntz``; noon rounds up."""
     shifted = F.timestamp_add("HOUR", F.lit(12), _c(ts).cast("timestamp_ntz"))

@@ -34,6 +34,11 @@ def star(df: DataFrame, except_: list[str] | None = None, prefix: str = "", suff
     return df.select(*[F.col(f"`{c}`").alias(f"{prefix}{c}{suffix}") for c in cols])
 
 
+def nullcheck(columns: list[str]) -> list[Column]:
+    """The given text columns with empty strings turned into NULL (no trimming)."""
+    return [F.nullif(F.col(f"`{c}`"), F.lit("")).alias(c) for c in columns]
+
+
 def nullcheck_table(df: DataFrame) -> DataFrame:
     """Empty strings become NULL in every string column; nothing is trimmed."""
     out = []
@@ -274,6 +279,15 @@ def relations_by_pattern(
     return sorted(n for n in names if not (skip and skip.match(n)))
 
 
+def relations_by_prefix(
+    spark: SparkSession, prefix: str, exclude: str = "", database: str | None = None
+) -> list[str]:
+    """Catalog tables and views whose names start with ``prefix`` (taken literally), ignoring case."""
+    skip = _like_to_regex(exclude) if exclude else None
+    names = [t.name for t in spark.catalog.listTables(database) if t.name.lower().startswith(prefix.lower())]
+    return sorted(n for n in names if not (skip and skip.match(n)))
+
+
 def union_by_pattern(
     spark: SparkSession, table_pattern: str, exclude: str = "", database: str | None = None, **kwargs
 ) -> DataFrame:

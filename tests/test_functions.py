@@ -107,3 +107,12 @@ def test_periods_since_counts_boundaries(spark):
     r = one(df.select(D.periods_since("a", "day", "b"), D.periods_since("a", "month", "b"),
                       D.periods_since("b", "day", "a"), D.periods_since("a", "year", "b")))
     assert tuple(r) == (1, 1, -1, 0)
+
+
+def test_now_and_today_follow_the_zone(spark):
+    before = dt.datetime.now(dt.timezone.utc)
+    r = one(spark.range(1).select(D.now("UTC").alias("u"), D.now("Asia/Tokyo").alias("t"), D.today("Asia/Tokyo").alias("d")))
+    after = dt.datetime.now(dt.timezone.utc)
+    assert before.replace(tzinfo=None) - dt.timedelta(seconds=1) <= r.u <= after.replace(tzinfo=None) + dt.timedelta(seconds=1)
+    assert r.t - r.u == dt.timedelta(hours=9)
+    assert r.d == r.t.date()

@@ -192,3 +192,11 @@ def test_fiscal_calendar_january_year_ends(spark):
     joined = C.calendar_with_fiscal(days, periods)
     assert joined.count() == days.count()
     assert joined.where(F.col("fiscal_year_number").isNull()).count() == days.count() - 2555
+
+
+def test_nullcheck_columns_and_prefix_lookup(spark):
+    df = spark.createDataFrame([("", " x", "")], "a string, b string, c string")
+    assert tuple(df.select(*R.nullcheck(["a", "b"])).first()) == (None, " x")
+    for name in ("ledger_2024", "LEDGER_2025", "other_ledger"):
+        spark.createDataFrame([(1,)], "v int").createOrReplaceTempView(name)
+    assert [n.lower() for n in R.relations_by_prefix(spark, "ledger_")] == ["ledger_2024", "ledger_2025"]
