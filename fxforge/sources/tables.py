@@ -13,10 +13,11 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 def spread_for_parsing(df: DataFrame) -> DataFrame:
     """Spread a scan over all cores when it yields fewer partitions than the cluster has.
 
-    JSON parsing is CPU-bound per row. A small table stored as one row group
-    is read by a single task, so it is redistributed round-robin first. A
-    large input already splits into at least as many partitions as there
-    are cores and is left alone: it is never reshuffled.
+    JSON parsing is CPU-bound per row. A table stored as a few large row
+    groups is read by a few tasks, so it is redistributed round-robin first.
+    This only happens when the scan is smaller than one wave of the cluster
+    (fewer splits than cores), so the extra shuffle moves at most that much
+    data; an input with at least as many splits as cores is left alone.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < cores:
