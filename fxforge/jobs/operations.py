@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from fxforge.functions import math as M
 from fxforge.functions import urls as U
-from fxforge.functions.keys import surrogate_key
+from fxforge.functions.keys import NULL_KEY_TOKEN, surrogate_key
 from fxforge.operators import relational as R
 from fxforge.sources.tables import PAYLOAD_TABLES, read_table
 
@@ -153,9 +153,9 @@ def url_parameter(spark: SparkSession, tables_dir: str, name: str = "base") -> D
 
 SYNC_ATTEMPT_KEYS_SQL = """
 SELECT sync_id, attempt, connection,
-       md5(concat_ws('-', coalesce(CAST(sync_id AS VARCHAR), '_dbt_utils_surrogate_key_null_'),
-                          coalesce(CAST(attempt AS VARCHAR), '_dbt_utils_surrogate_key_null_'),
-                          coalesce(connection, '_dbt_utils_surrogate_key_null_'))) AS attempt_key
+       md5(concat_ws('-', coalesce(CAST(sync_id AS VARCHAR), '""" + NULL_KEY_TOKEN + """'),
+                          coalesce(CAST(attempt AS VARCHAR), '""" + NULL_KEY_TOKEN + """'),
+                          coalesce(connection, '""" + NULL_KEY_TOKEN + """'))) AS attempt_key
 FROM sync_runs
 """
 

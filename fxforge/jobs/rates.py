@@ -13,6 +13,7 @@ import logging
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fxforge.functions.keys import NULL_KEY_TOKEN
 from fxforge.plans import marts, staging, warehouse
 from fxforge.plans.publish import assert_same_schema, write_table
 from fxforge.session import new_run_dir
@@ -246,7 +247,7 @@ GROUP BY short_code
 """
 
 CURRENCY_DIMENSION_SQL = """
-SELECT md5(coalesce(currency_code, '_dbt_utils_surrogate_key_null_')) AS currency_key, currency_code, currency_name,
+SELECT md5(coalesce(currency_code, '""" + NULL_KEY_TOKEN + """')) AS currency_key, currency_code, currency_name,
        CASE WHEN currency_code IN ('EUR', 'GBP', 'CHF') THEN 'Europe'
             WHEN currency_code IN ('USD', 'CAD') THEN 'North America'
             WHEN currency_code IN ('JPY', 'CNY', 'INR', 'AUD', 'NZD') THEN 'Asia-Pacific'
@@ -333,7 +334,7 @@ load_time AS (
   SELECT max(m) AS loaded_at FROM (SELECT max(extracted_at) AS m FROM fx_latest_raw UNION ALL
     SELECT max(extracted_at) FROM fx_historical_raw UNION ALL SELECT max(extracted_at) FROM fx_timeseries_raw)),
 fact AS (
-  SELECT md5(p.pair_key || '-' || coalesce(CAST(d.rate_timestamp AS VARCHAR), '_dbt_utils_surrogate_key_null_')) AS rate_key,
+  SELECT md5(p.pair_key || '-' || coalesce(CAST(d.rate_timestamp AS VARCHAR), '""" + NULL_KEY_TOKEN + """')) AS rate_key,
          CAST(strftime(d.rate_date, '%Y%m%d') AS INTEGER) AS date_key, p.pair_key, p.base_currency_key, p.target_currency_key,
          d.exchange_rate,
          CASE WHEN d.exchange_rate <> 0 THEN CAST(round(CAST(CAST(1 / d.exchange_rate AS VARCHAR) AS DECIMAL(38, 20)), 6) AS DOUBLE) END AS inverse_rate,

@@ -215,7 +215,7 @@ def union_relations(
     column_override: dict[str, str] | None = None,
     include: list[str] | None = None,
     exclude: list[str] | None = None,
-    source_column_name: str | None = "_dbt_source_relation",
+    source_column_name: str | None = "_source_relation",
     where: Column | str | None = None,
 ) -> DataFrame:
     """UNION ALL over the superset of columns, in first-seen order.
