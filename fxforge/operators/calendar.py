@@ -3,7 +3,7 @@
 Calendars hold one row per day, so they are bounded by their date range,
 not by data volume. Fiscal years are found by aggregating the candidate
 year-end weeks (one row per calendar year) and joining days to them on the
-calendar year, an equi-join instead of a range join.
+calendar year of the year's end, an equi-join instead of a range join.
 """
 
 from __future__ import annotations

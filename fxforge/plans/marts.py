@@ -1,8 +1,8 @@
 """Reporting marts over the rate fact.
 
-The daily mart is the only one that reads the fact; the other three read the
-daily mart, which holds one row per pair and day, so their per-pair windows
-are bounded by the calendar, not by the volume of quotes.
+The daily and monthly marts read the fact; the other three read the daily
+mart, which holds one row per pair and day, so their per-pair windows are
+bounded by the calendar, not by the volume of quotes.
 """
 
 from __future__ import annotations

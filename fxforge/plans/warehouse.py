@@ -1,8 +1,9 @@
 """Dimensions and the rate fact.
 
 The currency and pair dimensions are bounded by the allow-list (at most ten
-currencies, ninety ordered pairs) and the date dimension by its calendar
-range, so they are broadcast; the fact joins them without shuffling itself.
+currencies, ninety ordered pairs), so they are broadcast. The date dimension
+is a gap-free spine, so joining it is a range test plus key arithmetic. The
+fact is therefore built without shuffling for any join.
 """
 
 from __future__ import annotations
