@@ -160,3 +160,30 @@ def test_fiscal_period_rates_match_within_float_noise(spark, data_dir, duck):
         assert row[3] == want[key][3]
         for a, b in zip(row[4:], want[key][4:]):
             assert (a is None and b is None) or abs(a - b) <= 1e-9 * max(1.0, abs(b)), (key, row, want[key])
+
+
+ODD_CASES = [
+    "read_latest_rates", "read_timeseries", "stg_currencies", "flatten_rate_snapshots", "flatten_timeseries",
+    "latest_rate_per_day", "fact_exchange_rates", "mart_daily_rates", "mart_rate_changes", "payload_quarantine",
+    "late_rate_report", "rate_value_anomalies", "check_unique", "check_unique_combination", "check_at_least_one",
+    "check_mutually_exclusive_ranges", "check_equal_rowcount", "check_cardinality_equality", "deduplicate",
+    "freshness_upsert", "sync_health_daily", "union_relations", "unpivot", "url_parameter",
+]
+
+
+@pytest.fixture(scope="module")
+def duck_odd(data_dir):
+    con = duckdb.connect()
+    for t in TABLES:
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{data_dir}/odd/{t}.parquet')")
+    yield con
+    con.close()
+
+
+@pytest.mark.parametrize("name", ODD_CASES)
+def test_job_matches_reference_sql_on_odd_rows(spark, data_dir, duck_odd, name):
+    """The same comparison on a small copy of the tables with NULLs, repeated rows and repeated keys."""
+    job, sql = CASES[name]
+    got = _canon(job(spark, f"{data_dir}/odd").collect())
+    want = _canon(duck_odd.execute(sql).fetchall())
+    assert got == want
