@@ -173,3 +173,23 @@ def test_load_fails_on_schema_drift(spark, scratch):
     drifted.withColumn(load.PARTITION, F.lit(202403)).write.partitionBy(load.PARTITION).parquet(path)
     with pytest.raises(SchemaDriftError):
         load.load_strict(spark, path, f.latest, f.historical, f.timeseries, f.pairs(), dt.datetime(2024, 3, 4))
+
+
+def test_stream_fact_load_with_files_arriving_in_two_waves(spark, scratch):
+    folder = story(spark, f"{scratch}/tables")
+    landing = {}
+    for feed, table in (("latest", "fx_latest_raw"), ("historical", "fx_historical_raw"), ("timeseries", "fx_timeseries_raw")):
+        landing[feed] = f"{scratch}/landing/{table}"
+        rows = spark.read.parquet(f"{folder}/{table}.parquet")
+        rows.where(F.col("extracted_at") < F.lit(LATE)).write.mode("append").parquet(landing[feed])
+    pairs = Feeds(spark, folder).pairs()
+    fact_path = f"{scratch}/stream_fact"
+    S.stream_fact_load(spark, landing, fact_path, f"{scratch}/ckpt", pairs).awaitTermination()
+    first = {(r.date_key, r.exchange_rate) for r in spark.read.parquet(fact_path).collect()}
+    assert first == {(20240301, 0.5), (20240302, 0.6)}
+    for feed, table in (("latest", "fx_latest_raw"), ("historical", "fx_historical_raw"), ("timeseries", "fx_timeseries_raw")):
+        rows = spark.read.parquet(f"{folder}/{table}.parquet")
+        rows.where(F.col("extracted_at") >= F.lit(LATE)).write.mode("append").parquet(landing[feed])
+    S.stream_fact_load(spark, landing, fact_path, f"{scratch}/ckpt", pairs).awaitTermination()
+    streamed = spark.read.parquet(fact_path).select(*FACT_VALUES)
+    assert rows_of(streamed) == rows_of(full_fact(spark, folder))
