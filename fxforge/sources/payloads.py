@@ -61,11 +61,14 @@ def parse_response(raw: DataFrame) -> DataFrame:
 
 
 def variant_to_double(value: Column) -> Column:
-    """JSON number, or numeric text, as double; null, booleans and other text give NULL."""
-    return F.when(
-        F.schema_of_variant(value) != F.lit("BOOLEAN"),
-        F.try_variant_get(value, "$", "double"),
-    )
+    """JSON number, or numeric text, as double; null, booleans and other text give NULL.
+
+    A JSON boolean converts to exactly 0 or 1, so the value's type is only
+    looked up for those two results.
+    """
+    number = F.try_variant_get(value, "$", "double")
+    maybe_boolean = (number == 0) | (number == 1)
+    return F.when(maybe_boolean & (F.schema_of_variant(value) == F.lit("BOOLEAN")), F.lit(None)).otherwise(number)
 
 
 def variant_object_as_doubles(value: Column) -> Column:
