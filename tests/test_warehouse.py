@@ -106,3 +106,9 @@ def test_quarantine_reasons(spark, tables):
 def test_no_python_udfs_in_fact_plan(spark, tables):
     plan = Feeds(spark, tables).fact()._jdf.queryExecution().executedPlan().toString()
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+
+
+def test_fact_joins_dimensions_by_broadcast(spark, tables):
+    plan = Feeds(spark, tables).fact()._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan
+    assert "SortMergeJoin" not in plan and "CartesianProduct" not in plan
