@@ -6,6 +6,7 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from fxforge.operators import calendar as C
 from fxforge.operators import quality as Q
 from fxforge.plans import staging
 
@@ -76,3 +77,19 @@ def test_bucketed_sequence_check_equals_brute_force(spark, values, width):
         series = sorted(n for k, n in values if k == g)
         want += [(g, cur, prev) for prev, cur in zip(series, series[1:]) if cur != prev + 1]
     assert sorted(map(tuple, got.collect())) == sorted(want)
+
+
+@settings(max_examples=6, deadline=None, suppress_health_check=list(HealthCheck))
+@given(first_year=st.integers(2001, 2030), year_end_month=st.integers(1, 12), week_start_day=st.integers(1, 7))
+def test_fiscal_years_are_contiguous_and_52_or_53_weeks(spark, first_year, year_end_month, week_start_day):
+    days = C.date_dimension(spark, dt.date(first_year, 1, 1), dt.date(first_year + 6, 1, 1))
+    years = C.fiscal_year_ends(days, year_end_month, week_start_day).orderBy("fiscal_year_end_date").collect()
+    assert len(years) >= 4
+    for prev, cur in zip(years, years[1:]):
+        assert cur.fiscal_year_start_date == prev.fiscal_year_end_date + dt.timedelta(days=1)
+    for y in years:
+        assert (y.fiscal_year_end_date - y.fiscal_year_start_date).days + 1 in (364, 371)
+    weeks = C.fiscal_year_dates(days, year_end_month, week_start_day).groupBy("fiscal_year_number").agg(
+        F.count(F.lit(1)).alias("n"), F.max("fiscal_week_of_year").alias("w")
+    ).collect()
+    assert all((r.n, r.w) in ((364, 52), (371, 53)) for r in weeks)
