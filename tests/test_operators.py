@@ -3,6 +3,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
+from fxforge.functions import dates as D
 from fxforge.operators import calendar as C
 from fxforge.operators import quality as Q
 from fxforge.operators import relational as R
@@ -200,3 +201,46 @@ def test_nullcheck_columns_and_prefix_lookup(spark):
     for name in ("ledger_2024", "LEDGER_2025", "other_ledger"):
         spark.createDataFrame([(1,)], "v int").createOrReplaceTempView(name)
     assert [n.lower() for n in R.relations_by_prefix(spark, "ledger_")] == ["ledger_2024", "ledger_2025"]
+
+
+def test_pivot_comparisons_and_aggregates(spark):
+    df = spark.createDataFrame([("a", 1), ("a", 5), ("b", 3)], "g string, v int")
+    out = R.pivot(df, ["g"], "v", [2, 4], agg="max", cmp="<", prefix="under ", then_value=10, else_value=-1)
+    assert out.columns == ["g", "under_2", "under_4"]
+    assert rows_of(out) == [("a", 10, 10), ("b", -1, 10)]
+    counted = R.pivot(df, ["g"], "v", [5], agg="sum", cmp=">=", distinct=True)
+    assert rows_of(counted) == [("a", 1), ("b", 0)]
+    with pytest.raises(ValueError):
+        R.pivot(df, ["g"], "v", [1], cmp="~")
+
+
+def test_unpivot_casts_and_group_by_leading(spark):
+    df = spark.createDataFrame([(1, "3", "4")], "id int, a string, b string")
+    long = R.unpivot(df, exclude=["id"], cast_to="int")
+    assert dict(long.dtypes)["value"] == "int" and rows_of(long) == [(1, "a", 3), (1, "b", 4)]
+    calls = spark.createDataFrame([("x", "USD"), ("x", None), ("x", None)], "c string, b string")
+    grouped = R.group_by_leading(calls, [F.col("c"), F.col("b"), F.count(F.lit(1)).alias("n")], 2)
+    assert rows_of(grouped) == [("x", None, 2), ("x", "USD", 1)]
+    with pytest.raises(ValueError):
+        R.group_by_leading(calls, [F.col("c")], 1)
+
+
+def test_spines_by_week_quarter_and_hour_ages(spark):
+    weeks = R.date_spine(spark, "week", dt.date(2024, 1, 1), dt.date(2024, 1, 22)).collect()
+    assert [r[0] for r in weeks] == [dt.date(2024, 1, 1), dt.date(2024, 1, 8), dt.date(2024, 1, 15)]
+    quarters = R.date_spine(spark, "quarter", dt.date(2024, 1, 1), dt.date(2024, 10, 1)).collect()
+    assert [r[0] for r in quarters] == [dt.date(2024, 1, 1), dt.date(2024, 4, 1), dt.date(2024, 7, 1)]
+    hours = R.base_dates(spark, n_dateparts=2, datepart="hour", as_of=dt.datetime(2024, 3, 10, 22, 30)).collect()
+    assert hours[0][0] == dt.datetime(2024, 3, 10, 20) and hours[-1][0] == dt.datetime(2024, 3, 10, 23)
+    ages = spark.createDataFrame([(dt.datetime(2024, 1, 1, 10, 59), dt.datetime(2024, 1, 1, 12, 1))], "a timestamp_ntz, b timestamp_ntz")
+    assert ages.select(D.periods_since("a", "hour", "b")).first()[0] == 2
+
+
+def test_grouped_recency_and_ungrouped_proportion(spark):
+    df = spark.createDataFrame(
+        [("p", dt.datetime(2024, 3, 1)), ("q", dt.datetime(2024, 3, 9, 23)), ("q", None)], "g string, t timestamp_ntz"
+    )
+    stale = Q.check_recency(df, "t", "day", 2, dt.datetime(2024, 3, 10), group_by=["g"])
+    assert [r.g for r in stale.collect()] == ["p"]
+    assert rows_of(Q.check_not_null_proportion(df, "t", 0.9)) == [(2 / 3,)]
+    assert Q.check_not_null_proportion(df, "t", 0.5).count() == 0
