@@ -425,3 +425,46 @@ SELECT m.currency_pair, n.fiscal_year_number, n.fiscal_period_number, count(*) A
 FROM mart_daily m JOIN numbered n ON m.rate_date = n.date_day
 GROUP BY 1, 2, 3
 """
+
+
+# Pair staleness ---------------------------------------------------------------------
+
+
+def staleness_by_day(quote_days: DataFrame) -> DataFrame:
+    """Per pair and day from its first to its last quote day: the latest quote day so far and the days since.
+
+    ``quote_days`` holds (currency_pair, rate_date) rows. Each quote day is
+    expanded to the days up to the pair's next quote day with ``sequence``,
+    so the output grows with pairs x calendar days, never with quote volume.
+    """
+    days = quote_days.select("currency_pair", "rate_date").distinct()
+    nxt = F.lead("rate_date").over(Window.partitionBy("currency_pair").orderBy("rate_date"))
+    spans = days.withColumn("_next", nxt)
+    last_day = F.coalesce(F.date_sub(F.col("_next"), 1), F.col("rate_date"))
+    expanded = spans.select(
+        "currency_pair",
+        F.col("rate_date").alias("last_quote_date"),
+        F.explode(F.sequence(F.col("rate_date"), last_day)).alias("day"),
+    )
+    return expanded.select(
+        "currency_pair", "day", "last_quote_date",
+        F.datediff("day", "last_quote_date").cast("int").alias("days_stale"),
+    )
+
+
+def pair_staleness_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Days since each tracked pair's latest quote, for every day of the pair's quoted span."""
+    f = Feeds(spark, tables_dir)
+    quote_days = marts.fact_with_pair(f.fact(), f.pairs()).where(F.col("exchange_rate").isNotNull())
+    return staleness_by_day(quote_days)
+
+
+PAIR_STALENESS_SQL = _rates._FACT_WITH + """,
+q AS (SELECT DISTINCT pair_code AS currency_pair, rate_date FROM fact WHERE exchange_rate IS NOT NULL),
+span AS (SELECT currency_pair, min(rate_date) AS lo, max(rate_date) AS hi FROM q GROUP BY 1),
+grid AS (SELECT currency_pair, CAST(unnest(generate_series(lo, hi, INTERVAL 1 DAY)) AS DATE) AS day FROM span)
+SELECT g.currency_pair, g.day, max(q.rate_date) AS last_quote_date,
+       CAST(date_diff('day', max(q.rate_date), g.day) AS INTEGER) AS days_stale
+FROM grid g JOIN q ON q.currency_pair = g.currency_pair AND q.rate_date <= g.day
+GROUP BY 1, 2
+"""

@@ -60,6 +60,7 @@ CASES = {
     "pair_rate_matrix": (reports.pair_rate_matrix, reports.PAIR_RATE_MATRIX_SQL),
     "pair_coverage_daily": (reports.pair_coverage_daily, reports.PAIR_COVERAGE_SQL),
     "late_rate_report": (reports.late_rate_report, reports.LATE_RATES_SQL),
+    "pair_staleness_daily": (reports.pair_staleness_daily, reports.PAIR_STALENESS_SQL),
     "check_sequential_values": (checks.check_sequential_values, checks.MISSING_DAYS_IN_PAIR_SERIES_SQL),
     "check_mutually_exclusive_ranges": (checks.check_mutually_exclusive_ranges, checks.OVERLAPPING_SYNC_ATTEMPTS_SQL),
     "check_equality": (checks.check_equality, checks.CURRENCY_LIST_CHANGES_SQL),

@@ -112,3 +112,17 @@ def test_fact_joins_dimensions_by_broadcast(spark, tables):
     plan = Feeds(spark, tables).fact()._jdf.queryExecution().executedPlan().toString()
     assert "BroadcastHashJoin" in plan
     assert "SortMergeJoin" not in plan and "CartesianProduct" not in plan
+
+
+def test_staleness_expands_gaps_between_quote_days(spark):
+    rows = [  # made-up quote days; a repeated day counts once
+        ("USD/EUR", D(2024, 3, 1)), ("USD/EUR", D(2024, 3, 1)), ("USD/EUR", D(2024, 3, 4)), ("EUR/USD", D(2024, 3, 2)),
+    ]
+    got = rows_of(reports.staleness_by_day(spark.createDataFrame(rows, "currency_pair string, rate_date date")))
+    assert got == [
+        ("EUR/USD", D(2024, 3, 2), D(2024, 3, 2), 0),
+        ("USD/EUR", D(2024, 3, 1), D(2024, 3, 1), 0),
+        ("USD/EUR", D(2024, 3, 2), D(2024, 3, 1), 1),
+        ("USD/EUR", D(2024, 3, 3), D(2024, 3, 1), 2),
+        ("USD/EUR", D(2024, 3, 4), D(2024, 3, 4), 0),
+    ]
