@@ -1,4 +1,4 @@
-"""Approximate and floating-point jobs checked against exact computations on the given tables."""
+"""Jobs without exact reference SQL (approximate, floating-point, clock-based, multi-table builds), checked against exact recomputations on the given tables."""
 
 import datetime as dt
 import math
@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 
 from fxforge.jobs import calendar as calendar_jobs
-from fxforge.jobs import operations, reports
+from fxforge.jobs import checks, loads, operations, rates, reports
 
 
 @pytest.fixture(scope="module")
@@ -94,3 +94,25 @@ def test_haversine_matches_numpy(spark, sf):
     for call_id, w in zip(calls.call_id, want):
         g = got[call_id]
         assert (g is None and math.isnan(w)) or abs(g - w) <= 1e-9 * max(1.0, abs(w))
+
+
+def test_recency_check_against_the_newest_landing(spark, sf, duck):
+    newest = duck.execute("SELECT max(extracted_at) FROM fx_latest_raw").fetchone()[0]
+    fresh = checks.check_recency(spark, sf, as_of=newest + dt.timedelta(hours=23))
+    stale = checks.check_recency(spark, sf, as_of=newest + dt.timedelta(days=2))
+    assert fresh.count() == 0
+    assert [tuple(r) for r in stale.collect()] == [(newest, newest + dt.timedelta(days=1))]
+
+
+def test_full_build_publishes_what_the_single_jobs_compute(spark, data_dir):
+    tables = f"{data_dir}/sf0.001"
+    manifest = {r.table_name: r.row_count for r in loads.full_refresh_build(spark, tables).collect()}
+    assert manifest["fact_exchange_rates"] == rates.fact_exchange_rates(spark, tables).count()
+    assert manifest["dim_currency_pair"] == rates.dim_currency_pair(spark, tables).count()
+    assert manifest["dim_date"] == 4017
+    assert manifest["mart_daily_rates"] == rates.mart_daily_rates(spark, tables).count()
+    assert manifest["mart_rate_changes"] == rates.mart_rate_changes(spark, tables).count()
+    assert manifest["mart_monthly_snapshots"] == rates.mart_monthly_snapshots(spark, tables).count()
+    assert manifest["mart_currency_strength_index"] == rates.mart_currency_strength(spark, tables).count()
+    checks_rows = [k for k in manifest if k.count(".") == 2]
+    assert len(checks_rows) == 27
