@@ -89,7 +89,15 @@ def test_fiscal_years_are_contiguous_and_52_or_53_weeks(spark, first_year, year_
         assert cur.fiscal_year_start_date == prev.fiscal_year_end_date + dt.timedelta(days=1)
     for y in years:
         assert (y.fiscal_year_end_date - y.fiscal_year_start_date).days + 1 in (364, 371)
+    last_day = dt.date(first_year + 5, 12, 31)
+    bounds = {y.fiscal_year_number: y for y in years}
     weeks = C.fiscal_year_dates(days, year_end_month, week_start_day).groupBy("fiscal_year_number").agg(
         F.count(F.lit(1)).alias("n"), F.max("fiscal_week_of_year").alias("w")
     ).collect()
-    assert all((r.n, r.w) in ((364, 52), (371, 53)) for r in weeks)
+    for r in weeks:
+        y = bounds[r.fiscal_year_number]
+        if y.fiscal_year_end_date <= last_day:
+            assert (r.n, r.w) in ((364, 52), (371, 53))
+        else:
+            # a year closing after the calendar's last day keeps only the days the calendar has
+            assert r.n == (last_day - y.fiscal_year_start_date).days + 1
