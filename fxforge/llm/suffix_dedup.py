@@ -4,10 +4,13 @@ The corpus is far too large for one suffix array, so equal windows are brought t
 first. Each window of the given length is keyed by the smallest hash among the short
 strings inside it, which depends on nothing but its bytes: equal windows have equal keys
 wherever they are. Neighbouring windows with one key form a region. Regions whose key
-stands in one place only hold no repeat, and copies of a region that shares its key with
-no other repeat as a whole. Of other regions that are equal, one goes on with their
-number. What remains is dealt by key to blocks of bounded size, and each
-block's repeated windows are found by a Burrows-Wheeler transform (``repeats``).
+stands in one place only hold no repeat and end there; of regions that are equal, one
+goes on with their number. What remains is dealt by key to blocks of bounded size, and
+each block's repeated windows are found by a Burrows-Wheeler transform (``repeats``).
+
+A key that stands in very many different surroundings, such as a passage quoted all over
+the corpus, would fill a block without bound. The windows of its regions are keyed one by
+one by all of their bytes instead, so that equal ones are counted before they are dealt.
 """
 
 from __future__ import annotations
@@ -26,6 +29,8 @@ MIN_LENGTH = 400
 # Length of the strings that key a window, as a part of the window.
 KEY_PART = 4
 BLOCK_BYTES = 500_000
+# Different regions of one key that one block takes.
+CROWDED_BYTES = 4_000_000
 
 REGION = StructType(
     [
@@ -70,16 +75,45 @@ def text_regions(text: str | None, length: int = MIN_LENGTH) -> dict[str, np.nda
     }
 
 
-def _regions_of(frames):
+def single_windows(text: str, regions, length: int = MIN_LENGTH) -> dict[str, np.ndarray]:
+    """The windows of some regions of a text as regions of their own, keyed by all bytes."""
+    hashes = window_hashes(prefix_sums(np.frombuffer(text.encode(), np.uint8)), length).view(np.int64)
+    starts = np.concatenate([np.arange(r["start"], r["start"] + r["windows"]) for r in regions])
+    one = np.ones(len(starts), np.int64)
+    return {"key": hashes[starts], "region": hashes[starts], "start": starts, "windows": one, "marks": one}
+
+
+def _rows(frames, regions_of):
     for frame in frames:
         if frame.empty:
             continue
-        found = [text_regions(text) for text in frame["text"]]
+        found = [regions_of(row) for row in frame.itertuples()]
         counts = [len(f["key"]) for f in found]
         keys = frame[["id", "mark"]].loc[frame.index.repeat(counts)].reset_index(drop=True)
         yield keys.assign(**{name: np.concatenate([f[name] for f in found]) for name in REGION.names})
 
 
+def _shared(regions: DataFrame) -> DataFrame:
+    """Regions whose key stands in several places."""
+    keys = regions.groupBy("key").agg(F.sum("marks").alias("n")).where("n > 1")
+    return regions.join(keys, "key", "left_semi")
+
+
+def _distinct(regions: DataFrame) -> DataFrame:
+    """Different regions with their number and the first place of each."""
+    place = F.struct("id", "mark", "start", "windows")
+    return regions.groupBy("key", "region").agg(F.count("*").alias("copies"), F.min(place).alias("at"))
+
+
+def _with_regions(texts: DataFrame, regions: DataFrame) -> DataFrame:
+    """``id, mark, text, regions`` of the texts that hold some of the given regions."""
+    held = regions.groupBy(F.col("id").alias("of"), F.col("mark").alias("of_mark")).agg(
+        F.collect_list(F.struct(*[c for c in regions.columns if c not in ("id", "mark")])).alias("regions")
+    )
+    same = F.col("id").eqNullSafe(F.col("of")) & (F.col("mark") == F.col("of_mark"))
+    return texts.join(held, same).drop("of", "of_mark")
+
+
 def _blocks_of_repeats(length: int):
     def find(frame: pd.DataFrame) -> pd.DataFrame:
         runs = repeated_windows(
@@ -118,51 +152,50 @@ def repeated_spans(docs: DataFrame, text: str = "text", key: str = "doc_id") ->
     texts = docs.select(F.col(key).alias("id"), F.xxhash64(text).alias("mark"), F.col(text).alias("text"))
     long_enough = texts.where(F.octet_length("text") >= MIN_LENGTH)
     row = StructType([*long_enough.select("id", "mark").schema.fields, *REGION.fields])
-    regions = stage(long_enough.mapInPandas(_regions_of, row), "regions")
-    # A region that stands alone with its key repeats as a whole or not at all.
-    alone = (F.min("region") == F.max("region")) & (F.max("marks") == 1)
-    shared = regions.groupBy("key").agg(F.sum("marks").alias("n"), alone.alias("alone")).where("n > 1")
-    regions = stage(regions.join(shared.drop("n"), "key"), "shared_regions")
-    searched = regions.where("not alone")
-
-    place = F.struct("id", "mark", "start", "windows")
-    distinct = stage(
-        searched.groupBy("key", "region").agg(F.count("*").alias("copies"), F.min(place).alias("at")), "distinct_regions"
+    regions = stage(
+        long_enough.mapInPandas(lambda frames: _rows(frames, lambda r: text_regions(r.text)), row), "regions"
     )
-    total = distinct.agg(F.sum(F.col("at.windows") + MIN_LENGTH)).first()[0] or 0
-    blocks = 1 + total // BLOCK_BYTES
-    wanted = distinct.groupBy(F.col("at.id").alias("of"), F.col("at.mark").alias("of_mark")).agg(
-        # At most the regions of one text.
-        F.collect_list(F.struct("key", "region", "copies", "at.start", "at.windows")).alias("regions")
-    )
-    data = F.col("text").cast("binary")
+    regions = stage(_shared(regions), "shared_regions")
+    distinct = stage(_distinct(regions), "distinct_regions")
+    size = F.sum(F.col("at.windows") + MIN_LENGTH)
+    crowded = stage(distinct.groupBy("key").agg(size.alias("size")).where(F.col("size") > CROWDED_BYTES), "crowded")
+    if not crowded.isEmpty():
+        texts_of = _with_regions(long_enough, regions.join(crowded, "key", "left_semi").select("id", "mark", "start", "windows").distinct())
+        windows = texts_of.mapInPandas(lambda frames: _rows(frames, lambda r: single_windows(r.text, r.regions)), row)
+        regions = regions.join(crowded, "key", "left_anti").unionByName(_shared(stage(windows, "windows")))
+        regions = stage(regions, "regions")
+        distinct = stage(_distinct(regions), "distinct_regions")
+
+    blocks = 1 + (distinct.agg(size).first()[0] or 0) // BLOCK_BYTES
     cut = (
-        long_enough.join(wanted, F.col("id").eqNullSafe(F.col("of")) & (F.col("mark") == F.col("of_mark")))
-        .select(data.alias("data"), F.explode("regions").alias("r"))
+        _with_regions(long_enough, distinct.select("at.id", "at.mark", "at.start", "at.windows", "key", "region", "copies"))
+        .select(F.col("text").cast("binary").alias("data"), F.explode("regions").alias("r"))
         .select(
-            "r.key", "r.region", "r.copies", "r.windows",
+            "r.key",
+            "r.region",
+            "r.copies",
+            "r.windows",
             F.substring("data", F.col("r.start") + 1, F.col("r.windows") + MIN_LENGTH - 1).alias("bytes"),
         )
     )
     repeats = stage(
-        cut.groupBy(F.pmod(F.xxhash64("key"), F.lit(blocks)).alias("block"))
-        .applyInPandas(_blocks_of_repeats(MIN_LENGTH), "key long, region long, runs array<struct<start:int,stop:int>>"),
+        cut.groupBy(F.pmod(F.xxhash64("key"), F.lit(blocks)).alias("block")).applyInPandas(
+            _blocks_of_repeats(MIN_LENGTH), "key long, region long, runs array<struct<start:int,stop:int>>"
+        ),
         "repeats",
     )
     # From window starts in a region to bytes of the text.
-    def covered(run):
-        return F.struct(
+    covered = F.transform(
+        "runs",
+        lambda run: F.struct(
             (F.col("start") + run["start"]).alias("start"),
             (F.col("start") + run["stop"] + MIN_LENGTH - 1).alias("stop"),
-        )
-
-    whole = F.array(F.struct(F.lit(0).alias("start"), F.col("windows").alias("stop")))
-    settled = regions.where("alone").select("id", "mark", F.transform(whole, covered).alias("spans"))
-    found = searched.join(repeats, ["key", "region"]).select("id", "mark", F.transform("runs", covered).alias("spans"))
+        ),
+    )
     return (
-        settled.unionByName(found)
+        regions.join(repeats, ["key", "region"])
         .groupBy("id", "mark")
-        .agg(F.flatten(F.collect_list("spans")).alias("spans"))  # of one text
+        .agg(F.flatten(F.collect_list(covered)).alias("spans"))  # of one text
         .select("id", "mark", _merge_spans("spans").alias("spans"))
     )
 
