@@ -157,11 +157,13 @@ def encode_texts(
     whole = docs.where(short).select(*others, encode(F.col(text)).alias("token_ids"))
     chunks = (
         docs.where(~short)
+        # Numbered before the texts are cut, so that the chunks of one share its number.
         .select(
             F.monotonically_increasing_id().alias("row"),
             F.struct(F.lit(0), *others).alias("others"),
-            F.explode(cut(F.col(text))).alias("part"),
+            cut(F.col(text)).alias("cut"),
         )
+        .select("row", "others", F.explode("cut").alias("part"))
         .repartition("row", "part.start")
         .select("row", "others", encode_one("part.start", "part.chunk").alias("part"))
         .groupBy("row")

@@ -38,6 +38,7 @@ QUERIES_PER_CELL = 5_000
 class Index:
     centroids: np.ndarray
     rotation: np.ndarray
+    sizes: np.ndarray
     probes: int
     sample: np.ndarray
 
@@ -45,6 +46,12 @@ class Index:
         distances = squared_distances(vectors, self.centroids)
         return np.argsort(distances, axis=1, kind="stable")[:, :count]
 
+    def lists_to_scan(self, vectors: np.ndarray, wanted: int) -> list[np.ndarray]:
+        """The nearest lists of each query: ``probes``, or as many as surely hold ``wanted`` vectors."""
+        lists = self.nearest_lists(vectors, len(self.centroids))
+        enough = (np.cumsum(self.sizes[lists], axis=1) < wanted).sum(1) + 1
+        return [near[: max(self.probes, n)] for near, n in zip(lists, enough)]
+
 
 def squared_distances(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return np.maximum((a**2).sum(1)[:, None] - 2 * a @ b.T + (b**2).sum(1), 0)
@@ -66,7 +73,8 @@ def build_index(sample: np.ndarray, n_vectors: int, neighbours: int) -> Index:
         np.add.at(sums, nearest, sample)
         centroids = np.where(sizes[:, None] > 0, sums / np.maximum(sizes, 1)[:, None], centroids)
     rotation = np.linalg.qr(rng.standard_normal((sample.shape[1],) * 2))[0]
-    index = Index(centroids, rotation, lists, sample)
+    sizes = np.bincount(squared_distances(sample, centroids).argmin(1), minlength=lists)
+    index = Index(centroids, rotation, sizes, lists, sample)
 
     queries = sample[: min(CALIBRATION_QUERIES, len(sample))]
     distances = squared_distances(queries, sample)
@@ -100,6 +108,10 @@ def scan(queries: np.ndarray, bounds: np.ndarray, vectors: np.ndarray, index: In
             block = slice(seen, seen + COLUMN_BLOCK)
             partial = partial + ((turned[alive, block] - turned_queries[i, block]) ** 2).sum(1)
             seen = min(seen + COLUMN_BLOCK, size)
+        if len(alive) < count:
+            # A chance rejection must not leave a query without neighbours.
+            likely = np.argpartition(first[i], count - 1)[:count] if len(vectors) > count else np.arange(len(vectors))
+            alive = np.union1d(alive, likely)
         exact = np.sqrt(((vectors[alive] - query) ** 2).sum(1))
         if len(alive) > count:
             limit = np.partition(exact, count - 1)[count - 1]
@@ -163,7 +175,7 @@ def nearest_neighbours(
             for begin in range(0, len(v), 256):
                 near = squared_distances(v[begin : begin + 256], ix.sample)
                 bounds[begin : begin + 256] = np.partition(near, wanted - 1, axis=1)[:, wanted - 1]
-        return pd.DataFrame({"lists": list(ix.nearest_lists(v, ix.probes)), "bound": bounds * (1 + 1e-6) + 1e-12})
+        return pd.DataFrame({"lists": ix.lists_to_scan(v, wanted), "bound": bounds * (1 + 1e-6) + 1e-12})
 
     listed = stage(distinct.withColumn("list", home("v")), "lists")
     unique = stage(
