@@ -23,8 +23,17 @@ def _c(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def wall_clock(moment: dt.datetime) -> Column:
+    """A naive datetime as a ``timestamp_ntz`` literal.
+
+    It goes through text: a datetime literal would first be read in the time zone of the
+    machine that runs the driver.
+    """
+    return F.lit(moment.isoformat(sep=" ")).cast("timestamp_ntz")
+
+
 def _epoch() -> Column:
-    return F.lit(EPOCH).cast("timestamp_ntz")
+    return wall_clock(EPOCH)
 
 
 # Parts and names ---------------------------------------------------------------

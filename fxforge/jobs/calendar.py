@@ -142,7 +142,7 @@ def periods_since(
 ) -> DataFrame:
     """Age of each landed latest payload in whole periods at ``as_of`` (default: the newest landing)."""
     landings = _distinct_landings(spark, tables_dir)
-    clock = F.lit(as_of).cast("timestamp_ntz") if as_of else F.lit(_landing_span(spark, tables_dir)[1])
+    clock = D.wall_clock(as_of or _landing_span(spark, tables_dir)[1])
     return landings.select("raw_id", D.periods_since("extracted_at", period, clock).alias("days_since"))
 
 

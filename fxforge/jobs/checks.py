@@ -4,6 +4,9 @@ from __future__ import annotations
 
 import datetime as dt
 
+import operator
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -208,6 +211,69 @@ def suite_failures(tables: dict[str, DataFrame], suite=DEFAULT_SUITE) -> DataFra
     return report.withColumn("status", status)
 
 
+@dataclass(frozen=True)
+class Rule:
+    """How a check's number of failures is judged.
+
+    Conditions are an operator (=, !=, <, <=, >, >=) and a whole number. Severity 'warn'
+    never fails, whatever ``error_if`` says.
+    """
+
+    severity: str = "error"
+    warn_if: str = "!=0"
+    error_if: str = "!=0"
+
+
+COMPARISONS = {
+    "=": operator.eq, "!=": operator.ne, "<": operator.lt, "<=": operator.le, ">": operator.gt, ">=": operator.ge,
+}
+
+
+def condition_holds(condition: str, value: Column) -> Column:
+    sign = condition.rstrip("0123456789 ").strip()
+    if sign not in COMPARISONS:
+        raise ValueError(f"not a condition: {condition!r}")
+    return COMPARISONS[sign](value, F.lit(int(condition.strip()[len(sign):])))
+
+
+def judge_checks(report: DataFrame, rules: dict[str, Rule], default: Rule = Rule()) -> DataFrame:
+    """Add severity, warn_if, error_if and the status they give: 'fail', 'warn' or 'pass'.
+
+    ``rules`` are keyed by 'table.check.column'; other checks follow ``default``.
+    """
+
+    def judged(rule: Rule) -> Column:
+        failures = F.col("failures")
+        status = F.when(condition_holds(rule.warn_if, failures), "warn").otherwise("pass")
+        if rule.severity == "error":
+            status = F.when(condition_holds(rule.error_if, failures), "fail").otherwise(status)
+        return F.struct(
+            F.lit(rule.severity).alias("severity"), F.lit(rule.warn_if).alias("warn_if"),
+            F.lit(rule.error_if).alias("error_if"), status.alias("status"),
+        )
+
+    verdict = judged(default)
+    name = F.concat_ws(".", "table_name", "check_name", "column_name")
+    for check, rule in rules.items():
+        verdict = F.when(name == check, judged(rule)).otherwise(verdict)
+    return report.withColumn("_v", verdict).select(
+        "table_name", "check_name", "column_name", "_v.severity", "_v.warn_if", "_v.error_if", "failures", "_v.status"
+    )
+
+
+STAGED_RATE_TABLES = ("stg_rates_flattened", "stg_timeseries_rates_flattened", "stg_rates_all_sources")
+
+
+def staged_not_null_rules(rule: Rule) -> dict[str, Rule]:
+    """``rule`` for every not-null check of the staged rate relations."""
+    return {
+        f"{table}.not_null.{column}": rule
+        for table, check, columns in DEFAULT_SUITE
+        if table in STAGED_RATE_TABLES and check == "not_null"
+        for column in columns
+    }
+
+
 def built_layers(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
     """The staged, dimension and fact relations the default suite checks.
 

@@ -3,19 +3,26 @@
 from __future__ import annotations
 
 import datetime as dt
+import logging
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fxforge.jobs.checks import built_layers, suite_failures
+from fxforge.functions.dates import wall_clock
+from fxforge.jobs import checks
 from fxforge.jobs import rates as _rates
+from fxforge.jobs.checks import Rule
 from fxforge.jobs.rates import Feeds
 from fxforge.plans import load, marts
-from fxforge.plans.publish import write_table
-from fxforge.session import new_run_dir
+from fxforge.plans.publish import stage, write_table
+from fxforge.session import new_run_dir, warehouse_path
 from fxforge.sources.tables import read_table
 
 
+log = logging.getLogger(__name__)
+
+
 def landing_window(f: Feeds) -> tuple[dt.datetime, dt.datetime]:
     """Earliest and latest landing time across the three payload feeds (one aggregated row)."""
     spans = [t.agg(F.min("extracted_at").alias("lo"), F.max("extracted_at").alias("hi")) for t in (f.latest, f.historical, f.timeseries)]
@@ -27,7 +34,7 @@ def _two_runs(f: Feeds, cutoff: dt.datetime | None):
     lo, hi = landing_window(f)
     half = ((hi - lo) // dt.timedelta(microseconds=1)) // 2
     cutoff = cutoff or lo + dt.timedelta(microseconds=half)
-    before = F.col("extracted_at") < F.lit(cutoff)
+    before = F.col("extracted_at") < wall_clock(cutoff)
     return cutoff, hi, [t.where(before) for t in (f.latest, f.historical, f.timeseries)]
 
 
@@ -49,7 +56,7 @@ def incremental_fact_load(
     pairs = f.pairs()
     load.load_strict(spark, path, *early, pairs, first_load_at or cutoff)
     load.load_strict(spark, path, f.latest, f.historical, f.timeseries, pairs, second_load_at or last)
-    return spark.read.parquet(path).drop(load.PARTITION)
+    return load.stored_fact(spark, path)
 
 
 def fact_load_with_lookback(
@@ -69,7 +76,7 @@ def fact_load_with_lookback(
     load.load_with_lookback(
         spark, path, f.latest, f.historical, f.timeseries, pairs, second_load_at or last, lookback_days
     )
-    return spark.read.parquet(path).drop(load.PARTITION)
+    return load.stored_fact(spark, path)
 
 
 def freshness_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -80,102 +87,85 @@ def freshness_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     return load.freshness_upsert(spark, path, runs, seed=seed)
 
 
-# Layers of the full build, in publishing order.
-CORE_TABLES = ["dim_currency", "dim_currency_pair", "dim_date", "fact_exchange_rates"]
-STAGING_VIEWS = ["stg_rates_flattened", "stg_timeseries_rates_flattened", "stg_rates_all_sources", "stg_currencies"]
-# Severity of the default checks. Key and uniqueness checks of the core layer are
-# errors and stop publication; value checks are warnings, because the raw feeds
-# are known to carry NULL rates, which a day whose only quote is null keeps.
-WARN_ONLY = [
-    ("fact_exchange_rates", "not_null", "exchange_rate"),
-]
-ERROR_SEVERITY_TABLES = set(CORE_TABLES)
-
-
-def build_check_publish(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame | None]:
-    """Build every layer, run the default checks, and publish when no error-severity check fails.
-
-    Returns the stored check report (with a ``severity`` column) and, when the
-    layers were published, a manifest of (layer, table_name, location,
-    row_count); otherwise None. Staging is published as temporary views;
-    dimensions, fact and marts are written as tables under a fresh folder.
+# Published tables by schema.
+SCHEMAS = {
+    "staging": ["stg_currencies", "stg_rates_flattened", "stg_timeseries_rates_flattened", "stg_rates_all_sources"],
+    "core": ["dim_currency", "dim_date", "dim_currency_pair", "fact_exchange_rates"],
+}
+# Landed feeds always hold rates without a value, so missing values are warnings there
+# and in the fact. Any other failing check stops publication.
+BUILD_RULES = checks.staged_not_null_rules(Rule("warn")) | {
+    "fact_exchange_rates.not_null.exchange_rate": Rule("warn")
+}
+# The gate tolerates some missing values in staging and stops when they become many.
+GATE_RULES = checks.staged_not_null_rules(Rule(error_if=">100")) | {
+    "fact_exchange_rates.not_null.exchange_rate": Rule("warn")
+}
+
+
+def build_check_publish(
+    spark: SparkSession, tables_dir: str, rules: dict[str, Rule] = BUILD_RULES
+) -> tuple[DataFrame, dict[str, DataFrame] | None]:
+    """Build every layer aside, run the default checks, and publish if none of them fails.
+
+    Returns the stored check report and the published tables by 'schema.table', or None
+    if a check failed: then the tables of the last good run stay as they are.
     """
-    layers = built_layers(spark, tables_dir)
-    root = new_run_dir(spark, "build")
-    fact = write_table(
-        layers["fact_exchange_rates"].withColumn(load.PARTITION, load.month_of(F.col("date_key"))),
-        f"{root}/core/fact_exchange_rates",
-        partition_by=[load.PARTITION],
-    ).drop(load.PARTITION)
-    layers["fact_exchange_rates"] = fact
-    severity = F.lit("error")
-    for table, check, column in WARN_ONLY:
-        severity = F.when(
-            (F.col("table_name") == table) & (F.col("check_name") == check) & (F.col("column_name") == column),
-            F.lit("warn"),
-        ).otherwise(severity)
-    severity = F.when(F.col("table_name").isin(sorted(ERROR_SEVERITY_TABLES)), severity).otherwise(F.lit("warn"))
+    layers = {name: stage(rows, name) for name, rows in checks.built_layers(spark, tables_dir).items()}
     report = write_table(
-        suite_failures(layers).withColumn("severity", severity), f"{root}/checks/quality_report"
+        checks.judge_checks(checks.suite_failures(layers), rules), warehouse_path(spark, "quality", "check_results")
     )
-    errors = report.where((F.col("severity") == "error") & (F.col("status") == "fail"))
-    if not errors.isEmpty():
+    for row in report.where("status != 'pass'").collect():  # of 27
+        log.warning("%s: %s.%s.%s has %s failures", row.status, row.table_name, row.check_name, row.column_name, row.failures)
+    if not report.where("status = 'fail'").isEmpty():
         return report, None
-    for name in STAGING_VIEWS:
-        layers[name].createOrReplaceTempView(name)
-    published = []
-    for name in CORE_TABLES[:-1]:
-        write_table(layers[name], f"{root}/core/{name}")
-        published.append(("core", name, f"{root}/core/{name}"))
-    published.append(("core", "fact_exchange_rates", f"{root}/core/fact_exchange_rates"))
-    pairs = Feeds(spark, tables_dir).pairs()
-    daily = write_table(marts.mart_daily_rates(fact, pairs), f"{root}/marts/mart_daily_rates")
-    mart_frames = {
-        "mart_daily_rates": daily,
+
+    published = {}
+    for schema, names in SCHEMAS.items():
+        for name in names:
+            if name == "fact_exchange_rates":
+                published[f"{schema}.{name}"] = _rates.write_fact(layers[name], warehouse_path(spark, schema, name))
+            else:
+                published[f"{schema}.{name}"] = write_table(layers[name], warehouse_path(spark, schema, name))
+    fact = published["core.fact_exchange_rates"]
+    daily = published["marts.mart_daily_rates"] = _rates.mart_daily_rates(spark, tables_dir, fact)
+    for name, rows in {
         "mart_rate_changes": marts.mart_rate_changes(daily),
         "mart_rolling_averages": marts.mart_rolling_averages(daily),
         "mart_currency_strength_index": marts.mart_currency_strength(daily),
-        "mart_monthly_snapshots": marts.mart_monthly_snapshots(fact, pairs),
-    }
-    for name, frame in mart_frames.items():
-        location = f"{root}/marts/{name}"
-        if name != "mart_daily_rates":
-            write_table(frame, location)
-        published.append(("marts", name, location))
-    counts = [
-        spark.read.parquet(loc).agg(F.count(F.lit(1)).alias("row_count")).select(
-            F.lit(layer).alias("layer"), F.lit(name).alias("table_name"), F.lit(loc).alias("location"), "row_count"
-        )
-        for layer, name, loc in published
-    ]
-    manifest = counts[0]
-    for c in counts[1:]:
-        manifest = manifest.unionByName(c)
-    return report, manifest
+    }.items():
+        published[f"marts.{name}"] = write_table(rows, warehouse_path(spark, "marts", name))
+    published["marts.mart_monthly_snapshots"] = _rates.mart_monthly_snapshots(spark, tables_dir, fact)
+    return report, published
 
 
 def full_refresh_build(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The whole batch job; returns the publication manifest followed by the check results.
+    """The whole batch job; one row per published table with its schema and number of rows.
 
-    Fails when an error-severity check fails, after writing the check report.
+    No rows if a check failed and nothing was published; ``quality.check_results`` in the
+    warehouse says which.
     """
-    report, manifest = build_check_publish(spark, tables_dir)
-    if manifest is None:
-        raise RuntimeError("error-severity checks failed; layers were not published")
-    checks = report.select(
-        F.lit("checks").alias("layer"),
-        F.concat_ws(".", "table_name", "check_name", "column_name").alias("table_name"),
-        F.concat_ws(":", "severity", "status").alias("location"),
-        F.col("failures").alias("row_count"),
-    )
-    return manifest.unionByName(checks)
+    _, published = build_check_publish(spark, tables_dir)
+    counts = [
+        rows.agg(F.count("*").alias("n_rows")).select(
+            F.lit(name.split(".")[0]).alias("schema_name"), F.lit(name.split(".")[1]).alias("table_name"), "n_rows"
+        )
+        for name, rows in (published or {}).items()
+    ]
+    return reduce(DataFrame.unionByName, counts, spark.createDataFrame([], "schema_name string, table_name string, n_rows long"))
 
 
 def quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 27 default checks over freshly built layers; the layers are published only if none
     of error severity fails. Returns one row per check."""
     report, _ = build_check_publish(spark, tables_dir)
-    return report.select("table_name", "check_name", "column_name", "failures", "status")
+    found = F.when(F.col("failures") > 0, "fail").otherwise("pass")
+    return report.select("table_name", "check_name", "column_name", "failures", found.alias("status"))
+
+
+def quality_gate(spark: SparkSession, tables_dir: str, rules: dict[str, Rule] = GATE_RULES) -> DataFrame:
+    """The default checks judged by ``rules``; the layers are released only if none fails."""
+    return build_check_publish(spark, tables_dir, rules)[0]
 
 
 # Reference SQL (DuckDB, tables registered as views under their names) -------------

@@ -1,8 +1,9 @@
 """Rate warehouse jobs over a folder of landed tables.
 
 Each job takes the session and the folder that holds the landed Parquet
-tables and returns a DataFrame. Jobs that publish a layer write it under the
-session's shared folder and return the stored table.
+tables and returns a DataFrame. Jobs that publish a table write it to its place in the
+warehouse (``session.warehouse_path``), where each run replaces the one before, and
+return the stored table.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 from fxforge.functions.keys import NULL_KEY_TOKEN
 from fxforge.plans import marts, staging, warehouse
 from fxforge.plans.publish import assert_same_schema, write_table
-from fxforge.session import new_run_dir
+from fxforge.session import warehouse_path
 from fxforge.sources import payloads
 from fxforge.sources.tables import read_table, spread_for_parsing
 
@@ -153,7 +154,7 @@ def uncovered_rate_days(spark: SparkSession, tables_dir: str) -> DataFrame:
 def dim_date(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The day dimension; landed rate days it does not cover are written as a report table."""
     report = uncovered_rate_days(spark, tables_dir)
-    stored = write_table(report, f"{new_run_dir(spark, 'reports')}/dim_date_uncovered_days")
+    stored = write_table(report, warehouse_path(spark, "quality", "dim_date_uncovered_days"))
     outside = stored.agg(F.count(F.lit(1)).alias("days"), F.sum("n_rates").alias("rates")).first()
     if outside["days"]:
         log.warning(
@@ -173,47 +174,53 @@ def write_fact(fact: DataFrame, path: str, mode: str = "overwrite") -> DataFrame
     return stored.select(*warehouse.FACT_COLUMNS)
 
 
-def fact_exchange_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Full build of the fact, stored partitioned by month under the shared folder."""
-    fact = Feeds(spark, tables_dir).fact()
-    return write_fact(fact, f"{new_run_dir(spark, 'fact')}/fact_exchange_rates")
+def fact_exchange_rates(spark: SparkSession, tables_dir: str, as_of: dt.datetime | None = None) -> DataFrame:
+    """Full build of the fact, stored partitioned by month; ``as_of`` is its load time.
+
+    Fails before writing if the fact that is already stored has another schema.
+    """
+    return write_fact(Feeds(spark, tables_dir).fact(as_of), warehouse_path(spark, "core", "fact_exchange_rates"))
 
 
 # Marts ----------------------------------------------------------------------
+# Each takes a stored fact, or builds one from the landed feeds.
 
 
-def _daily(spark: SparkSession, tables_dir: str) -> tuple[Feeds, DataFrame]:
+def daily_rates(spark: SparkSession, tables_dir: str, fact: DataFrame | None = None) -> DataFrame:
+    """Rows of the daily mart, without writing it."""
     f = Feeds(spark, tables_dir)
-    return f, marts.mart_daily_rates(f.fact(), f.pairs())
+    return marts.mart_daily_rates(f.fact() if fact is None else fact, f.pairs())
+
+
+def _publish_mart(rows: DataFrame, name: str) -> DataFrame:
+    return write_table(rows, warehouse_path(rows.sparkSession, "marts", name))
+
+
+def mart_daily_rates(spark: SparkSession, tables_dir: str, fact: DataFrame | None = None) -> DataFrame:
+    return _publish_mart(daily_rates(spark, tables_dir, fact), "mart_daily_rates")
 
 
-def mart_daily_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
-    _, daily = _daily(spark, tables_dir)
-    return write_table(daily, f"{new_run_dir(spark, 'marts')}/mart_daily_rates")
+def mart_rate_changes(spark: SparkSession, tables_dir: str, fact: DataFrame | None = None) -> DataFrame:
+    return _publish_mart(marts.mart_rate_changes(daily_rates(spark, tables_dir, fact)), "mart_rate_changes")
 
 
-def mart_rate_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
-    _, daily = _daily(spark, tables_dir)
-    out = marts.mart_rate_changes(daily)
-    return write_table(out, f"{new_run_dir(spark, 'marts')}/mart_rate_changes")
+def mart_rolling_averages(spark: SparkSession, tables_dir: str, fact: DataFrame | None = None) -> DataFrame:
+    return _publish_mart(marts.mart_rolling_averages(daily_rates(spark, tables_dir, fact)), "mart_rolling_averages")
 
 
-def mart_rolling_averages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    _, daily = _daily(spark, tables_dir)
-    out = marts.mart_rolling_averages(daily)
-    return write_table(out, f"{new_run_dir(spark, 'marts')}/mart_rolling_averages")
+def mart_rolling_volatility(spark: SparkSession, tables_dir: str, fact: DataFrame | None = None) -> DataFrame:
+    return _publish_mart(marts.mart_rolling_volatility(daily_rates(spark, tables_dir, fact)), "mart_rolling_volatility")
 
 
-def mart_currency_strength(spark: SparkSession, tables_dir: str) -> DataFrame:
-    _, daily = _daily(spark, tables_dir)
-    out = marts.mart_currency_strength(daily)
-    return write_table(out, f"{new_run_dir(spark, 'marts')}/mart_currency_strength_index")
+def mart_currency_strength(spark: SparkSession, tables_dir: str, fact: DataFrame | None = None) -> DataFrame:
+    strength = marts.mart_currency_strength(daily_rates(spark, tables_dir, fact))
+    return _publish_mart(strength, "mart_currency_strength_index")
 
 
-def mart_monthly_snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:
+def mart_monthly_snapshots(spark: SparkSession, tables_dir: str, fact: DataFrame | None = None) -> DataFrame:
     f = Feeds(spark, tables_dir)
-    out = marts.mart_monthly_snapshots(f.fact(), f.pairs())
-    return write_table(out, f"{new_run_dir(spark, 'marts')}/mart_monthly_snapshots")
+    rows = marts.mart_monthly_snapshots(f.fact() if fact is None else fact, f.pairs())
+    return _publish_mart(rows, "mart_monthly_snapshots")
 
 
 def mart_monthly_snapshots_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -12,12 +12,12 @@ from fxforge.jobs.rates import Feeds
 from fxforge.operators import calendar as C
 from fxforge.plans import marts, staging, warehouse
 from fxforge.plans.publish import stage, write_table
-from fxforge.session import new_run_dir
+from fxforge.session import warehouse_path
 from fxforge.sources import payloads
 from fxforge.sources.tables import read_table
 
 # A base currency code: three upper-case letters.
-BASE_CODE_PATTERN = r"^[A-Z]{3}$"
+BASE_CODE_PATTERN = r"^[A-Z]{3}\z"
 
 
 # Payload quarantine -----------------------------------------------------------
@@ -73,7 +73,7 @@ def payload_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Landed payloads that cannot yield rates, written to their own table."""
     f = Feeds(spark, tables_dir)
     rows = quarantine_rows(f.latest, f.historical, f.timeseries)
-    return write_table(rows, f"{new_run_dir(spark, 'quarantine')}/payload_quarantine")
+    return write_table(rows, warehouse_path(spark, "quality", "payload_quarantine"))
 
 
 # Late rates ---------------------------------------------------------------------
@@ -215,12 +215,15 @@ def pair_coverage_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def approx_distinct_codes_daily(spark: SparkSession, tables_dir: str, rsd: float = 0.01) -> DataFrame:
     """Approximate distinct quoted codes per landing day of the latest feed (HyperLogLog++)."""
-    rows = payloads.read_snapshot_rates(Feeds(spark, tables_dir).latest, "latest")
-    keys = rows.select(
-        "raw_id", F.to_date("extracted_at").alias("day"), "rates",
-        F.posexplode_outer(F.map_keys("rates")).alias("pos", "code"),
+    codes = F.map_keys(F.try_variant_get("body", "$['rates']", "map<string,variant>"))
+    # Only the codes travel to where copies are dropped, not the rates.
+    rows = payloads.parse_response(Feeds(spark, tables_dir).latest).select(
+        "raw_id", F.to_date("extracted_at").alias("day"), codes.alias("codes")
     )
-    first_of_payload = F.col("rates").isNotNull() & (F.col("pos").isNull() | (F.col("pos") == 0))
+    keys = rows.dropDuplicates(["raw_id"]).select(
+        "day", "codes", F.posexplode_outer("codes").alias("pos", "code")
+    )
+    first_of_payload = F.col("codes").isNotNull() & (F.col("pos").isNull() | (F.col("pos") == 0))
     agg = keys.groupBy("day").agg(
         F.count_if(first_of_payload).alias("n_payloads"),
         F.approx_count_distinct("code", rsd).alias("approx_codes"),
@@ -431,16 +434,17 @@ GROUP BY 1, 2, 3
 
 
 def staleness_by_day(quote_days: DataFrame) -> DataFrame:
-    """Per pair and day from its first to its last quote day: the latest quote day so far and the days since.
+    """Per pair and day from its first quote day on: the latest quote day so far and the days since.
 
-    ``quote_days`` holds (currency_pair, rate_date) rows. Each quote day is
-    expanded to the days up to the pair's next quote day with ``sequence``,
-    so the output grows with pairs x calendar days, never with quote volume.
+    ``quote_days`` holds (currency_pair, rate_date) rows. Every pair goes on to the last
+    quote day of all pairs, so one that stopped early grows stale. Each quote day is
+    expanded to the days up to the pair's next quote day with ``sequence``, so the output
+    grows with pairs x calendar days, never with quote volume.
     """
     days = quote_days.select("currency_pair", "rate_date").distinct()
     nxt = F.lead("rate_date").over(Window.partitionBy("currency_pair").orderBy("rate_date"))
     spans = days.withColumn("_next", nxt)
-    last_day = F.coalesce(F.date_sub(F.col("_next"), 1), F.col("rate_date"))
+    last_day = F.coalesce(F.date_sub(F.col("_next"), 1), days.agg(F.max("rate_date")).scalar())
     expanded = spans.select(
         "currency_pair",
         F.col("rate_date").alias("last_quote_date"),
@@ -453,7 +457,7 @@ def staleness_by_day(quote_days: DataFrame) -> DataFrame:
 
 
 def pair_staleness_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Days since each tracked pair's latest quote, for every day of the pair's quoted span."""
+    """Days since each tracked pair's latest quote, up to the newest quote of any pair."""
     f = Feeds(spark, tables_dir)
     quote_days = marts.fact_with_pair(f.fact(), f.pairs()).where(F.col("exchange_rate").isNotNull())
     return staleness_by_day(quote_days)
@@ -461,7 +465,7 @@ def pair_staleness_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 PAIR_STALENESS_SQL = _rates._FACT_WITH + """,
 q AS (SELECT DISTINCT pair_code AS currency_pair, rate_date FROM fact WHERE exchange_rate IS NOT NULL),
-span AS (SELECT currency_pair, min(rate_date) AS lo, max(rate_date) AS hi FROM q GROUP BY 1),
+span AS (SELECT currency_pair, min(rate_date) AS lo, (SELECT max(rate_date) FROM q) AS hi FROM q GROUP BY 1),
 grid AS (SELECT currency_pair, CAST(unnest(generate_series(lo, hi, INTERVAL 1 DAY)) AS DATE) AS day FROM span)
 SELECT g.currency_pair, g.day, max(q.rate_date) AS last_quote_date,
        CAST(date_diff('day', max(q.rate_date), g.day) AS INTEGER) AS days_stale

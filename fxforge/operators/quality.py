@@ -12,6 +12,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fxforge.functions.dates import wall_clock
 from fxforge.operators.sequence import neighbour_in_order
 
 
@@ -152,7 +153,7 @@ def check_recency(
     """The newest value is older than ``as_of`` minus the interval; an empty table passes."""
     units = {"second": "SECOND", "minute": "MINUTE", "hour": "HOUR", "day": "DAY", "week": "WEEK",
              "month": "MONTH", "quarter": "QUARTER", "year": "YEAR"}
-    threshold = F.timestamp_add(units[datepart], F.lit(-interval), F.lit(as_of).cast("timestamp_ntz"))
+    threshold = F.timestamp_add(units[datepart], F.lit(-interval), wall_clock(as_of))
     rows = _filtered(df, where)
     newest = rows.groupBy(*(group_by or [])).agg(F.max(F.col(field)).alias("most_recent"))
     out = newest.where(F.col("most_recent").isNotNull()).withColumn("threshold", threshold)

@@ -14,6 +14,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
+from fxforge.functions.dates import wall_clock
+
 
 def _c(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -358,7 +360,7 @@ def date_spine(spark: SparkSession, datepart: str, start_date, end_date) -> Data
     if n <= 0:
         raise ValueError("date_spine needs a non-empty range")
     is_datetime = isinstance(start_date, dt.datetime)
-    start = F.lit(start_date).cast("timestamp_ntz" if is_datetime else "date")
+    start = wall_clock(start_date) if is_datetime else F.lit(start_date).cast("date")
     i = F.col("id")
     if datepart in _MONTH_STEPS:
         value = F.add_months(start, (i * _MONTH_STEPS[datepart]).cast("int"))

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, NumericType, TimestampNTZType, TimestampType
 
 
 def _null_safe_on(left: DataFrame, right: DataFrame, keys: list[str]) -> Column:
@@ -21,6 +22,19 @@ def _null_safe_on(left: DataFrame, right: DataFrame, keys: list[str]) -> Column:
     return cond
 
 
+RANGES = 1024
+
+
+def _range_of(rows: DataFrame, value: str) -> Column | None:
+    kind = rows.schema[value].dataType
+    if isinstance(kind, (DateType, TimestampType, TimestampNTZType)):
+        return F.trunc(value, "month")
+    if isinstance(kind, NumericType):
+        least, greatest = (rows.agg(f(value).cast("double")).scalar() for f in (F.min, F.max))
+        return F.floor(F.try_divide(F.col(value).cast("double") - least, greatest - least) * RANGES)
+    return None
+
+
 def neighbour_in_order(
     rows: DataFrame,
     keys: list[str],
@@ -33,15 +47,18 @@ def neighbour_in_order(
 
     Adds ``_prev`` (direction 'previous') or ``_next`` (direction 'next'),
     NULL at the group's edge, and ``_is_first`` / ``_is_last`` flags.
-    ``bucket`` must be a non-decreasing function of ``value``. With a bucket
-    the input is read twice (rows and bucket edges), so pass a stored table
-    or a cheap scan rather than an expensive plan.
+    ``bucket`` must be a non-decreasing function of ``value``; by default it is the month
+    of a date or time, and one of ``RANGES`` equal ranges of a number. The input is read
+    twice (rows and bucket edges), so pass a stored table or a cheap scan rather than an
+    expensive plan. Only values of other types are ordered a whole group at a time.
     """
     if direction not in ("previous", "next"):
         raise ValueError("direction must be 'previous' or 'next'")
     order = [F.col(value).asc_nulls_first()] + ([F.col(tiebreak).asc_nulls_first()] if tiebreak else [])
     out_col = "_prev" if direction == "previous" else "_next"
     shift = F.lag if direction == "previous" else F.lead
+    if bucket is None:
+        bucket = _range_of(rows, value)
     if bucket is None:
         w = Window.partitionBy(*keys).orderBy(*order)
         return rows.select(

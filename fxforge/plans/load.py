@@ -1,12 +1,11 @@
 """Incremental fact loads and keyed upserts on partitioned Parquet tables.
 
-The fact is stored partitioned by month. An upsert rewrites only the months
-it touches: the merged rows of those months are first written to a scratch
-folder next to the table (so the table is never overwritten while it is
-being read), then copied over those partitions with dynamic partition
-overwrite. The two steps are not one transaction: one writer at a time.
-Rows are grouped by month before each write, so a month is one file; a month
-of the fact is bounded by pairs x days, whatever the volume of quotes.
+The fact is stored partitioned by month, and an upsert rewrites only the months it
+touches. Their merged rows are first written in full to a folder next to the table, then
+copied over those partitions. A load that is stopped during the copy leaves the folder
+behind, and the next load repeats the copy before it reads the table. One writer at a
+time. Rows are grouped by month before each write, so a month is one file; a month of the
+fact is bounded by pairs x days, whatever the volume of quotes.
 """
 
 from __future__ import annotations
@@ -17,8 +16,10 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fxforge.functions.dates import wall_clock
 from fxforge.plans import staging, warehouse
-from fxforge.plans.publish import assert_same_schema, read_current, table_exists, write_version
+from fxforge.plans.publish import assert_same_schema, read_current, stage, table_exists, write_version
+from fxforge.sources import files
 
 PARTITION = warehouse.FACT_PARTITION
 
@@ -31,6 +32,13 @@ def read_fact(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def stored_fact(spark: SparkSession, path: str) -> DataFrame:
+    """Public columns of a stored fact; no rows if nothing has been loaded yet."""
+    if not table_exists(spark, path):
+        return spark.createDataFrame([], warehouse.FACT_SCHEMA)
+    return read_fact(spark, path).select(*warehouse.FACT_COLUMNS)
+
+
 def high_water_mark(spark: SparkSession, path: str) -> dt.datetime | None:
     """Greatest stored rate_timestamp, or None for an absent or empty table."""
     if not table_exists(spark, path):
@@ -38,37 +46,53 @@ def high_water_mark(spark: SparkSession, path: str) -> dt.datetime | None:
     return read_fact(spark, path).agg(F.max("rate_timestamp")).first()[0]
 
 
-def _scratch(path: str) -> str:
-    return f"{path.rstrip('/')}__merge_{uuid.uuid4().hex[:12]}"
+def _merges(path: str) -> str:
+    return f"{path.rstrip('/')}__merges"
 
 
-def replace_partitions(spark: SparkSession, path: str, rows: DataFrame) -> None:
-    """Overwrite exactly the month partitions present in ``rows`` (which carry ``rate_month``)."""
-    scratch = _scratch(path)
-    rows.repartition(PARTITION).write.mode("overwrite").partitionBy(PARTITION).parquet(scratch)
-    staged = spark.read.schema(rows.schema).parquet(scratch)
+def _copy_over(spark: SparkSession, path: str, merged: str) -> None:
+    """Copy written months over the table's; doing it again changes nothing."""
     (
-        staged.repartition(PARTITION)
+        spark.read.parquet(merged)
+        .repartition(PARTITION)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(PARTITION)
         .parquet(path)
     )
+    files.touch(spark, f"{merged}.applied")
+
+
+def finish_stopped_merge(spark: SparkSession, path: str) -> None:
+    """Repeat the copy of a merge that was written in full but not copied in full."""
+    names = files.names_in(spark, _merges(path))
+    for name in names:
+        merged = f"{_merges(path)}/{name}"
+        if not name.endswith(".applied") and f"{name}.applied" not in names and files.exists(spark, f"{merged}/_SUCCESS"):
+            _copy_over(spark, path, merged)
+
+
+def replace_partitions(spark: SparkSession, path: str, rows: DataFrame) -> None:
+    """Overwrite exactly the month partitions present in ``rows`` (which carry ``rate_month``)."""
+    merged = f"{_merges(path)}/{uuid.uuid4().hex}"
+    rows.repartition(PARTITION).write.partitionBy(PARTITION).parquet(merged)
+    _copy_over(spark, path, merged)
+    files.remove(spark, merged)
+    files.remove(spark, f"{merged}.applied")
 
 
 def upsert_on_key(spark: SparkSession, path: str, incoming: DataFrame, key: str = "rate_key") -> None:
     """Insert or replace rows by ``key``, rewriting only the touched month partitions."""
-    incoming = incoming.withColumn(PARTITION, month_of(F.col("date_key")))
+    # Written once: the merge reads the rows several times, and they come from raw payloads.
+    incoming = stage(incoming.withColumn(PARTITION, month_of(F.col("date_key"))), "incoming")
     assert_same_schema(spark, path, incoming.schema, ignore=(PARTITION,))
     if incoming.isEmpty():
         return
-    if not table_exists(spark, path):
-        incoming.repartition(PARTITION).write.mode("overwrite").partitionBy(PARTITION).parquet(path)
-        return
-    touched = incoming.select(PARTITION).distinct()
-    existing = read_fact(spark, path).join(F.broadcast(touched), PARTITION, "left_semi")
-    kept = existing.join(incoming.select(key), key, "left_anti")
-    replace_partitions(spark, path, kept.unionByName(incoming))
+    if table_exists(spark, path):
+        touched = incoming.select(PARTITION).distinct()
+        existing = read_fact(spark, path).join(F.broadcast(touched), PARTITION, "left_semi")
+        incoming = existing.join(incoming.select(key), key, "left_anti").unionByName(incoming)
+    replace_partitions(spark, path, incoming)
 
 
 def replace_days_from(spark: SparkSession, path: str, incoming: DataFrame, first_day_key: int) -> None:
@@ -77,17 +101,15 @@ def replace_days_from(spark: SparkSession, path: str, incoming: DataFrame, first
     Earlier months are left untouched; in the month holding the first day,
     the stored rows before it are kept.
     """
-    incoming = incoming.withColumn(PARTITION, month_of(F.col("date_key")))
+    incoming = stage(incoming.withColumn(PARTITION, month_of(F.col("date_key"))), "incoming")
     assert_same_schema(spark, path, incoming.schema, ignore=(PARTITION,))
     if incoming.isEmpty():
         return
-    if not table_exists(spark, path):
-        incoming.repartition(PARTITION).write.mode("overwrite").partitionBy(PARTITION).parquet(path)
-        return
-    first_month = first_day_key // 100
-    stored = read_fact(spark, path)
-    kept = stored.where((F.col(PARTITION) == first_month) & (F.col("date_key") < first_day_key))
-    replace_partitions(spark, path, kept.unionByName(incoming))
+    if table_exists(spark, path):
+        in_first_month = F.col(PARTITION) == first_day_key // 100
+        kept = read_fact(spark, path).where(in_first_month & (F.col("date_key") < first_day_key))
+        incoming = kept.unionByName(incoming)
+    replace_partitions(spark, path, incoming)
 
 
 def staged_fact(
@@ -136,6 +158,7 @@ def load_strict(
     only rows newer than the stored maximum timestamp and upsert them on
     rate_key. Quotes at or before the mark that were never loaded stay out.
     """
+    finish_stopped_merge(spark, path)
     everything = staged_fact(latest, historical, timeseries, pairs, loaded_at)
     _check_stored_schema(spark, path, everything)
     mark = high_water_mark(spark, path)
@@ -143,7 +166,7 @@ def load_strict(
         upsert_on_key(spark, path, everything)
         return
     fact = staged_fact(latest, historical, timeseries, pairs, loaded_at, from_day=mark.date())
-    upsert_on_key(spark, path, fact.where(F.col("rate_timestamp") > F.lit(mark)))
+    upsert_on_key(spark, path, fact.where(F.col("rate_timestamp") > wall_clock(mark)))
 
 
 def load_with_lookback(
@@ -161,6 +184,7 @@ def load_with_lookback(
     Days from (date of the mark - lookback) on are recomputed from all
     payload rows and replace what is stored; earlier days stay untouched.
     """
+    finish_stopped_merge(spark, path)
     everything = staged_fact(latest, historical, timeseries, pairs, loaded_at)
     _check_stored_schema(spark, path, everything)
     mark = high_water_mark(spark, path)

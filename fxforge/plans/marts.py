@@ -15,28 +15,15 @@ from fxforge.plans.warehouse import day_of_date_key
 # Quote currencies that make up the strength index.
 STRENGTH_QUOTES = ["USD", "EUR", "GBP"]
 
-# Means that are reported rounded are computed in decimal: the sum is exact,
-# so the result does not depend on how partial sums were split across tasks
-# and a mean lying on a rounding boundary always rounds the same way.
-EXACT = "decimal(38,18)"
+# Digits to which a mean is rounded first. A floating-point sum may land just below a
+# rounding boundary that the exact mean lies on; this step puts it back.
+NOISE_DIGITS = 10
 
 
 def rounded_mean(col, digits: int, window: Window | None = None):
-    """Mean rounded half away from zero, computed exactly in decimal.
-
-    A group holding a value too large for the decimal type falls back to the
-    floating-point mean rather than failing the job.
-    """
-    value = F.col(col) if isinstance(col, str) else col
-    exact = value.try_cast(EXACT)
-
-    def agg(a):
-        return a.over(window) if window is not None else a
-
-    fits = agg(F.count(value)) == agg(F.count(exact))
-    return F.when(fits, F.round(agg(F.avg(exact)), digits).cast("double")).otherwise(
-        F.round(agg(F.avg(value)), digits)
-    )
+    """Mean rounded half away from zero, by one rule for values of any size."""
+    mean = F.avg(col)
+    return F.round(F.round(mean.over(window) if window is not None else mean, NOISE_DIGITS), digits)
 
 
 def fact_with_pair(fact: DataFrame, pairs: DataFrame) -> DataFrame:
@@ -97,6 +84,30 @@ def mart_rolling_averages(daily: DataFrame, short: int = 7, long: int = 30) -> D
     )
 
 
+def mart_rolling_volatility(daily: DataFrame, short: int = 7, long: int = 30) -> DataFrame:
+    """Sample standard deviation of each pair's relative changes over its last observations.
+
+    A change without two rates, or from a rate of 0, is NULL and does not count; fewer
+    than two changes give NULL.
+    """
+    w = _pair_order()
+    previous = F.lag("avg_rate").over(w)
+    changes = daily.select(
+        "rate_date",
+        "currency_pair",
+        F.col("avg_rate").alias("current_rate"),
+        (F.try_divide("avg_rate", previous) - 1).alias("_change"),
+    )
+
+    def spread(rows: int):
+        return F.stddev_samp("_change").over(w.rowsBetween(-(rows - 1), 0))
+
+    return changes.select(
+        "rate_date", "currency_pair", "current_rate",
+        spread(short).alias("volatility_7day"), spread(long).alias("volatility_30day"),
+    )
+
+
 def _month_bounds(fact_pairs: DataFrame) -> DataFrame:
     """Per (month, pair): open and close rates and the change, by aggregation."""
     month = F.trunc("rate_timestamp", "month").alias("month")
@@ -161,10 +172,9 @@ def mart_currency_strength(daily: DataFrame, quotes: list[str] = STRENGTH_QUOTES
         rounded_mean(F.when(F.col("quote") == q, F.col("avg_rate")), 6).alias(f"avg_rate_vs_{q.lower()}")
         for q in quotes
     ]
-    exact_index = F.avg(F.col("avg_rate").try_cast(EXACT))
     agg = kept.groupBy("rate_date", "currency_code").agg(
         rounded_mean("avg_rate", 6).alias("strength_index"),
-        F.coalesce(exact_index.cast("double"), F.avg("avg_rate")).alias("_index"),
+        F.round(F.avg("avg_rate"), NOISE_DIGITS).alias("_index"),
         *per_quote,
         F.count_distinct("quote").alias("num_pairs_calculated"),
     )

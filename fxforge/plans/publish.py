@@ -59,11 +59,13 @@ def write_table(
     """
     if partition_by:
         df = df.repartition(*partition_by)
-    writer = df.write.mode(mode)
+    # A rewrite replaces the whole table, also partitions that it no longer has.
+    writer = df.write.mode(mode).option("partitionOverwriteMode", "static")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
-    return df.sparkSession.read.parquet(path)
+    # Without rows there may be no file to take the schema from.
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def stage(df: DataFrame, name: str) -> DataFrame:
@@ -94,11 +96,11 @@ def read_current(spark: SparkSession, path: str, schema: str) -> DataFrame:
 def write_version(spark: SparkSession, path: str, rows: DataFrame, schema: str) -> DataFrame:
     """Store ``rows`` as the next version of a small table and return it.
 
-    Each rewrite appends a new ``version`` partition; readers take the newest,
-    which only becomes visible once its write commits, so a reader never sees
-    a half-written table. Meant for small tables (audit rows, cursors).
+    Each rewrite appends a new ``version`` partition of one file, which appears in one
+    step; readers take the newest, so they never see half a table. Meant for small
+    tables, such as audit rows.
     """
     current = spark.read.parquet(path).agg({VERSION: "max"}).first()[0] if table_exists(spark, path) else None
     version = (current or 0) + 1
-    rows.withColumn(VERSION, F.lit(version)).write.mode("append").partitionBy(VERSION).parquet(path)
+    rows.withColumn(VERSION, F.lit(version)).coalesce(1).write.mode("append").partitionBy(VERSION).parquet(path)
     return read_current(spark, path, schema)

@@ -13,6 +13,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fxforge.functions.dates import wall_clock
 from fxforge.functions.keys import surrogate_key
 from fxforge.plans.staging import ALLOWED_CURRENCIES, staged_daily_rates
 
@@ -45,6 +46,12 @@ FACT_COLUMNS = [
     "loaded_at",
 ]
 
+FACT_SCHEMA = (
+    "rate_key string, date_key int, pair_key string, base_currency_key string, target_currency_key string, "
+    "exchange_rate double, inverse_rate double, bid_rate double, ask_rate double, rate_timestamp timestamp_ntz, "
+    "source_system string, loaded_at timestamp_ntz"
+)
+
 # Partition column of the stored fact; kept out of the public schema.
 FACT_PARTITION = "rate_month"
 
@@ -179,7 +186,7 @@ def build_fact(
         F.lit(None).cast("double").alias("ask_rate"),
         "rate_timestamp",
         "source_system",
-        (loaded_at if isinstance(loaded_at, Column) else F.lit(loaded_at)).cast("timestamp_ntz").alias("loaded_at"),
+        (loaded_at if isinstance(loaded_at, Column) else wall_clock(loaded_at)).alias("loaded_at"),
     )
 
 

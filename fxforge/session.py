@@ -60,6 +60,18 @@ def shared_dir(spark: SparkSession) -> str:
     return location.rstrip("/")
 
 
+def warehouse_path(spark: SparkSession, schema: str, table: str) -> str:
+    """Where a published table lives: the same place on every run.
+
+    The root is ``spark.fxforge.warehouse``, or else a folder in the one that
+    ``spark.checkpoint.dir`` names.
+    """
+    root = spark.conf.get("spark.fxforge.warehouse", None)
+    if not root:
+        root = f"{(spark.conf.get('spark.checkpoint.dir', None) or shared_dir(spark)).rstrip('/')}/fxforge/warehouse"
+    return f"{root.rstrip('/')}/{schema}/{table}"
+
+
 def new_run_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh folder under the shared folder for one run of one job."""
     return f"{shared_dir(spark)}/fxforge/{purpose}-{uuid.uuid4().hex[:12]}"

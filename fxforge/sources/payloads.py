@@ -35,9 +35,10 @@ RAW_PAYLOAD_SCHEMA = StructType(
 SOURCE_PRIORITY = {"latest": 3, "timeseries": 2, "historical": 1}
 
 # Timestamp texts accepted for a snapshot's date: 'yyyy-MM-ddTHH:mm:ssZ',
-# 'yyyy-MM-dd HH:mm:ss' or a bare 'yyyy-MM-dd' (midnight).
-_TS_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}(T[0-9]{2}:[0-9]{2}:[0-9]{2}Z| [0-9]{2}:[0-9]{2}:[0-9]{2})?$"
-_DAY_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+# 'yyyy-MM-dd HH:mm:ss' or a bare 'yyyy-MM-dd' (midnight). ``\\z`` is the very end of the
+# text, where ``$`` would also accept a line break before it.
+_TS_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}(T[0-9]{2}:[0-9]{2}:[0-9]{2}Z| [0-9]{2}:[0-9]{2}:[0-9]{2})?\z"
+_DAY_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 
 def _path(*keys: str) -> str:
@@ -84,7 +85,7 @@ def parse_wall_clock(text: Column) -> Column:
     fields are cut by position; impossible dates (month 13) give NULL.
     """
     def part(start: int, length: int) -> Column:
-        return F.substring(text, start, length).cast("int")
+        return F.substring(text, start, length).try_cast("int")
 
     has_time = F.length(text) > 10
     stamp = F.try_make_timestamp_ntz(

@@ -11,18 +11,13 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 
 def spread_for_parsing(df: DataFrame) -> DataFrame:
-    """Spread a scan over all cores when it yields fewer partitions than the cluster has.
+    """Deal rows to ``spark.fxforge.parsePartitions`` tasks before they are parsed, if it is set.
 
-    JSON parsing is CPU-bound per row. A table stored as a few large row
-    groups is read by a few tasks, so it is redistributed round-robin first.
-    This only happens when the scan is smaller than one wave of the cluster
-    (fewer splits than cores), so the extra shuffle moves at most that much
-    data; an input with at least as many splits as cores is left alone.
+    JSON parsing is CPU-bound, and a table that landed as a few large row groups is read
+    by as few tasks. Unset, as for feeds that land as many files, the scan is left alone.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    partitions = df.sparkSession.conf.get("spark.fxforge.parsePartitions", None)
+    return df.repartition(int(partitions)) if partitions else df
 
 
 PAYLOAD_TABLES = {

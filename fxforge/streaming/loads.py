@@ -18,8 +18,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from fxforge.jobs.reports import quarantine_rows
 from fxforge.plans import staging, warehouse
-from fxforge.plans.load import PARTITION, month_of, replace_partitions
-from fxforge.plans.publish import read_current, table_exists, write_version
+from fxforge.plans.load import PARTITION, finish_stopped_merge, month_of, replace_partitions
+from fxforge.plans.publish import stage, table_exists
 from fxforge.sources.payloads import RAW_PAYLOAD_SCHEMA
 
 SYNC_RUNS_SCHEMA = (
@@ -67,6 +67,7 @@ def merge_fact_batch(
     the daily order (newest timestamp, then source priority, then greatest
     rate); on a full tie the stored row stays. Only touched months are rewritten.
     """
+    finish_stopped_merge(spark, fact_path)
     feeds = {feed: batch.where(F.col("_feed") == feed).drop("_feed") for feed in FEEDS}
     codes = staging.ALLOWED_CURRENCIES
     keep = (
@@ -76,24 +77,22 @@ def merge_fact_batch(
     )
     daily = staging.staged_daily_rates(feeds["latest"], feeds["historical"], feeds["timeseries"], codes, keep)
     incoming = warehouse.build_fact(daily, pairs, loaded_at).withColumn("_stored", F.lit(0))
-    incoming = incoming.withColumn(PARTITION, month_of(F.col("date_key")))
+    # Written once: the merge reads the winners several times.
+    incoming = stage(incoming.withColumn(PARTITION, month_of(F.col("date_key"))), "incoming")
+    if incoming.isEmpty():
+        return
+    candidates = incoming
     if table_exists(spark, fact_path):
         touched = incoming.select(PARTITION).distinct()
         stored = spark.read.parquet(fact_path).join(F.broadcast(touched), PARTITION, "left_semi")
         candidates = stored.withColumn("_stored", F.lit(1)).unionByName(incoming)
-    else:
-        candidates = incoming
     priority = staging.source_priority(F.col("source_system"))
     order = F.struct(F.col("rate_timestamp"), priority, F.col("exchange_rate"), F.col("_stored"))
     columns = warehouse.FACT_COLUMNS + [PARTITION]
     best = candidates.groupBy("pair_key", "date_key").agg(
         F.max_by(F.struct(*columns), order).alias("_w")
     )
-    merged = best.select(*[F.col(f"_w.{c}").alias(c) for c in columns])
-    if table_exists(spark, fact_path):
-        replace_partitions(spark, fact_path, merged)
-    else:
-        merged.repartition(PARTITION).write.mode("overwrite").partitionBy(PARTITION).parquet(fact_path)
+    replace_partitions(spark, fact_path, best.select(*[F.col(f"_w.{c}").alias(c) for c in columns]))
 
 
 def stream_fact_load(
@@ -125,15 +124,31 @@ def stream_fact_load(
 
 
 QUARANTINE_KEY = ["source", "raw_id", "reason"]
+QUARANTINE_SCHEMA = "source string, raw_id string, reason string, sync_id bigint, extracted_at timestamp_ntz"
 
 
 def append_quarantine_batch(spark: SparkSession, path: str, batch: DataFrame) -> None:
-    """Append the batch's quarantined rows that the table does not hold yet."""
+    """Append the batch's quarantined rows that the table does not hold yet.
+
+    Rows are compared with those of the same landing days only, so a batch costs the same
+    however long the table's history is.
+    """
     feeds = {feed: batch.where(F.col("_feed") == feed).drop("_feed") for feed in FEEDS}
     rows = quarantine_rows(feeds["latest"], feeds["historical"], feeds["timeseries"])
+    rows = stage(rows.withColumn("landed_on", F.to_date("extracted_at")), "quarantined")
+    new = rows
     if table_exists(spark, path):
-        rows = rows.join(spark.read.parquet(path).select(*QUARANTINE_KEY), QUARANTINE_KEY, "left_anti")
-    rows.write.mode("append").partitionBy("source").parquet(path)
+        days = F.broadcast(rows.select("landed_on").distinct())
+        held = spark.read.parquet(path).join(days, "landed_on", "left_semi")
+        new = rows.join(held.select(*QUARANTINE_KEY), QUARANTINE_KEY, "left_anti")
+    new.write.mode("append").partitionBy("landed_on").parquet(path)
+
+
+def read_quarantine(spark: SparkSession, path: str) -> DataFrame:
+    """Quarantined rows, each once: a copy that landed on another day is dropped here."""
+    if not table_exists(spark, path):
+        return spark.createDataFrame([], QUARANTINE_SCHEMA)
+    return spark.read.parquet(path).drop("landed_on").dropDuplicates(QUARANTINE_KEY)
 
 
 def stream_payload_quarantine(
@@ -166,20 +181,18 @@ def completed_syncs(runs: DataFrame, connection: str) -> DataFrame:
     )
 
 
-def merge_trigger_batch(spark: SparkSession, path: str, batch: DataFrame, connection: str) -> None:
-    """Add the batch's newly completed syncs to the request table (the cursor).
+def append_trigger_batch(spark: SparkSession, path: str, batch: DataFrame, connection: str) -> None:
+    """Append requests for the batch's newly completed syncs.
 
-    Syncs already requested keep their row unless the batch brings a later
-    completion time for them.
+    A sync that is already requested gets another row only if the batch brings a later
+    completion time for it.
     """
-    fresh = completed_syncs(batch, connection)
-    if fresh.isEmpty():
-        return
-    current = read_current(spark, path, TRIGGER_SCHEMA)
-    merged = current.unionByName(fresh).groupBy("sync_id").agg(
-        F.max("completed_at").alias("completed_at"), F.first("run_key").alias("run_key")
-    )
-    write_version(spark, path, merged.select("sync_id", "completed_at", "run_key"), TRIGGER_SCHEMA)
+    fresh = stage(completed_syncs(batch, connection), "completed")
+    if table_exists(spark, path):
+        known = spark.read.parquet(path).select("sync_id", F.col("completed_at").alias("_known"))
+        later = F.col("completed_at").isNull() | (F.col("_known") >= F.col("completed_at"))
+        fresh = fresh.join(known, (fresh["sync_id"] == known["sync_id"]) & later, "left_anti")
+    fresh.write.mode("append").parquet(path)
 
 
 def sync_completion_triggers(
@@ -198,15 +211,19 @@ def sync_completion_triggers(
     """
 
     def batch_fn(batch: DataFrame, _batch_id: int) -> None:
-        merge_trigger_batch(spark, requests_path, batch, connection)
+        append_trigger_batch(spark, requests_path, batch, connection)
 
     stream = read_landing(spark, landing, SYNC_RUNS_SCHEMA, max_files_per_trigger)
     return _run(stream, trigger or {"availableNow": True}, checkpoint, batch_fn)
 
 
 def read_requests(spark: SparkSession, path: str) -> DataFrame:
-    return read_current(spark, path, TRIGGER_SCHEMA)
-
+    """One request per completed sync, with its latest completion time."""
+    if not table_exists(spark, path):
+        return spark.createDataFrame([], TRIGGER_SCHEMA)
+    return spark.read.parquet(path).groupBy("sync_id").agg(
+        F.max("completed_at").alias("completed_at"), F.first("run_key").alias("run_key")
+    )
 
 
 # Reference SQL (DuckDB) for the final state of the run-request table.
