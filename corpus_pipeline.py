@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from fxforge.llm import bpe, mixing, quality, simhash, suffix_dedup
+from fxforge.llm.batches import bound_text_batches
 from fxforge.llm.jobs import rank_file
 from fxforge.plans.publish import stage
 from fxforge.sources.tables import read_table
@@ -17,16 +18,19 @@ from fxforge.sources.tables import read_table
 
 def quality_rules(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents that pass the quality rules, without their host's boilerplate lines."""
+    bound_text_batches(spark)
     return quality.keep_good_documents(docs)
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """One document of each group of near-duplicates."""
+    bound_text_batches(spark)
     return simhash.drop_near_duplicates(docs)
 
 
 def repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """All documents, without long passages that occur more than once."""
+    bound_text_batches(spark)
     return suffix_dedup.drop_repeats(docs)
 
 
@@ -37,6 +41,7 @@ def source_mix(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFra
 
 def tokens(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Packed token ids in place of each text."""
+    bound_text_batches(spark)
     return bpe.encode_texts(docs, rank_file())
 
 

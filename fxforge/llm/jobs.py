@@ -19,11 +19,18 @@ from fxforge.llm import (
     url_filter,
     vector_search,
 )
+from fxforge.llm.batches import bound_text_batches
 from fxforge.sources.tables import read_table
 
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 
 
+def read_texts(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    """A table with long texts, passed to Python workers in small batches."""
+    bound_text_batches(spark)
+    return read_table(spark, tables_dir, name)
+
+
 def rank_file() -> str:
     """The multilingual vocabulary in the folder that ``TOKENIZER_DIR`` names."""
     return os.path.join(os.environ["TOKENIZER_DIR"], RANK_FILE)
@@ -31,20 +38,20 @@ def rank_file() -> str:
 
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quality measures and verdict of every document."""
-    judged = quality.judge_quality(read_table(spark, tables_dir, "documents"))
+    judged = quality.judge_quality(read_texts(spark, tables_dir, "documents"))
     fields = [*quality.MEASURES, "base_failed", "kept", "lost_words"]
     return judged.select("doc_id", *[f"quality.{f}" for f in fields])
 
 
 def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fingerprint and near-duplicate group of every document."""
-    groups = simhash.near_duplicate_groups(read_table(spark, tables_dir, "documents"))
+    groups = simhash.near_duplicate_groups(read_texts(spark, tables_dir, "documents"))
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
 
 
 def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Words taken from every document when sources are mixed to their target weights."""
-    planned = mixing.plan_mix(read_table(spark, tables_dir, "documents"))
+    planned = mixing.plan_mix(read_texts(spark, tables_dir, "documents"))
     return planned.select(
         "doc_id",
         "mix.size",
@@ -56,7 +63,7 @@ def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def encoded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Token count and digests of every document's tokens and of the text they decode to."""
-    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    docs = read_texts(spark, tables_dir, "documents").select("doc_id", "text")
     encoded = bpe.encode_texts(docs, rank_file())
     return encoded.select(
         "doc_id",
@@ -68,7 +75,7 @@ def encoded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def token_totals_by_context(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Corpus totals, quantiles and truncated totals for every context limit."""
-    docs = read_table(spark, tables_dir, "documents").select("text")
+    docs = read_texts(spark, tables_dir, "documents").select("text")
     encoded = bpe.encode_texts(docs, rank_file())
     lengths = encoded.select(bpe.token_count(F.col("token_ids")).alias("n_tokens"))
     return token_counts.context_limit_totals(token_counts.length_histogram(lengths))
@@ -76,20 +83,20 @@ def token_totals_by_context(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def url_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Verdict of every crawled page by URL rules, its own or those of its aliases."""
-    judged = url_filter.filter_urls(read_table(spark, tables_dir, "pages").select("page_id", "url", "html"))
+    judged = url_filter.filter_urls(read_texts(spark, tables_dir, "pages").select("page_id", "url", "html"))
     return judged.select("page_id", "host", "path", "rule", "verdict")
 
 
 def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Main text of every crawled page."""
-    pages = read_table(spark, tables_dir, "pages")
+    pages = read_texts(spark, tables_dir, "pages")
     texts = pages.select("page_id", "url", html_text.extract_text("html").alias("text"))
     return texts.withColumn("n_chars", F.length("text").cast("long"))
 
 
 def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Toxicity of every document by a model that has not seen a fifth of the labels."""
-    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    docs = read_texts(spark, tables_dir, "documents").select("doc_id", "text")
     # A row without a key is never trained on.
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, F.lit(True))
     labels = read_table(spark, tables_dir, "labels").where(~held_out)
@@ -108,7 +115,7 @@ def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What remains of every document without strings of 400 bytes that occur elsewhere."""
-    cut = suffix_dedup.remove_repeats(read_table(spark, tables_dir, "documents").select("doc_id", "text"))
+    cut = suffix_dedup.remove_repeats(read_texts(spark, tables_dir, "documents").select("doc_id", "text"))
     removed = F.aggregate(
         "repeats.spans", F.lit(0).cast("long"), lambda total, span: total + span["stop"] - span["start"]
     )
