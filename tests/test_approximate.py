@@ -10,6 +10,7 @@ import pytest
 
 from fxforge.jobs import calendar as calendar_jobs
 from fxforge.jobs import checks, loads, operations, rates, reports
+from fxforge.session import warehouse_path
 
 
 @pytest.fixture(scope="module")
@@ -106,7 +107,7 @@ def test_recency_check_against_the_newest_landing(spark, sf, duck):
 
 def test_full_build_publishes_what_the_single_jobs_compute(spark, data_dir):
     tables = f"{data_dir}/sf0.001"
-    manifest = {r.table_name: r.row_count for r in loads.full_refresh_build(spark, tables).collect()}
+    manifest = {r.table_name: r.n_rows for r in loads.full_refresh_build(spark, tables).collect()}
     assert manifest["fact_exchange_rates"] == rates.fact_exchange_rates(spark, tables).count()
     assert manifest["dim_currency_pair"] == rates.dim_currency_pair(spark, tables).count()
     assert manifest["dim_date"] == 4017
@@ -114,5 +115,5 @@ def test_full_build_publishes_what_the_single_jobs_compute(spark, data_dir):
     assert manifest["mart_rate_changes"] == rates.mart_rate_changes(spark, tables).count()
     assert manifest["mart_monthly_snapshots"] == rates.mart_monthly_snapshots(spark, tables).count()
     assert manifest["mart_currency_strength_index"] == rates.mart_currency_strength(spark, tables).count()
-    checks_rows = [k for k in manifest if k.count(".") == 2]
-    assert len(checks_rows) == 27
+    assert len(manifest) == 13
+    assert spark.read.parquet(warehouse_path(spark, "quality", "check_results")).count() == 27

@@ -6,10 +6,15 @@ import math
 import duckdb
 import pytest
 
+from fxforge.jobs import analysis
 from fxforge.jobs import calendar as calendar_jobs
 from fxforge.jobs import checks, loads, operations, rates, reports
 
 CASES = {
+    "convert_transactions": (analysis.convert_transactions, analysis.TRANSACTIONS_IN_USD_SQL),
+    "cross_rates_daily": (analysis.cross_rates_daily, analysis.CROSS_RATES_SQL),
+    "triangular_consistency": (analysis.triangular_consistency, analysis.TRIANGLE_DEVIATIONS_SQL),
+    "dim_currency_history": (analysis.dim_currency_history, analysis.CURRENCY_VERSIONS_SQL),
     "flatten_rate_snapshots": (rates.flatten_rate_snapshots, rates.SNAPSHOT_RATE_ROWS_SQL),
     "flatten_timeseries": (rates.flatten_timeseries, rates.TIMESERIES_RATE_ROWS_SQL),
     "dedup_by_source_priority": (rates.dedup_by_source_priority, rates.SNAPSHOTS_BY_SOURCE_PRIORITY_SQL),
@@ -97,7 +102,7 @@ CASES = {
 }
 
 TABLES = ["fx_latest_raw", "fx_historical_raw", "fx_timeseries_raw", "currency_list_raw", "sync_runs",
-          "api_calls", "pipeline_runs", "data_freshness"]
+          "api_calls", "pipeline_runs", "data_freshness", "events"]
 
 
 def _norm(value):

@@ -121,6 +121,8 @@ def test_staleness_expands_gaps_between_quote_days(spark):
     got = rows_of(reports.staleness_by_day(spark.createDataFrame(rows, "currency_pair string, rate_date date")))
     assert got == [
         ("EUR/USD", D(2024, 3, 2), D(2024, 3, 2), 0),
+        ("EUR/USD", D(2024, 3, 3), D(2024, 3, 2), 1),
+        ("EUR/USD", D(2024, 3, 4), D(2024, 3, 2), 2),
         ("USD/EUR", D(2024, 3, 1), D(2024, 3, 1), 0),
         ("USD/EUR", D(2024, 3, 2), D(2024, 3, 1), 1),
         ("USD/EUR", D(2024, 3, 3), D(2024, 3, 1), 2),
