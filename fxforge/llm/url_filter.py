@@ -97,7 +97,7 @@ def _targets(urls: pd.Series, pages: pd.Series) -> pd.Series:
 
 def alias_links(pages: DataFrame, url: str = "url", html: str = "html") -> DataFrame:
     """``a, b``: URLs that a redirect or canonical link joins, in one spelling each."""
-    hints = pages.where(F.col(url).isNotNull() & F.col(html).rlike("(?i)canonical|refresh"))
+    hints = pages.where(F.col(url).contains("://") & F.col(html).rlike("(?i)canonical|refresh"))
     return (
         hints.select(url_identity(F.col(url)).alias("a"), F.explode(_targets(url, html)).alias("to"))
         .where(F.col("to").contains("://"))
