@@ -108,7 +108,9 @@ def train(
     examples = docs.select(F.col(key), F.col(text)).join(chosen, key)
     fitted = (
         examples.select(distinct_slots(F.col(text)).alias("slots"), "label", "draw")
-        .repartition(1)
+        # A key may stand on many texts.
+        .orderBy("draw", "label")
+        .limit(max_rows)
         .mapInPandas(fit_rows, "slot long, weight float")
         .toPandas()
     )
