@@ -160,7 +160,7 @@ def encode_texts(
         # Numbered before the texts are cut, so that the chunks of one share its number.
         .select(
             F.monotonically_increasing_id().alias("row"),
-            F.struct(F.lit(0), *others).alias("others"),
+            F.struct(*(others or [F.lit(0)])).alias("others"),
             cut(F.col(text)).alias("cut"),
         )
         .select("row", "others", F.explode("cut").alias("part"))

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from fxforge.llm.columns import put_back, set_aside
 from fxforge.plans.publish import stage
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -117,9 +118,7 @@ def plan_mix(docs: DataFrame, text: str = "text", source: str = "source", key: s
 
 def mix_documents(docs: DataFrame, text: str = "text", source: str = "source", key: str = "doc_id") -> DataFrame:
     """The mixed corpus: each document as often as it is taken; same columns."""
-    return (
-        plan_mix(docs, text, source, key)
-        .where("mix.copies > 0")
-        .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("mix.copies"))))
-        .select(*[F.col(f"`{c}`") for c in docs.columns])
-    )
+    used = (text, source, key)
+    taken = plan_mix(set_aside(docs, *used), *used).where("mix.copies > 0")
+    copies = taken.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("mix.copies"))))
+    return put_back(copies, docs.columns, *used)

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
+from fxforge.llm.columns import put_back, set_aside
 from fxforge.plans.publish import stage
 
 SPACE = " \t\n\r\x0b\x0c"
@@ -153,9 +154,5 @@ def keep_good_documents(docs: DataFrame, text: str = "text", host: str = "source
         F.col("_lines").isNotNull(),
         F.array_join(F.filter(F.split(text, "\n"), lambda line: ~_is_common(line)), "\n"),
     ).otherwise(F.col(text))
-    return (
-        judge_quality(docs, text, host)
-        .where("quality.kept")
-        .withColumn(text, cleaned)
-        .select(*[F.col(f"`{c}`") for c in docs.columns])
-    )
+    kept = judge_quality(set_aside(docs, text, host), text, host).where("quality.kept")
+    return put_back(kept.withColumn(text, cleaned), docs.columns, text, host)

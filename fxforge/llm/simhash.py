@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 from xxhash import xxh64_intdigest
 
+from fxforge.llm.columns import put_back, set_aside
 from fxforge.llm.components import connected_components
 from fxforge.plans.publish import stage
 
@@ -73,38 +74,58 @@ def fingerprint_links(prints: DataFrame) -> DataFrame:
     )
 
 
-def near_duplicate_groups(docs: DataFrame, text: str = "text", key: str = "doc_id") -> DataFrame:
-    """``doc_id, fingerprint, component_id`` for every row of ``docs``.
-
-    ``component_id`` is the smallest key reachable over links, the row's own included.
-    NULL and empty texts have fingerprint 0 and are linked like any other. Rows without
-    a key get no ``component_id`` of their own but take that of their group. The key
-    column keeps its name.
-    """
-    marked = stage(docs.select(F.col(key).alias("id"), fingerprint(F.col(text)).alias("fingerprint")), "prints")
+def _members(docs: DataFrame, text: str, key: str) -> DataFrame:
+    """``id, mark, fingerprint, root, component_id`` of every row; ``mark`` is the text's hash."""
+    marked = stage(
+        docs.select(
+            F.col(key).alias("id"), F.xxhash64(text).alias("mark"), fingerprint(F.col(text)).alias("fingerprint")
+        ),
+        "prints",
+    )
     prints = stage(marked.groupBy("fingerprint").agg(F.min("id").alias("first_id")), "distinct_prints")
     roots = stage(connected_components(fingerprint_links(prints)), "roots")
     linked = prints.join(roots.withColumnRenamed("node", "fingerprint"), "fingerprint").select(
         "fingerprint", "root", "first_id"
     )
     smallest = linked.groupBy("root").agg(F.min("first_id").alias("smallest"))
-    reached = stage(linked.join(smallest, "root").select("fingerprint", "smallest"), "reached")
+    reached = stage(linked.join(smallest, "root").select("fingerprint", "root", "smallest"), "reached")
     groups = stage(
         prints.join(reached, "fingerprint", "left").select(
-            "fingerprint", F.coalesce("smallest", "first_id").alias("component_id")
+            "fingerprint",
+            F.coalesce("root", "fingerprint").alias("root"),
+            F.coalesce("smallest", "first_id").alias("component_id"),
         ),
         "groups",
     )
-    return marked.join(groups, "fingerprint").select(F.col("id").alias(key), "fingerprint", "component_id")
+    return marked.join(groups, "fingerprint")
+
+
+def near_duplicate_groups(docs: DataFrame, text: str = "text", key: str = "doc_id") -> DataFrame:
+    """``doc_id, fingerprint, component_id`` for every row of ``docs``.
+
+    ``component_id`` is the smallest key reachable over links, the row's own included.
+    NULL and empty texts have fingerprint 0 and are linked like any other. Rows without
+    a key get no ``component_id`` of their own but take that of their group. The key
+    column keeps its name.
+    """
+    return _members(docs, text, key).select(F.col("id").alias(key), "fingerprint", "component_id")
 
 
 def drop_near_duplicates(docs: DataFrame, text: str = "text", key: str = "doc_id") -> DataFrame:
     """One document of each group, the one with the smallest key; same columns.
 
-    Rows without a key are kept. Of rows that repeat a kept key, one stays.
+    Rows without a key are kept. Where that key stands on several rows of the group, one
+    of them stays; its rows in other groups are judged there.
     """
-    groups = near_duplicate_groups(docs, text, key)
-    chosen = groups.where(F.col(key) == F.col("component_id")).select(key).distinct()
-    one = F.row_number().over(Window.partitionBy(key).orderBy(F.xxhash64(text)))
-    kept = docs.join(chosen, key, "left_semi").withColumn("_row", one).where("_row = 1").drop("_row")
-    return kept.unionByName(docs.where(F.col(key).isNull()))
+    chosen = (
+        _members(docs, text, key)
+        .where("id = component_id")
+        .groupBy("root")
+        .agg(F.min(F.struct("id", "mark")).alias("first"))
+        .select("first.*")
+    )
+    rows = set_aside(docs.where(F.col(key).isNotNull()), text, key).withColumn("_mark", F.xxhash64(text))
+    same = (F.col(key) == F.col("id")) & (F.col("_mark") == F.col("mark"))
+    one = F.row_number().over(Window.partitionBy(key, "_mark").orderBy("_mark"))
+    kept = rows.join(chosen, same, "left_semi").withColumn("_row", one).where("_row = 1")
+    return put_back(kept, docs.columns, text, key).unionByName(docs.where(F.col(key).isNull()))

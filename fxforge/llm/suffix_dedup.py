@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, LongType, StructField, StructType
 
+from fxforge.llm.columns import put_back, set_aside
 from fxforge.llm.range_hash import prefix_sums, range_hashes, window_hashes
 from fxforge.llm.repeats import repeated_windows
 from fxforge.plans.publish import stage
@@ -241,10 +242,9 @@ def drop_repeats(docs: DataFrame, text: str = "text", key: str = "doc_id") -> Da
     def readable(data: pd.Series) -> pd.Series:
         return data.map(lambda b: b.decode("utf-8", "ignore"))
 
-    cut = remove_repeats(docs, text, key)
+    cut = remove_repeats(set_aside(docs, text, key), text, key)
     changed = F.size("repeats.spans") > 0
     # Only changed texts are sent to Python; an empty value stands for the others.
     decoded = readable(F.when(changed, F.col("repeats.kept")).otherwise(F.lit(b"")))
-    return cut.withColumn(text, F.when(changed, decoded).otherwise(F.col(text))).select(
-        *[F.col(f"`{c}`") for c in docs.columns]
-    )
+    cut = cut.withColumn(text, F.when(changed, decoded).otherwise(F.col(text)))
+    return put_back(cut, docs.columns, text, key)
