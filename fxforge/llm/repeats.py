@@ -12,11 +12,13 @@ from __future__ import annotations
 import numpy as np
 
 # Symbols are bytes plus one; 0 ends a string. Seven of them fit into one integer, and so
-# do three ranks of up to 21 bits, which bounds the symbols sorted together.
+# do three ranks of up to 21 bits. Where there are more ranks, two fit, and places are
+# numbered in 32 bits, which bounds the symbols sorted together.
 SYMBOL_BITS = 9
 PACKED_SYMBOLS = 7
 RANK_BITS = 21
-MAX_SYMBOLS = (1 << RANK_BITS) - 2
+WIDE_RANK_BITS = 31
+MAX_SYMBOLS = (1 << WIDE_RANK_BITS) - 2
 SEED_LENGTH = 3 * PACKED_SYMBOLS
 
 
@@ -42,6 +44,14 @@ def _ranks(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return order, ranks
 
 
+def _ranks_of_three(first: np.ndarray, second: np.ndarray, third: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """``_ranks`` by three ranks in turn."""
+    if max(first.max(), second.max(), third.max()) < 1 << RANK_BITS:
+        return _ranks(first << (2 * RANK_BITS) | second << RANK_BITS | third)
+    _, pairs = _ranks(first << WIDE_RANK_BITS | second)
+    return _ranks(pairs << WIDE_RANK_BITS | third)
+
+
 def sort_suffixes(symbols: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
     """Suffixes ordered by at least ``depth`` symbols, and their ranks by ``SEED_LENGTH``."""
     ends = np.flatnonzero(symbols == 0)
@@ -49,13 +59,13 @@ def sort_suffixes(symbols: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarr
     order, ranks = _ranks(_packed_symbols(symbols))
     length, seeds = PACKED_SYMBOLS, None
     while seeds is None or length < depth:
-        keys = ranks << (2 * RANK_BITS)
+        parts = [ranks]
         for part in (1, 2):
             following = np.zeros_like(ranks)
             following[: -part * length or None] = ranks[part * length :]
             following[left < part * length] = 0
-            keys |= following << ((2 - part) * RANK_BITS)
-        order, ranks = _ranks(keys)
+            parts.append(following)
+        order, ranks = _ranks_of_three(*parts)
         seeds = ranks if seeds is None else seeds
         length *= 3
     return order, seeds
@@ -123,8 +133,11 @@ def repeated_windows(
     """Runs ``[start, stop)`` of window starts whose windows occur more than once.
 
     Of each string, the first ``windows`` starts count, each ``copies`` times; every one
-    of these windows lies inside its string.
+    of these windows lies inside its string. Strings of more than ``MAX_SYMBOLS`` bytes,
+    one more counted for each, are refused.
     """
+    if sum(map(len, strings)) + len(strings) > MAX_SYMBOLS:
+        raise ValueError(f"strings searched together hold more than {MAX_SYMBOLS} symbols")
     symbols = np.frombuffer(b"\0".join(strings) + b"\0", np.uint8).astype(np.int16) + 1
     sizes = np.fromiter(map(len, strings), np.int64, len(strings))
     begins = np.cumsum(sizes + 1) - sizes - 1

@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from fxforge.llm import simhash, suffix_dedup
+from fxforge.llm import repeats, simhash, suffix_dedup
 from fxforge.llm.components import connected_components
 from fxforge.llm.repeats import repeated_windows
 
@@ -55,6 +55,31 @@ def test_transform_finds_the_windows_that_counting_finds(alphabet):
             assert [i for a, b in runs for i in range(a, b)] == [i for i in range(w) if seen[s[i : i + length]] > 1]
 
 
+@pytest.mark.parametrize("size", [(1 << 21) - 100_000, 3_300_000])
+def test_transform_of_more_places_than_short_ranks_can_number(size):
+    rng = np.random.default_rng(size)
+    # A passage in many surroundings, each copy cut at other places.
+    passage = rng.bytes(300)
+    strings = []
+    for i in range(size // 1000):
+        begin, end = sorted(rng.integers(0, 300, 2))
+        strings.append(rng.bytes(400) + passage[begin:end] + rng.bytes(599 - end + begin))
+    length = 40
+    seen = Counter(s[i : i + length] for s in strings for i in range(len(s) - length + 1))
+    windows = np.array([len(s) - length + 1 for s in strings])
+    found = repeated_windows(strings, windows, np.ones(len(strings), int), length)
+    for s, w, runs in zip(strings, windows, found):
+        assert [i for a, b in runs.tolist() for i in range(a, b)] == [i for i in range(w) if seen[s[i : i + length]] > 1]
+
+
+def test_too_many_symbols_are_refused(monkeypatch):
+    monkeypatch.setattr(repeats, "MAX_SYMBOLS", 99)
+    one = np.ones(2, int)
+    assert len(repeated_windows([b"a" * 48, b"a" * 49], one, one, 40)) == 2
+    with pytest.raises(ValueError):
+        repeated_windows([b"a" * 49, b"a" * 49], one, one, 40)
+
+
 def expected_rest(texts):
     data = [(t or "").encode() for t in texts]
     seen = Counter(d[i : i + LENGTH] for d in data for i in range(len(d) - LENGTH + 1))
