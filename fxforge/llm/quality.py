@@ -1,8 +1,9 @@
 """Quality rules for documents, with line frequencies counted across documents.
 
 Each text is judged on its own (length, repeated 8-word windows) and against its
-host: lines that stand in a large share of the host's distinct documents are
-boilerplate and are removed; a document that consists mostly of them is rejected.
+host: lines that stand in many different documents of the host are boilerplate and
+are removed; a document that consists mostly of them is rejected. Near copies of one
+document are not different, so a story that is copied often keeps its lines.
 """
 
 from __future__ import annotations
@@ -14,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from fxforge.llm.columns import put_back, set_aside
+from fxforge.llm.simhash import fingerprint, near_copies
 from fxforge.plans.publish import stage
 
 SPACE = " \t\n\r\x0b\x0c"
@@ -25,12 +27,10 @@ HASH_FACTOR = 0x9E3779B97F4A7C15
 MIN_WORDS = 20
 MAX_REPEATED_PERCENT = 30
 
-# A line is boilerplate of its host when it stands in more than this many distinct
-# documents and in more than this share of them.
-MIN_LINE_DOCS = 10
-MAX_LINE_SHARE = 0.1
-# Longer paragraphs shared by documents are copied content, not boilerplate; near
-# copies and repeated passages are for the steps that look for those.
+# A line is boilerplate of its host when it stands in more than this many documents that
+# are no near copies of each other.
+MAX_LINE_DOCS = 10
+# Longer lines are not counted.
 MAX_BOILERPLATE_CHARS = 300
 # Share of its words that a document may lose.
 MAX_LOST_SHARE = 0.6
@@ -79,80 +79,119 @@ def measure(texts: pd.Series) -> pd.DataFrame:
     return pd.DataFrame([text_measures(t) for t in texts], columns=MEASURES)
 
 
-def _line_key(line: Column) -> Column:
-    """Hash of a line without regard to case, digits and white space around it."""
-    return F.xxhash64(F.translate(F.lower(F.trim(line)), "123456789\r\t", "000000000"))
+def _lines(text: str) -> Column:
+    return F.split(F.col(text), "\n")
 
 
-def _may_be_boilerplate(line: Column) -> Column:
-    return (F.length(line) <= MAX_BOILERPLATE_CHARS) & (F.trim(line) != "")
+def _line_key(line: Column, host: str) -> Column:
+    """Hash of a host's line without regard to case, digits and white space around it."""
+    plain = F.translate(F.lower(F.trim(line)), "123456789\r\t", "000000000")
+    return F.xxhash64(F.col(host).isNull(), F.col(host), plain)
 
 
-def common_lines(docs: DataFrame, text: str = "text", host: str = "source") -> DataFrame:
-    """Boilerplate line hashes of each host: ``host, lines``.
+def _line_words(line: Column) -> Column:
+    return F.when(F.length(line) <= MAX_BOILERPLATE_CHARS, F.regexp_count(line, F.lit(WORD))).otherwise(0)
 
-    Documents with equal texts count once. A host has at most (lines per document) /
-    ``MAX_LINE_SHARE`` such lines, so the array stays short however large the host is.
+
+def _mark(text: str, host: str) -> Column:
+    """With the key, tells rows apart whose lines are judged differently."""
+    return F.xxhash64(F.col(host).isNull(), F.col(host), F.col(text))
+
+
+def common_lines(lines: DataFrame) -> DataFrame:
+    """Boilerplate among the lines (``line, fingerprint``) of documents: ``line``.
+
+    Near copies of a document count once, however many there are.
     """
-    lines = F.filter(F.split(F.col(text), "\n"), _may_be_boilerplate)
-    found = docs.select(
-        F.col(host).alias("host"),
-        F.xxhash64(text).alias("doc"),
-        # 0 stands for the document itself.
-        F.explode(F.array_union(F.array(F.lit(0).cast("long")), F.transform(lines, _line_key))).alias("line"),
-    )
-    counts = found.groupBy("host", "line").agg(F.count_distinct("doc").alias("n"))
-    hosts = counts.where("line = 0").select(F.col("host").alias("of"), F.col("n").alias("n_docs"))
+    often = lines.groupBy("line").agg(F.count_distinct("fingerprint").alias("n")).where(F.col("n") > MAX_LINE_DOCS)
+    often = stage(often.select("line"), "frequent_lines")
+    roots = near_copies(lines.select("fingerprint").distinct()).withColumnRenamed("node", "fingerprint")
     return (
-        counts.where((F.col("line") != 0) & (F.col("n") > MIN_LINE_DOCS))
-        .join(hosts, F.col("host").eqNullSafe(F.col("of")))
-        .where(F.col("n") > MAX_LINE_SHARE * F.col("n_docs"))
-        .groupBy("host")
-        .agg(F.collect_set("line").alias("lines"))
+        lines.join(often, "line", "left_semi")
+        .distinct()
+        .join(roots, "fingerprint", "left")
+        .groupBy("line")
+        .agg(F.count_distinct(F.coalesce("root", "fingerprint")).alias("n"))
+        .where(F.col("n") > MAX_LINE_DOCS)
+        .select("line")
     )
 
 
-def judge_quality(docs: DataFrame, text: str = "text", host: str = "source") -> DataFrame:
+def boilerplate_of(docs: DataFrame, text: str, host: str, key: str) -> DataFrame:
+    """``_id, _mark, _lines, _lost``: each document's boilerplate lines and the words in them.
+
+    Documents without such lines have no row.
+    """
+    lines = F.transform(
+        _lines(text),
+        lambda line, at: F.struct(
+            at.alias("at"), _line_key(line, host).alias("line"), _line_words(line).alias("words")
+        ),
+    )
+    held = stage(
+        docs.select(
+            F.col(key).alias("_id"),
+            _mark(text, host).alias("_mark"),
+            fingerprint(F.col(text)).alias("fingerprint"),
+            F.filter(lines, lambda line: line["words"] > 0).alias("lines"),
+        ),
+        "lines",
+    )
+    held = held.select("_id", "_mark", "fingerprint", F.explode("lines").alias("l")).select("*", "l.line")
+    common = stage(common_lines(held.select("line", "fingerprint")), "common_lines")
+    # A set, as repeated rows bring the same lines again.
+    found = held.join(common, "line").groupBy("_id", "_mark").agg(F.collect_set("l").alias("found"))
+    return found.select(
+        "_id",
+        "_mark",
+        F.array_distinct("found.line").alias("_lines"),
+        F.aggregate("found.words", F.lit(0).cast("long"), lambda total, words: total + words).alias("_lost"),
+    )
+
+
+def judge_quality(docs: DataFrame, text: str = "text", host: str = "source", key: str = "doc_id") -> DataFrame:
     """Add a ``quality`` struct to every row and leave all other columns as they are.
 
     Fields: the measures in ``MEASURES``; ``lost_words``, the words in boilerplate
-    lines; ``base_failed``; ``kept``. ``clean_text`` gives the text without those lines.
+    lines; ``base_failed``; ``kept``. ``keep_good_documents`` gives the texts without
+    those lines.
 
     A NULL text has no words and fails; rows without a host share one; repeated rows
     are judged alike; an empty table gives an empty one. A column already named
     ``quality`` is replaced.
     """
+    return _judge(docs, text, host, key).drop("_lines")
+
+
+def _judge(docs: DataFrame, text: str, host: str, key: str) -> DataFrame:
+    """``judge_quality`` with the keys of each row's boilerplate lines in ``_lines``."""
     # Written, so that its size is known when the join with it is planned.
-    boilerplate = stage(common_lines(docs, text, host), "common_lines")
-    boilerplate = boilerplate.select(F.col("host").alias("_host"), F.col("lines").alias("_lines"))
-    judged = docs.join(boilerplate, F.col(host).eqNullSafe(F.col("_host")), "left")
-    removed = F.filter(F.split(text, "\n"), lambda line: _is_common(line))
-    lost = F.when(
-        F.col("_lines").isNotNull(), F.regexp_count(F.array_join(removed, "\n"), F.lit(WORD))
-    ).otherwise(0)
-    judged = judged.withColumn("_measures", measure(F.col(text))).withColumn("_lost", F.coalesce(lost, F.lit(0)))
+    boilerplate = stage(boilerplate_of(docs, text, host, key), "boilerplate").withColumnsRenamed(
+        {"_id": "_of", "_mark": "_of_mark"}
+    )
+    # Measured before the join, which then carries texts only where they are asked for.
+    measured = docs.withColumns({"_measures": measure(F.col(text)), "_mark": _mark(text, host)})
+    same = F.col(key).eqNullSafe(F.col("_of")) & (F.col("_mark") == F.col("_of_mark"))
+    judged = measured.join(boilerplate, same, "left")
     words, repeated = F.col("_measures.n_words"), F.col("_measures.n_repeat_words")
+    lost = F.coalesce("_lost", F.lit(0).cast("long"))
     failed = (words < MIN_WORDS) | (100 * repeated > MAX_REPEATED_PERCENT * words)
     return judged.withColumn(
         "quality",
         F.struct(
             "_measures.*",
-            F.col("_lost").cast("long").alias("lost_words"),
+            lost.alias("lost_words"),
             failed.alias("base_failed"),
-            (~failed & (F.col("_lost") <= MAX_LOST_SHARE * words)).alias("kept"),
+            (~failed & (lost <= MAX_LOST_SHARE * words)).alias("kept"),
         ),
-    ).drop("_host", "_measures", "_lost")
-
-
-def _is_common(line: Column) -> Column:
-    return _may_be_boilerplate(line) & F.array_contains(F.col("_lines"), _line_key(line))
+    ).drop("_of", "_of_mark", "_mark", "_measures", "_lost")
 
 
-def keep_good_documents(docs: DataFrame, text: str = "text", host: str = "source") -> DataFrame:
+def keep_good_documents(
+    docs: DataFrame, text: str = "text", host: str = "source", key: str = "doc_id"
+) -> DataFrame:
     """Documents that pass, without their host's boilerplate lines; same columns."""
-    cleaned = F.when(
-        F.col("_lines").isNotNull(),
-        F.array_join(F.filter(F.split(text, "\n"), lambda line: ~_is_common(line)), "\n"),
-    ).otherwise(F.col(text))
-    kept = judge_quality(set_aside(docs, text, host), text, host).where("quality.kept")
-    return put_back(kept.withColumn(text, cleaned), docs.columns, text, host)
+    rest = F.filter(_lines(text), lambda line: ~F.array_contains("_lines", _line_key(line, host)))
+    cleaned = F.when(F.col("_lines").isNotNull(), F.array_join(rest, "\n")).otherwise(F.col(text))
+    kept = _judge(set_aside(docs, text, host, key), text, host, key).where("quality.kept")
+    return put_back(kept.withColumn(text, cleaned), docs.columns, text, host, key)

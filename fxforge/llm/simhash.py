@@ -74,6 +74,11 @@ def fingerprint_links(prints: DataFrame) -> DataFrame:
     )
 
 
+def near_copies(prints: DataFrame) -> DataFrame:
+    """``node, root`` of every fingerprint (distinct ``fingerprint``) that is linked to another."""
+    return stage(connected_components(fingerprint_links(prints)), "roots")
+
+
 def _members(docs: DataFrame, text: str, key: str) -> DataFrame:
     """``id, mark, fingerprint, root, component_id`` of every row; ``mark`` is the text's hash."""
     marked = stage(
@@ -83,8 +88,7 @@ def _members(docs: DataFrame, text: str, key: str) -> DataFrame:
         "prints",
     )
     prints = stage(marked.groupBy("fingerprint").agg(F.min("id").alias("first_id")), "distinct_prints")
-    roots = stage(connected_components(fingerprint_links(prints)), "roots")
-    linked = prints.join(roots.withColumnRenamed("node", "fingerprint"), "fingerprint").select(
+    linked = prints.join(near_copies(prints).withColumnRenamed("node", "fingerprint"), "fingerprint").select(
         "fingerprint", "root", "first_id"
     )
     smallest = linked.groupBy("root").agg(F.min("first_id").alias("smallest"))

@@ -11,7 +11,7 @@ import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from fxforge.llm import bpe, html_text, mixing, quality, token_counts, toxicity, url_filter
+from fxforge.llm import bpe, html_text, mixing, quality, simhash, token_counts, toxicity, url_filter
 
 RANKS = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
 ENCODER = bpe.PieceEncoder(bpe.read_rank_file(RANKS))
@@ -57,6 +57,15 @@ def test_boilerplate_lines_go_and_good_documents_stay(spark):
     assert quality.keep_good_documents(docs.limit(0)).columns == docs.columns
 
 
+def test_one_whole_document_of_many_near_copies_stays(spark):
+    story = "\n".join(prose(900 + i, 40) for i in range(10))
+    rows = [(i, f"{story} {prose(i, 1)}", "a") for i in range(60)] + [(100 + i, prose(i, 60), "a") for i in range(40)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    kept = simhash.drop_near_duplicates(quality.keep_good_documents(docs)).collect()
+    assert {r.text for r in kept if r.doc_id < 100} & {text for _, text, _ in rows[:60]}
+    assert sum(r.doc_id >= 100 for r in kept) == 40
+
+
 # Mixing -------------------------------------------------------------------------
 
 
