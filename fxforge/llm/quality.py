@@ -28,10 +28,8 @@ MIN_WORDS = 20
 MAX_REPEATED_PERCENT = 30
 
 # A line is boilerplate of its host when it stands in more than this many documents that
-# are no near copies of each other.
+# are no near copies of each other, however long the line or large the host is.
 MAX_LINE_DOCS = 10
-# Longer lines are not counted.
-MAX_BOILERPLATE_CHARS = 300
 # Share of its words that a document may lose.
 MAX_LOST_SHARE = 0.6
 
@@ -89,10 +87,6 @@ def _line_key(line: Column, host: str) -> Column:
     return F.xxhash64(F.col(host).isNull(), F.col(host), plain)
 
 
-def _line_words(line: Column) -> Column:
-    return F.when(F.length(line) <= MAX_BOILERPLATE_CHARS, F.regexp_count(line, F.lit(WORD))).otherwise(0)
-
-
 def _mark(text: str, host: str) -> Column:
     """With the key, tells rows apart whose lines are judged differently."""
     return F.xxhash64(F.col(host).isNull(), F.col(host), F.col(text))
@@ -125,7 +119,7 @@ def boilerplate_of(docs: DataFrame, text: str, host: str, key: str) -> DataFrame
     lines = F.transform(
         _lines(text),
         lambda line, at: F.struct(
-            at.alias("at"), _line_key(line, host).alias("line"), _line_words(line).alias("words")
+            at.alias("at"), _line_key(line, host).alias("line"), F.regexp_count(line, F.lit(WORD)).alias("words")
         ),
     )
     held = stage(
