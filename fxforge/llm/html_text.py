@@ -3,6 +3,7 @@
 Markup cuts a page into blocks. The first pass judges each block by itself, from its
 length, the share of its text in links and the share of frequent function words; the
 second lets short or doubtful blocks inherit the label of the nearest decided ones.
+If no block of a page is long enough to be sure of, neighbouring blocks count together.
 Elements that are never article text are skipped, and where a page marks its article,
 only blocks inside it are candidates and function words need not prove them.
 """
@@ -11,6 +12,7 @@ from __future__ import annotations
 
 import re
 from html import unescape
+from itertools import groupby
 
 import pandas as pd
 from pyspark.sql import functions as F
@@ -137,21 +139,40 @@ def page_blocks(html: str) -> list[Block]:
     return blocks
 
 
-def _judge(text: str, linked: int, declared: bool) -> bool | None:
-    """First pass: True for article text, False for anything else, None if undecided."""
+def _stop_share(text: str) -> float:
+    words = _LETTERS.findall(text.lower())
+    return sum(w in STOP_WORDS for w in words) / max(1, len(words))
+
+
+def _judge(text: str, linked: int, declared: bool, known: bool) -> bool | None:
+    """First pass: True for article text, False for anything else, None if undecided.
+
+    ``known`` tells whether function words of the page's language are listed; if not,
+    length and links decide.
+    """
     if linked > MAX_LINK_SHARE * len(text):
         return False
     if declared:
         return True
     if len(text) < SHORT:
         return False if linked else None
-    words = _LETTERS.findall(text.lower())
-    share = sum(w in STOP_WORDS for w in words) / max(1, len(words))
+    share = _stop_share(text) if known else 1
     if share >= HIGH_STOP_SHARE and len(text) >= LONG:
         return True
     return None if share >= LOW_STOP_SHARE else False
 
 
+def _settle_short_article(labels: list[bool | None], sizes: list[int]) -> None:
+    """Where no block is surely article text, undecided neighbours are judged as one block."""
+    if True in labels:
+        return
+    runs = [(label, list(run)) for label, run in groupby(range(len(labels)), labels.__getitem__)]
+    for label, run in runs:
+        if label is None and (len(run) == len(labels) or sum(sizes[i] for i in run) >= SHORT):
+            for i in run:
+                labels[i] = True
+
+
 def _inherit(labels: list[bool | None]) -> list[bool]:
     """Second pass: undecided blocks follow the nearest decided ones, the earlier in a tie."""
     n = len(labels)
@@ -173,7 +194,11 @@ def main_text(html: str | None) -> str:
             found.append((text, block.linked, block.declared))
     if any(declared for _, _, declared in found):
         found = [f for f in found if f[2]]
-    labels = _inherit([_judge(*f) for f in found])
+    undeclared = [text for text, _, declared in found if not declared and len(text) >= SHORT]
+    known = any(_stop_share(text) >= HIGH_STOP_SHARE for text in undeclared)
+    labels = [_judge(*f, known) for f in found]
+    _settle_short_article(labels, [len(text) for text, _, _ in found])
+    labels = _inherit(labels)
     return "\n".join(text for (text, _, _), good in zip(found, labels) if good)
 
 

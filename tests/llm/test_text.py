@@ -171,6 +171,17 @@ def test_article_text_is_extracted():
         assert isinstance(html_text.main_text(odd), str)
 
 
+def test_short_and_foreign_articles_without_a_mark_are_found():
+    menu = "<ul><li><a href=1>One</a><li><a href=2>Two</a></ul>"
+    short = ["The shop is closed.", "It will be open again in May, and all of us look forward to it.", "See you then."]
+    body = "".join(f"<p>{p}</p>" for p in short)
+    for page in (body, menu + body + menu, "<p>Closed.</p>"):
+        assert html_text.main_text(page) == ("Closed." if "Closed" in page else "\n".join(short))
+    finnish = "Kissa istui talon katolla koko pitkän päivän, eikä kukaan naapureista huomannut sitä ennen iltaa. " * 3
+    assert html_text.main_text(f"{menu}<p>{finnish}</p><p>{finnish[:99]}</p>{menu}") == f"{finnish.strip()}\n{finnish[:99].strip()}"
+    assert html_text.main_text(menu + "<p>(c) Me</p>") == ""
+
+
 def test_url_rules_reach_aliases(spark):
     canonical = '<link href="{}" rel="canonical">'
     rows = [
