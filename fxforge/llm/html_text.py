@@ -78,12 +78,46 @@ class Block:
         self.declared = declared
 
 
+def _hidden(attributes: str) -> bool:
+    return bool(_HIDDEN.search(attributes))
+
+
 def _surrounds(attributes: str) -> bool:
-    if "=" not in attributes and "hidden" not in attributes:
+    if "=" not in attributes:
         return False
     names = " ".join(_NAMES.findall(attributes))
     words = {w.lower() for w in _NAME_WORD.findall(names)}
-    return not words.isdisjoint(SURROUNDINGS) or bool(_HIDDEN.search(attributes))
+    return not words.isdisjoint(SURROUNDINGS)
+
+
+def _around_content(html: str) -> set[int]:
+    """Where the elements start that hold the page's content, whatever their class says.
+
+    The content is the first <main> and the first <article> in it, or else the first
+    <article>, or else the first <h1>. Later articles may be comments or teasers, so what
+    holds only those is judged by its class.
+    """
+    first: dict[str, set[int]] = {}
+    open_elements: dict[str, list[int]] = {}
+    for token in _TOKEN.finditer(html):
+        name = (token[3] or "").lower()
+        if not name or name in VOID or name in SELF_ENDING:
+            continue
+        places = open_elements.setdefault(name, [])
+        if token[2]:
+            if places:
+                places.pop()
+            continue
+        places.append(token.start())
+        if name in ("main", "article", "h1") and name not in first:
+            if name == "main":
+                first.clear()
+            elif "main" in first and not open_elements["main"]:
+                continue
+            first[name] = {place for places in open_elements.values() for place in places}
+    if "main" in first or "article" in first:
+        return first.get("main", set()) | first.get("article", set())
+    return first.get("h1", set())
 
 
 def page_blocks(html: str) -> list[Block]:
@@ -92,6 +126,7 @@ def page_blocks(html: str) -> list[Block]:
     skipped, depth = "", 0
     content = {"article": 0, "main": 0}
     in_link, position = False, 0
+    kept = _around_content(html)
 
     def add(raw: str) -> None:
         if raw and not skipped:
@@ -126,7 +161,10 @@ def page_blocks(html: str) -> list[Block]:
             continue
         inside = content["article"] + content["main"] > 0
         if not closing and name not in VOID and name not in ("html", "body"):
-            if name in SKIPPED or (name == "header" and not inside) or _surrounds(token[4]):
+            # An article inside another one may be a comment on it.
+            own = name == "main" or (name == "article" and not content["article"]) or token.start() in kept
+            named = not own and _surrounds(token[4])
+            if name in SKIPPED or (name == "header" and not inside) or named or _hidden(token[4]):
                 skipped, depth = name, 1
                 in_link = False
         if name in INLINE:

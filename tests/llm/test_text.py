@@ -182,6 +182,20 @@ def test_short_and_foreign_articles_without_a_mark_are_found():
     assert html_text.main_text(menu + "<p>(c) Me</p>") == ""
 
 
+def test_class_words_do_not_drop_what_holds_the_article():
+    text = "<p>The first part.</p><p>The second part.</p>"
+    comments = "<div class=comments><article class=comment><p>I do not agree.</p></article></div>"
+    for page in (
+        f"<div class='page with-sidebar'><div class=sidebar>Side</div><article>{text}</article>{comments}</div>",
+        f"<div class=related><article>Card</article></div><main class='has-sidebar'>{text}</main>{comments}",
+        f"<main><div class='share-bar-on'><article class='post comments-open'>{text}{comments}</article></div></main>",
+        f"<article class='post comments-open'>{text}<article class=comment>No.</article></article>",
+    ):
+        assert html_text.main_text(page) == "The first part.\nThe second part."
+    plain = f"<div class='page with-sidebar'><h1>A title of the page</h1>{text * 3}</div>"
+    assert html_text.main_text(plain).count("part.") == 6
+
+
 def test_url_rules_reach_aliases(spark):
     canonical = '<link href="{}" rel="canonical">'
     rows = [
