@@ -93,28 +93,31 @@ def _mark(text: str, host: str) -> Column:
 
 
 def common_lines(lines: DataFrame) -> DataFrame:
-    """Boilerplate among the lines (``line, fingerprint``) of documents: ``line``.
+    """Boilerplate among the lines (``line, fingerprint, _id``) of documents: ``line, first``.
 
-    Near copies of a document count once, however many there are.
+    Near copies of a document count once, however many there are. ``first`` is the smallest
+    key of a document with the line.
     """
-    often = lines.groupBy("line").agg(F.count_distinct("fingerprint").alias("n")).where(F.col("n") > MAX_LINE_DOCS)
-    often = stage(often.select("line"), "frequent_lines")
+    often = lines.groupBy("line").agg(F.count_distinct("fingerprint").alias("n"), F.min("_id").alias("first"))
+    often = stage(often.where(F.col("n") > MAX_LINE_DOCS).select("line", "first"), "frequent_lines")
+    lines = lines.select("line", "fingerprint")
     roots = near_copies(lines.select("fingerprint").distinct()).withColumnRenamed("node", "fingerprint")
-    return (
+    common = (
         lines.join(often, "line", "left_semi")
         .distinct()
         .join(roots, "fingerprint", "left")
         .groupBy("line")
         .agg(F.count_distinct(F.coalesce("root", "fingerprint")).alias("n"))
         .where(F.col("n") > MAX_LINE_DOCS)
-        .select("line")
     )
+    return often.join(common, "line", "left_semi")
 
 
 def boilerplate_of(docs: DataFrame, text: str, host: str, key: str) -> DataFrame:
     """``_id, _mark, _lines, _lost``: each document's boilerplate lines and the words in them.
 
-    Documents without such lines have no row.
+    Documents without such lines have no row. The first document with a line keeps it: copies
+    may differ too much to be known as near copies, and one of them has to stay whole.
     """
     lines = F.transform(
         _lines(text),
@@ -132,9 +135,10 @@ def boilerplate_of(docs: DataFrame, text: str, host: str, key: str) -> DataFrame
         "lines",
     )
     held = held.select("_id", "_mark", "fingerprint", F.explode("lines").alias("l")).select("*", "l.line")
-    common = stage(common_lines(held.select("line", "fingerprint")), "common_lines")
+    common = stage(common_lines(held.select("line", "fingerprint", "_id")), "common_lines")
     # A set, as repeated rows bring the same lines again.
-    found = held.join(common, "line").groupBy("_id", "_mark").agg(F.collect_set("l").alias("found"))
+    found = held.join(common, "line").where(F.coalesce(F.col("_id") != F.col("first"), F.lit(True)))
+    found = found.groupBy("_id", "_mark").agg(F.collect_set("l").alias("found"))
     return found.select(
         "_id",
         "_mark",

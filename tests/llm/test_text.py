@@ -66,11 +66,19 @@ def test_one_whole_document_of_many_near_copies_stays(spark):
     assert sum(r.doc_id >= 100 for r in kept) == 40
 
 
+def test_one_of_many_loose_copies_stays_whole(spark):
+    story = [prose(900 + i, 20) for i in range(10)]
+    rows = [(i, "\n".join([*story, prose(i, 60)]), "a") for i in range(40)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    assert rows[0][1] in {r.text for r in quality.keep_good_documents(docs).collect()}
+
+
 def test_boilerplate_of_any_length_goes_from_hosts_of_any_size(spark):
     licence = prose(1, 100)  # in 5 % of the documents
     rows = [(i, prose(10 + i, 300) + (f"\n{licence}" if i < 15 else ""), "a") for i in range(300)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
-    assert {r.doc_id: r.text for r in quality.keep_good_documents(docs).collect()} == {i: prose(10 + i, 300) for i in range(300)}
+    kept = {r.doc_id: r.text for r in quality.keep_good_documents(docs).collect()}
+    assert kept == {i: prose(10 + i, 300) for i in range(300)} | {0: rows[0][1]}  # the first one keeps it
 
 
 # Mixing -------------------------------------------------------------------------
