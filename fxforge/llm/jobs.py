@@ -18,6 +18,7 @@ from fxforge.llm import (
     toxicity,
     url_filter,
     vector_search,
+    whitening,
 )
 from fxforge.llm.batches import bound_text_batches
 from fxforge.sources.tables import read_table
@@ -113,6 +114,11 @@ def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     return vector_search.nearest_neighbours(vectors, F.col("vec_id") % 100 == 0)
 
 
+def whitened_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Four whitened components of every vector."""
+    return whitening.whiten(read_table(spark, tables_dir, "embeddings"))
+
+
 def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What remains of every document without strings of 400 bytes that occur elsewhere."""
     cut = suffix_dedup.remove_repeats(read_texts(spark, tables_dir, "documents").select("doc_id", "text"))
