@@ -18,9 +18,11 @@ from fxforge.llm import (
     toxicity,
     url_filter,
     vector_search,
+    warc,
     whitening,
 )
 from fxforge.llm.batches import bound_text_batches
+from fxforge.session import new_run_dir
 from fxforge.sources.tables import read_table
 
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
@@ -119,6 +121,22 @@ def whitened_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     return whitening.whiten(read_table(spark, tables_dir, "embeddings"))
 
 
+def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What the index says of every crawled page after all were written to new archives."""
+    folder = f"{new_run_dir(spark, 'crawl')}/archives"
+    warc.write_archives(read_texts(spark, tables_dir, "pages"), folder)
+    return warc.capture_index(spark, folder).select(
+        F.when(F.col("record_id") != "", F.col("record_id").cast("long")).alias("page_id"),
+        "payload_bytes",
+        "payload_digest",
+        "record_type",
+        F.col("refers_to").cast("long").alias("refers_to"),
+        "url_key",
+        "range",
+        "place",
+    )
+
+
 def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What remains of every document without strings of 400 bytes that occur elsewhere."""
     cut = suffix_dedup.remove_repeats(read_texts(spark, tables_dir, "documents").select("doc_id", "text"))
