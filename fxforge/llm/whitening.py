@@ -85,7 +85,8 @@ def _summed(grid: DataFrame, part: Callable[[np.ndarray], np.ndarray], kind: str
         for frame in frames:
             for row, entries in zip(frame["row"], frame["entries"]):
                 totals[row] = totals[row] + entries if row in totals else entries
-        yield pd.DataFrame({"row": np.array(list(totals), np.int32), "entries": list(totals.values())})
+        if totals:
+            yield pd.DataFrame({"row": np.array(list(totals), np.int32), "entries": list(totals.values())})
 
     rows = grid.mapInPandas(of_task, schema).repartition("row").mapInPandas(of_rows, schema).collect()
     return np.array([r["entries"] for r in sorted(rows, key=lambda r: r["row"])])

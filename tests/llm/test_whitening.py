@@ -70,6 +70,18 @@ def test_components_without_variance(spark):
     assert whitening.whiten(one.where("x > 5")).collect() == []
 
 
+def test_sums_with_more_tasks_than_rows(spark):
+    grid = spark.createDataFrame([([1, 2],), ([3, -5],)], "x array<long>")
+    kept = {name: spark.conf.get(name) for name in ("spark.sql.shuffle.partitions", "spark.sql.adaptive.coalescePartitions.enabled")}
+    spark.conf.set("spark.sql.shuffle.partitions", 20)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        assert whitening._summed(grid, lambda x: x.T @ x, "long").tolist() == [[10, -13], [-13, 29]]
+    finally:
+        for name, value in kept.items():
+            spark.conf.set(name, value)
+
+
 def test_deviations_beyond_64_bits():
     big = whitening.Whitening(3, np.array([2**40, 0]), np.eye(2), np.ones(2), np.ones(2))
     assert big.deviations(np.array([[2**30, 5], [0, 0]])) == [None, None]
