@@ -7,8 +7,7 @@ from pyspark.sql import functions as F
 
 from fxforge.jobs.rates import _FACT_WITH, Feeds
 from fxforge.plans import marts, staging, warehouse
-from fxforge.plans.publish import write_table
-from fxforge.session import warehouse_path
+from fxforge.plans.publish import publish_table
 from fxforge.sources.tables import read_table
 
 # Currencies of the transactions, by user number.
@@ -43,7 +42,7 @@ def convert_to_usd(transactions: DataFrame, quotes: DataFrame) -> DataFrame:
     )
     day, in_usd = F.to_date("ts"), F.col("currency") == "USD"
     rated = transactions.join(
-        F.broadcast(days), (F.col("currency") == F.col("_currency")) & (F.least(day, last_day) == F.col("_day")), "left"
+        F.broadcast(days), (F.col("currency") == F.col("_currency")) & (F.when(day > last_day, last_day).otherwise(day) == F.col("_day")), "left"
     )
     return rated.withColumns(
         {
@@ -131,7 +130,7 @@ def currency_versions(currencies_raw: DataFrame, allowed: list[str] = staging.AL
 def dim_currency_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The currency dimension with its history, stored as a table."""
     versions = currency_versions(Feeds(spark, tables_dir).currencies)
-    return write_table(versions, warehouse_path(spark, "core", "dim_currency_history"))
+    return publish_table(versions, "core", "dim_currency_history")
 
 
 # Cross rates -----------------------------------------------------------------------

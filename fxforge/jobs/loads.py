@@ -15,8 +15,8 @@ from fxforge.jobs import rates as _rates
 from fxforge.jobs.checks import Rule
 from fxforge.jobs.rates import Feeds
 from fxforge.plans import load, marts
-from fxforge.plans.publish import stage, write_table
-from fxforge.session import new_run_dir, warehouse_path
+from fxforge.plans.publish import Release, publish_table, stage
+from fxforge.session import new_run_dir
 from fxforge.sources.tables import read_table
 
 
@@ -103,40 +103,43 @@ GATE_RULES = checks.staged_not_null_rules(Rule(error_if=">100")) | {
 }
 
 
+def add_marts(release: Release, fact: DataFrame, pairs: DataFrame) -> None:
+    """Build the five marts from a stored fact and add them to a release."""
+    daily = release.add(marts.mart_daily_rates(fact, pairs), "marts", "mart_daily_rates")
+    for name, rows in {
+        "mart_rate_changes": marts.mart_rate_changes(daily),
+        "mart_rolling_averages": marts.mart_rolling_averages(daily),
+        "mart_monthly_snapshots": marts.mart_monthly_snapshots(fact, pairs),
+        "mart_currency_strength_index": marts.mart_currency_strength(daily),
+    }.items():
+        release.add(rows, "marts", name)
+
+
 def build_check_publish(
     spark: SparkSession, tables_dir: str, rules: dict[str, Rule] = BUILD_RULES
 ) -> tuple[DataFrame, dict[str, DataFrame] | None]:
     """Build every layer aside, run the default checks, and publish if none of them fails.
 
-    Returns the stored check report and the published tables by 'schema.table', or None
-    if a check failed: then the tables of the last good run stay as they are.
+    All tables appear in one release: whatever stops a build, readers keep those of the last
+    good run. Returns the stored check report and the published tables by 'schema.table', or
+    None if a check failed.
     """
     layers = {name: stage(rows, name) for name, rows in checks.built_layers(spark, tables_dir).items()}
-    report = write_table(
-        checks.judge_checks(checks.suite_failures(layers), rules), warehouse_path(spark, "quality", "check_results")
-    )
+    report = publish_table(checks.judge_checks(checks.suite_failures(layers), rules), "quality", "check_results")
     for row in report.where("status != 'pass'").collect():  # of 27
         log.warning("%s: %s.%s.%s has %s failures", row.status, row.table_name, row.check_name, row.column_name, row.failures)
     if not report.where("status = 'fail'").isEmpty():
         return report, None
 
-    published = {}
-    for schema, names in SCHEMAS.items():
-        for name in names:
-            if name == "fact_exchange_rates":
-                published[f"{schema}.{name}"] = _rates.write_fact(layers[name], warehouse_path(spark, schema, name))
-            else:
-                published[f"{schema}.{name}"] = write_table(layers[name], warehouse_path(spark, schema, name))
-    fact = published["core.fact_exchange_rates"]
-    daily = published["marts.mart_daily_rates"] = _rates.mart_daily_rates(spark, tables_dir, fact)
-    for name, rows in {
-        "mart_rate_changes": marts.mart_rate_changes(daily),
-        "mart_rolling_averages": marts.mart_rolling_averages(daily),
-        "mart_currency_strength_index": marts.mart_currency_strength(daily),
-    }.items():
-        published[f"marts.{name}"] = write_table(rows, warehouse_path(spark, "marts", name))
-    published["marts.mart_monthly_snapshots"] = _rates.mart_monthly_snapshots(spark, tables_dir, fact)
-    return report, published
+    with Release(spark) as release:
+        for schema, names in SCHEMAS.items():
+            for name in names:
+                if name == "fact_exchange_rates":
+                    fact = _rates.add_fact(release, layers[name])
+                else:
+                    release.add(layers[name], schema, name)
+        add_marts(release, fact, Feeds(spark, tables_dir).pairs())
+    return report, release.tables
 
 
 def full_refresh_build(spark: SparkSession, tables_dir: str) -> DataFrame:

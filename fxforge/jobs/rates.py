@@ -1,8 +1,8 @@
 """Rate warehouse jobs over a folder of landed tables.
 
 Each job takes the session and the folder that holds the landed Parquet
-tables and returns a DataFrame. Jobs that publish a table write it to its place in the
-warehouse (``session.warehouse_path``), where each run replaces the one before, and
+tables and returns a DataFrame. Jobs that publish a table store it in the warehouse under
+its schema and name, where readers (``publish.read_published``) find the newest version, and
 return the stored table.
 """
 
@@ -16,8 +16,7 @@ from pyspark.sql import functions as F
 
 from fxforge.functions.keys import NULL_KEY_TOKEN
 from fxforge.plans import marts, staging, warehouse
-from fxforge.plans.publish import assert_same_schema, write_table
-from fxforge.session import warehouse_path
+from fxforge.plans.publish import Release, assert_same_schema, publish_table, read_published
 from fxforge.sources import payloads
 from fxforge.sources.tables import read_table, spread_for_parsing
 
@@ -154,7 +153,7 @@ def uncovered_rate_days(spark: SparkSession, tables_dir: str) -> DataFrame:
 def dim_date(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The day dimension; landed rate days it does not cover are written as a report table."""
     report = uncovered_rate_days(spark, tables_dir)
-    stored = write_table(report, warehouse_path(spark, "quality", "dim_date_uncovered_days"))
+    stored = publish_table(report, "quality", "dim_date_uncovered_days")
     outside = stored.agg(F.count(F.lit(1)).alias("days"), F.sum("n_rates").alias("rates")).first()
     if outside["days"]:
         log.warning(
@@ -164,13 +163,12 @@ def dim_date(spark: SparkSession, tables_dir: str) -> DataFrame:
     return warehouse.dim_date(spark)
 
 
-def write_fact(fact: DataFrame, path: str, mode: str = "overwrite") -> DataFrame:
-    """Store the fact partitioned by month, failing on schema drift of an existing table."""
-    with_month = fact.withColumn(
-        warehouse.FACT_PARTITION, (F.col("date_key") / 100).cast("int")
-    )
-    assert_same_schema(fact.sparkSession, path, with_month.schema, ignore=(warehouse.FACT_PARTITION,))
-    stored = write_table(with_month, path, partition_by=[warehouse.FACT_PARTITION], mode=mode)
+def add_fact(release: Release, fact: DataFrame) -> DataFrame:
+    """Add the fact, partitioned by month; fails before writing if the published one has another schema."""
+    with_month = fact.withColumn(warehouse.FACT_PARTITION, (F.col("date_key") / 100).cast("int"))
+    published = read_published(release.spark, "core", "fact_exchange_rates")
+    assert_same_schema(published, with_month.schema, ignore=(warehouse.FACT_PARTITION,))
+    stored = release.add(with_month, "core", "fact_exchange_rates", partition_by=[warehouse.FACT_PARTITION])
     return stored.select(*warehouse.FACT_COLUMNS)
 
 
@@ -179,7 +177,8 @@ def fact_exchange_rates(spark: SparkSession, tables_dir: str, as_of: dt.datetime
 
     Fails before writing if the fact that is already stored has another schema.
     """
-    return write_fact(Feeds(spark, tables_dir).fact(as_of), warehouse_path(spark, "core", "fact_exchange_rates"))
+    with Release(spark) as release:
+        return add_fact(release, Feeds(spark, tables_dir).fact(as_of))
 
 
 # Marts ----------------------------------------------------------------------
@@ -193,7 +192,7 @@ def daily_rates(spark: SparkSession, tables_dir: str, fact: DataFrame | None = N
 
 
 def _publish_mart(rows: DataFrame, name: str) -> DataFrame:
-    return write_table(rows, warehouse_path(rows.sparkSession, "marts", name))
+    return publish_table(rows, "marts", name)
 
 
 def mart_daily_rates(spark: SparkSession, tables_dir: str, fact: DataFrame | None = None) -> DataFrame:

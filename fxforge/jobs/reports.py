@@ -11,8 +11,7 @@ from fxforge.jobs import rates as _rates
 from fxforge.jobs.rates import Feeds
 from fxforge.operators import calendar as C
 from fxforge.plans import marts, staging, warehouse
-from fxforge.plans.publish import stage, write_table
-from fxforge.session import warehouse_path
+from fxforge.plans.publish import publish_table, stage
 from fxforge.sources import payloads
 from fxforge.sources.tables import read_table
 
@@ -73,7 +72,7 @@ def payload_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Landed payloads that cannot yield rates, written to their own table."""
     f = Feeds(spark, tables_dir)
     rows = quarantine_rows(f.latest, f.historical, f.timeseries)
-    return write_table(rows, warehouse_path(spark, "quality", "payload_quarantine"))
+    return publish_table(rows, "quality", "payload_quarantine")
 
 
 # Late rates ---------------------------------------------------------------------

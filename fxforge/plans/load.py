@@ -1,25 +1,22 @@
 """Incremental fact loads and keyed upserts on partitioned Parquet tables.
 
 The fact is stored partitioned by month, and an upsert rewrites only the months it
-touches. Their merged rows are first written in full to a folder next to the table, then
-copied over those partitions. A load that is stopped during the copy leaves the folder
-behind, and the next load repeats the copy before it reads the table. One writer at a
-time. Rows are grouped by month before each write, so a month is one file; a month of the
+touches, as a new version of them (``publish.save_partitions``). A load that is stopped
+leaves the fact as it was, and the next load does its work again. One writer at a time.
+Rows are grouped by month before each write, so a month is one file; a month of the
 fact is bounded by pairs x days, whatever the volume of quotes.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fxforge.functions.dates import wall_clock
 from fxforge.plans import staging, warehouse
-from fxforge.plans.publish import assert_same_schema, read_current, stage, table_exists, write_version
-from fxforge.sources import files
+from fxforge.plans.publish import assert_same_schema, read_partitions, read_saved, save_partitions, save_table, stage
 
 PARTITION = warehouse.FACT_PARTITION
 
@@ -28,71 +25,37 @@ def month_of(date_key: Column) -> Column:
     return (date_key / 100).cast("int")
 
 
-def read_fact(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path)
+def read_fact(spark: SparkSession, path: str) -> DataFrame | None:
+    """The stored fact with its partition column; None if nothing has been loaded yet."""
+    return read_partitions(spark, path, PARTITION)
 
 
 def stored_fact(spark: SparkSession, path: str) -> DataFrame:
     """Public columns of a stored fact; no rows if nothing has been loaded yet."""
-    if not table_exists(spark, path):
+    stored = read_fact(spark, path)
+    if stored is None:
         return spark.createDataFrame([], warehouse.FACT_SCHEMA)
-    return read_fact(spark, path).select(*warehouse.FACT_COLUMNS)
+    return stored.select(*warehouse.FACT_COLUMNS)
 
 
 def high_water_mark(spark: SparkSession, path: str) -> dt.datetime | None:
     """Greatest stored rate_timestamp, or None for an absent or empty table."""
-    if not table_exists(spark, path):
-        return None
-    return read_fact(spark, path).agg(F.max("rate_timestamp")).first()[0]
-
-
-def _merges(path: str) -> str:
-    return f"{path.rstrip('/')}__merges"
-
-
-def _copy_over(spark: SparkSession, path: str, merged: str) -> None:
-    """Copy written months over the table's; doing it again changes nothing."""
-    (
-        spark.read.parquet(merged)
-        .repartition(PARTITION)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(PARTITION)
-        .parquet(path)
-    )
-    files.touch(spark, f"{merged}.applied")
-
-
-def finish_stopped_merge(spark: SparkSession, path: str) -> None:
-    """Repeat the copy of a merge that was written in full but not copied in full."""
-    names = files.names_in(spark, _merges(path))
-    for name in names:
-        merged = f"{_merges(path)}/{name}"
-        if not name.endswith(".applied") and f"{name}.applied" not in names and files.exists(spark, f"{merged}/_SUCCESS"):
-            _copy_over(spark, path, merged)
-
-
-def replace_partitions(spark: SparkSession, path: str, rows: DataFrame) -> None:
-    """Overwrite exactly the month partitions present in ``rows`` (which carry ``rate_month``)."""
-    merged = f"{_merges(path)}/{uuid.uuid4().hex}"
-    rows.repartition(PARTITION).write.partitionBy(PARTITION).parquet(merged)
-    _copy_over(spark, path, merged)
-    files.remove(spark, merged)
-    files.remove(spark, f"{merged}.applied")
+    return stored_fact(spark, path).agg(F.max("rate_timestamp")).first()[0]
 
 
 def upsert_on_key(spark: SparkSession, path: str, incoming: DataFrame, key: str = "rate_key") -> None:
     """Insert or replace rows by ``key``, rewriting only the touched month partitions."""
     # Written once: the merge reads the rows several times, and they come from raw payloads.
     incoming = stage(incoming.withColumn(PARTITION, month_of(F.col("date_key"))), "incoming")
-    assert_same_schema(spark, path, incoming.schema, ignore=(PARTITION,))
+    stored = read_fact(spark, path)
+    assert_same_schema(stored, incoming.schema, ignore=(PARTITION,))
     if incoming.isEmpty():
         return
-    if table_exists(spark, path):
+    if stored is not None:
         touched = incoming.select(PARTITION).distinct()
-        existing = read_fact(spark, path).join(F.broadcast(touched), PARTITION, "left_semi")
+        existing = stored.join(F.broadcast(touched), PARTITION, "left_semi")  # months of the calendar
         incoming = existing.join(incoming.select(key), key, "left_anti").unionByName(incoming)
-    replace_partitions(spark, path, incoming)
+    save_partitions(incoming, path, PARTITION)
 
 
 def replace_days_from(spark: SparkSession, path: str, incoming: DataFrame, first_day_key: int) -> None:
@@ -102,14 +65,14 @@ def replace_days_from(spark: SparkSession, path: str, incoming: DataFrame, first
     the stored rows before it are kept.
     """
     incoming = stage(incoming.withColumn(PARTITION, month_of(F.col("date_key"))), "incoming")
-    assert_same_schema(spark, path, incoming.schema, ignore=(PARTITION,))
+    stored = read_fact(spark, path)
+    assert_same_schema(stored, incoming.schema, ignore=(PARTITION,))
     if incoming.isEmpty():
         return
-    if table_exists(spark, path):
+    if stored is not None:
         in_first_month = F.col(PARTITION) == first_day_key // 100
-        kept = read_fact(spark, path).where(in_first_month & (F.col("date_key") < first_day_key))
-        incoming = kept.unionByName(incoming)
-    replace_partitions(spark, path, incoming)
+        incoming = stored.where(in_first_month & (F.col("date_key") < first_day_key)).unionByName(incoming)
+    save_partitions(incoming, path, PARTITION)
 
 
 def staged_fact(
@@ -140,7 +103,7 @@ def staged_fact(
 def _check_stored_schema(spark: SparkSession, path: str, fact: DataFrame) -> None:
     """Fail before reading anything else when the stored fact's schema has drifted."""
     expected = fact.withColumn(PARTITION, month_of(F.col("date_key"))).schema
-    assert_same_schema(spark, path, expected, ignore=(PARTITION,))
+    assert_same_schema(read_fact(spark, path), expected, ignore=(PARTITION,))
 
 
 def load_strict(
@@ -158,7 +121,6 @@ def load_strict(
     only rows newer than the stored maximum timestamp and upsert them on
     rate_key. Quotes at or before the mark that were never loaded stay out.
     """
-    finish_stopped_merge(spark, path)
     everything = staged_fact(latest, historical, timeseries, pairs, loaded_at)
     _check_stored_schema(spark, path, everything)
     mark = high_water_mark(spark, path)
@@ -184,7 +146,6 @@ def load_with_lookback(
     Days from (date of the mark - lookback) on are recomputed from all
     payload rows and replace what is stored; earlier days stay untouched.
     """
-    finish_stopped_merge(spark, path)
     everything = staged_fact(latest, historical, timeseries, pairs, loaded_at)
     _check_stored_schema(spark, path, everything)
     mark = high_water_mark(spark, path)
@@ -238,18 +199,18 @@ FRESHNESS_SCHEMA = "pipeline_name string, last_updated_at timestamp_ntz, status
 
 
 def read_audit(spark: SparkSession, path: str) -> DataFrame:
-    """Current audit rows: the newest complete version of the table."""
-    return read_current(spark, path, FRESHNESS_SCHEMA)
+    """Current audit rows; none if the table was never written."""
+    stored = read_saved(spark, path)
+    return spark.createDataFrame([], FRESHNESS_SCHEMA) if stored is None else stored
 
 
-def write_audit(spark: SparkSession, path: str, rows: DataFrame) -> DataFrame:
-    """Store ``rows`` as a new version of the audit table (see ``write_version``)."""
-    return write_version(spark, path, rows.select(*FRESHNESS_COLUMNS), FRESHNESS_SCHEMA)
+def write_audit(rows: DataFrame, path: str) -> DataFrame:
+    """Store ``rows`` as the new content of the audit table."""
+    return save_table(rows.select(*FRESHNESS_COLUMNS), path)
 
 
 def freshness_upsert(spark: SparkSession, path: str, runs: DataFrame, seed: DataFrame | None = None) -> DataFrame:
     """Create the audit table if absent (from ``seed`` rows when given), then fold ``runs`` into it."""
-    if not table_exists(spark, path) and seed is not None:
-        write_audit(spark, path, seed)
-    merged = fold_freshness(read_audit(spark, path), runs)
-    return write_audit(spark, path, merged)
+    if seed is not None and read_saved(spark, path) is None:
+        write_audit(seed, path)
+    return write_audit(fold_freshness(read_audit(spark, path), runs), path)

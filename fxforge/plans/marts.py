@@ -7,7 +7,9 @@ bounded by the calendar, not by the volume of quotes.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fxforge.plans.warehouse import day_of_date_key
@@ -160,7 +162,11 @@ def mart_monthly_snapshots_by_month(fact: DataFrame, pairs: DataFrame) -> DataFr
 
 
 def mart_currency_strength(daily: DataFrame, quotes: list[str] = STRENGTH_QUOTES) -> DataFrame:
-    """Daily strength of each base: mean rate against each quote, overall mean, rank within the day."""
+    """Daily strength of each base: mean rate against each quote, overall mean, rank within the day.
+
+    Ranks compare unrounded means. A base has one rate per quote and day, and these are added
+    in the order of ``quotes``, so that equal rates give equal means on every run.
+    """
     parts = F.split(F.col("currency_pair"), "/", 2)
     kept = daily.select(
         "rate_date",
@@ -168,22 +174,24 @@ def mart_currency_strength(daily: DataFrame, quotes: list[str] = STRENGTH_QUOTES
         parts.getItem(1).alias("quote"),
         "avg_rate",
     ).where(F.col("quote").isin(quotes))
-    per_quote = [
-        rounded_mean(F.when(F.col("quote") == q, F.col("avg_rate")), 6).alias(f"avg_rate_vs_{q.lower()}")
-        for q in quotes
-    ]
-    agg = kept.groupBy("rate_date", "currency_code").agg(
-        rounded_mean("avg_rate", 6).alias("strength_index"),
-        F.round(F.avg("avg_rate"), NOISE_DIGITS).alias("_index"),
-        *per_quote,
+    rate_against = {q: F.when(F.col("quote") == q, F.col("avg_rate")) for q in quotes}
+    found = kept.groupBy("rate_date", "currency_code").agg(
         F.count_distinct("quote").alias("num_pairs_calculated"),
+        *[F.coalesce(F.sum(rate), F.lit(0.0)).alias(f"_sum_{q}") for q, rate in rate_against.items()],
+        *[F.count(rate).alias(f"_n_{q}") for q, rate in rate_against.items()],
     )
+    total, count = (reduce(Column.__add__, [F.col(f"{of}{q}") for q in quotes]) for of in ("_sum_", "_n_"))
+    index = F.try_divide(total, count)
     rank = F.rank().over(Window.partitionBy("rate_date").orderBy(F.col("_index").desc_nulls_last()))
-    return agg.select(
+
+    def rounded(mean):
+        return F.round(F.round(mean, NOISE_DIGITS), 6)
+
+    return found.withColumn("_index", index).select(
         "rate_date",
         "currency_code",
-        "strength_index",
-        *[f"avg_rate_vs_{q.lower()}" for q in quotes],
+        rounded(F.col("_index")).alias("strength_index"),
+        *[rounded(F.try_divide(f"_sum_{q}", f"_n_{q}")).alias(f"avg_rate_vs_{q.lower()}") for q in quotes],
         F.col("num_pairs_calculated").cast("long").alias("num_pairs_calculated"),
         rank.cast("int").alias("strength_rank"),
     )

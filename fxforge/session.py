@@ -60,16 +60,16 @@ def shared_dir(spark: SparkSession) -> str:
     return location.rstrip("/")
 
 
-def warehouse_path(spark: SparkSession, schema: str, table: str) -> str:
-    """Where a published table lives: the same place on every run.
+def warehouse_root(spark: SparkSession) -> str:
+    """The folder of the published tables: the same on every run.
 
-    The root is ``spark.fxforge.warehouse``, or else a folder in the one that
+    It is named by ``spark.fxforge.warehouse``, or else lies in the folder that
     ``spark.checkpoint.dir`` names.
     """
     root = spark.conf.get("spark.fxforge.warehouse", None)
     if not root:
         root = f"{(spark.conf.get('spark.checkpoint.dir', None) or shared_dir(spark)).rstrip('/')}/fxforge/warehouse"
-    return f"{root.rstrip('/')}/{schema}/{table}"
+    return root.rstrip("/")
 
 
 def new_run_dir(spark: SparkSession, purpose: str) -> str:

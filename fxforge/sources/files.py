@@ -1,4 +1,4 @@
-"""Small marker files and folder listings on any storage that Spark can reach."""
+"""Looking up names of files and folders on any storage that Spark can reach."""
 
 from __future__ import annotations
 
@@ -19,14 +19,3 @@ def names_in(spark: SparkSession, folder: str) -> list[str]:
     """Names of the entries of a folder, sorted; none if it does not exist."""
     system, location = _open(spark, folder)
     return sorted(s.getPath().getName() for s in system.listStatus(location)) if system.exists(location) else []
-
-
-def touch(spark: SparkSession, path: str) -> None:
-    system, location = _open(spark, path)
-    system.create(location, True).close()
-
-
-def remove(spark: SparkSession, path: str) -> None:
-    """Remove a file or folder. Only for what the caller made in the same run."""
-    system, location = _open(spark, path)
-    system.delete(location, True)

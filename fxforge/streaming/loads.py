@@ -18,8 +18,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from fxforge.jobs.reports import quarantine_rows
 from fxforge.plans import staging, warehouse
-from fxforge.plans.load import PARTITION, finish_stopped_merge, month_of, replace_partitions
-from fxforge.plans.publish import stage, table_exists
+from fxforge.plans.load import PARTITION, month_of, read_fact
+from fxforge.plans.publish import save_partitions, stage, table_exists
 from fxforge.sources.payloads import RAW_PAYLOAD_SCHEMA
 
 SYNC_RUNS_SCHEMA = (
@@ -67,7 +67,6 @@ def merge_fact_batch(
     the daily order (newest timestamp, then source priority, then greatest
     rate); on a full tie the stored row stays. Only touched months are rewritten.
     """
-    finish_stopped_merge(spark, fact_path)
     feeds = {feed: batch.where(F.col("_feed") == feed).drop("_feed") for feed in FEEDS}
     codes = staging.ALLOWED_CURRENCIES
     keep = (
@@ -82,17 +81,17 @@ def merge_fact_batch(
     if incoming.isEmpty():
         return
     candidates = incoming
-    if table_exists(spark, fact_path):
-        touched = incoming.select(PARTITION).distinct()
-        stored = spark.read.parquet(fact_path).join(F.broadcast(touched), PARTITION, "left_semi")
-        candidates = stored.withColumn("_stored", F.lit(1)).unionByName(incoming)
+    stored = read_fact(spark, fact_path)
+    if stored is not None:
+        touched = F.broadcast(incoming.select(PARTITION).distinct())  # months of the calendar
+        candidates = stored.join(touched, PARTITION, "left_semi").withColumn("_stored", F.lit(1)).unionByName(incoming)
     priority = staging.source_priority(F.col("source_system"))
     order = F.struct(F.col("rate_timestamp"), priority, F.col("exchange_rate"), F.col("_stored"))
     columns = warehouse.FACT_COLUMNS + [PARTITION]
     best = candidates.groupBy("pair_key", "date_key").agg(
         F.max_by(F.struct(*columns), order).alias("_w")
     )
-    replace_partitions(spark, fact_path, best.select(*[F.col(f"_w.{c}").alias(c) for c in columns]))
+    save_partitions(best.select(*[F.col(f"_w.{c}").alias(c) for c in columns]), fact_path, PARTITION)
 
 
 def stream_fact_load(

@@ -10,7 +10,7 @@ import pytest
 
 from fxforge.jobs import calendar as calendar_jobs
 from fxforge.jobs import checks, loads, operations, rates, reports
-from fxforge.session import warehouse_path
+from fxforge.plans.publish import read_published
 
 
 @pytest.fixture(scope="module")
@@ -116,4 +116,4 @@ def test_full_build_publishes_what_the_single_jobs_compute(spark, data_dir):
     assert manifest["mart_monthly_snapshots"] == rates.mart_monthly_snapshots(spark, tables).count()
     assert manifest["mart_currency_strength_index"] == rates.mart_currency_strength(spark, tables).count()
     assert len(manifest) == 13
-    assert spark.read.parquet(warehouse_path(spark, "quality", "check_results")).count() == 27
+    assert read_published(spark, "quality", "check_results").count() == 27

@@ -4,6 +4,7 @@ from pyspark.sql import functions as F
 
 from fxforge.jobs.rates import Feeds
 from fxforge.plans import load, staging
+from fxforge.plans.publish import save_partitions
 from fxforge.sources.payloads import RAW_PAYLOAD_SCHEMA
 from fxforge.streaming import loads as S
 from tests.conftest import rows_of
@@ -41,13 +42,13 @@ def test_strict_high_water_mark_skips_late_quotes(spark, scratch):
     early = [t.where(F.col("extracted_at") < F.lit(LATE)) for t in (f.latest, f.historical, f.timeseries)]
     load.load_strict(spark, path, *early, f.pairs(), dt.datetime(2024, 3, 1, 7))
     load.load_strict(spark, path, f.latest, f.historical, f.timeseries, f.pairs(), dt.datetime(2024, 3, 3, 7))
-    stored = spark.read.parquet(path)
+    stored = load.stored_fact(spark, path)
     got = {(r.date_key, r.exchange_rate) for r in stored.collect()}
     # 03-01 09:00 (0.55) is at or before the mark 03-02 05:00 and is skipped; EUR/USD 03-02 10:00 is newer.
     assert got == {(20240301, 0.5), (20240302, 0.6), (20240302, 1.6), (20240303, None)}
     before = rows_of(stored.drop("loaded_at"))
     load.load_strict(spark, path, f.latest, f.historical, f.timeseries, f.pairs(), dt.datetime(2024, 3, 5))
-    assert rows_of(spark.read.parquet(path).drop("loaded_at")) == before
+    assert rows_of(load.stored_fact(spark, path).drop("loaded_at")) == before
 
 
 def test_lookback_load_matches_full_build_for_recent_days(spark, scratch):
@@ -57,7 +58,7 @@ def test_lookback_load_matches_full_build_for_recent_days(spark, scratch):
     early = [t.where(F.col("extracted_at") < F.lit(LATE)) for t in (f.latest, f.historical, f.timeseries)]
     load.load_strict(spark, path, *early, f.pairs(), dt.datetime(2024, 3, 1, 7))
     load.load_with_lookback(spark, path, f.latest, f.historical, f.timeseries, f.pairs(), dt.datetime(2024, 3, 3, 7), 1)
-    stored = spark.read.parquet(path).select(*FACT_VALUES)
+    stored = load.stored_fact(spark, path).select(*FACT_VALUES)
     assert rows_of(stored) == rows_of(full_fact(spark, folder))
 
 
@@ -74,7 +75,7 @@ def test_stream_fact_load_equals_batch_build_across_restarts(spark, scratch):
     for _ in range(2):
         q = S.stream_fact_load(spark, landing, fact_path, f"{scratch}/ckpt", pairs, max_files_per_trigger=1)
         q.awaitTermination()
-    streamed = spark.read.parquet(fact_path).select(*FACT_VALUES)
+    streamed = load.stored_fact(spark, fact_path).select(*FACT_VALUES)
     assert rows_of(streamed) == rows_of(full_fact(spark, folder))
 
 
@@ -86,9 +87,9 @@ def test_replayed_batch_changes_nothing(spark, scratch):
     batch = batch.unionByName(empty.withColumn("_feed", F.lit("historical")))
     path = f"{scratch}/fact"
     S.merge_fact_batch(spark, path, batch, pairs, dt.datetime(2024, 3, 4))
-    first = rows_of(spark.read.parquet(path))
+    first = rows_of(load.stored_fact(spark, path))
     S.merge_fact_batch(spark, path, batch, pairs, dt.datetime(2024, 3, 5))
-    assert rows_of(spark.read.parquet(path)) == first
+    assert rows_of(load.stored_fact(spark, path)) == first
 
 
 def test_quarantine_and_trigger_streams_are_idempotent(spark, scratch):
@@ -170,7 +171,7 @@ def test_load_fails_on_schema_drift(spark, scratch):
     f = Feeds(spark, folder)
     path = f"{scratch}/fact"
     drifted = spark.createDataFrame([(1, 20240301)], "rate_key int, date_key int")
-    drifted.withColumn(load.PARTITION, F.lit(202403)).write.partitionBy(load.PARTITION).parquet(path)
+    save_partitions(drifted.withColumn(load.PARTITION, F.lit(202403)), path, load.PARTITION)
     with pytest.raises(SchemaDriftError):
         load.load_strict(spark, path, f.latest, f.historical, f.timeseries, f.pairs(), dt.datetime(2024, 3, 4))
 
@@ -185,11 +186,11 @@ def test_stream_fact_load_with_files_arriving_in_two_waves(spark, scratch):
     pairs = Feeds(spark, folder).pairs()
     fact_path = f"{scratch}/stream_fact"
     S.stream_fact_load(spark, landing, fact_path, f"{scratch}/ckpt", pairs).awaitTermination()
-    first = {(r.date_key, r.exchange_rate) for r in spark.read.parquet(fact_path).collect()}
+    first = {(r.date_key, r.exchange_rate) for r in load.stored_fact(spark, fact_path).collect()}
     assert first == {(20240301, 0.5), (20240302, 0.6)}
     for feed, table in (("latest", "fx_latest_raw"), ("historical", "fx_historical_raw"), ("timeseries", "fx_timeseries_raw")):
         rows = spark.read.parquet(f"{folder}/{table}.parquet")
         rows.where(F.col("extracted_at") >= F.lit(LATE)).write.mode("append").parquet(landing[feed])
     S.stream_fact_load(spark, landing, fact_path, f"{scratch}/ckpt", pairs).awaitTermination()
-    streamed = spark.read.parquet(fact_path).select(*FACT_VALUES)
+    streamed = load.stored_fact(spark, fact_path).select(*FACT_VALUES)
     assert rows_of(streamed) == rows_of(full_fact(spark, folder))

@@ -13,9 +13,8 @@ from pyspark.sql import functions as F
 from fxforge.jobs import analysis, checks, loads, rates, reports
 from fxforge.jobs.checks import Rule
 from fxforge.jobs.rates import Feeds
-from fxforge.plans import load, marts
-from fxforge.plans.publish import SchemaDriftError, write_table
-from fxforge.session import warehouse_path
+from fxforge.plans import load, marts, publish
+from fxforge.plans.publish import Release, SchemaDriftError, publish_table, read_published
 from fxforge.sources import payloads
 from tests.conftest import rows_of
 from tests.landed import T0, currency, payload, scenario_tables, write_tables
@@ -39,8 +38,8 @@ def test_second_run_replaces_the_first(spark, scratch, warehouse):
     )
     assert rates.fact_exchange_rates(spark, one, as_of=dt.datetime(2024, 3, 9)).select("loaded_at").distinct().collect() == [(dt.datetime(2024, 3, 9),)]
     assert [r.exchange_rate for r in rates.fact_exchange_rates(spark, two).collect()] == [2.0]
-    assert spark.read.parquet(warehouse_path(spark, "core", "fact_exchange_rates")).count() == 1
-    write_table(spark.createDataFrame([(1,)], "rate_key int"), warehouse_path(spark, "core", "fact_exchange_rates"))
+    assert read_published(spark, "core", "fact_exchange_rates").count() == 1
+    publish_table(spark.createDataFrame([(1,)], "rate_key int"), "core", "fact_exchange_rates")
     with pytest.raises(SchemaDriftError):
         rates.fact_exchange_rates(spark, two)
 
@@ -49,11 +48,72 @@ def test_failing_check_publishes_nothing(spark, scratch, warehouse):
     folder = scenario_tables(spark, f"{scratch}/tables")
     built = {(r.schema_name, r.table_name): r.n_rows for r in loads.full_refresh_build(spark, folder).collect()}
     assert len(built) == 13 and built["core", "fact_exchange_rates"] == 3
-    marker = spark.createDataFrame([(1,)], "kept int")
-    write_table(marker, f"{warehouse}/marts/mart_daily_rates")
+    publish_table(spark.createDataFrame([(1,)], "kept int"), "marts", "mart_daily_rates")
     report, published = loads.build_check_publish(spark, folder, {"dim_date.unique.date_key": Rule(error_if="<1")})
     assert published is None and report.where("status = 'fail'").count() >= 1
-    assert spark.read.parquet(f"{warehouse}/marts/mart_daily_rates").columns == ["kept"]
+    assert read_published(spark, "marts", "mart_daily_rates").columns == ["kept"]
+
+
+def numbers(spark, *values, stop=False):
+    """A table of numbers; one that stops while its last partition is written."""
+    rows = spark.createDataFrame([(v, v // 100) for v in values], "v int, part int")
+    fail = F.when(F.col("v") == max(values), F.raise_error(F.lit("stopped"))).otherwise(F.col("v"))
+    return rows.withColumn("v", fail.cast("int")) if stop else rows
+
+
+def test_table_stays_readable_when_its_next_write_stops(spark, warehouse):
+    assert read_published(spark, "marts", "t") is None
+    for values in ([1, 2], [3]):
+        publish_table(numbers(spark, *values), "marts", "t")
+        with pytest.raises(Exception, match="stopped"):
+            publish_table(numbers(spark, 8, 9, stop=True), "marts", "t")
+        assert sorted(r.v for r in read_published(spark, "marts", "t").collect()) == values
+
+
+def test_tables_of_a_release_appear_together(spark, warehouse):
+    with Release(spark) as release:
+        release.add(numbers(spark, 1), "core", "fact")
+        release.add(numbers(spark, 1), "marts", "daily")
+    with pytest.raises(InterruptedError):
+        with Release(spark) as release:
+            assert release.add(numbers(spark, 2), "core", "fact").collect()[0].v == 2
+            raise InterruptedError
+    assert [read_published(spark, *name).collect()[0].v for name in (("core", "fact"), ("marts", "daily"))] == [1, 1]
+    publish_table(numbers(spark, 3), "marts", "daily")
+    assert [read_published(spark, *name).collect()[0].v for name in (("core", "fact"), ("marts", "daily"))] == [1, 3]
+
+
+def test_build_that_stops_between_two_tables_changes_none(spark, scratch, warehouse, monkeypatch):
+    folder = scenario_tables(spark, f"{scratch}/tables")
+    publish_table(numbers(spark, 1), "core", "dim_currency")
+    publish_table(numbers(spark, 1), "marts", "mart_monthly_snapshots")
+    add = Release.add
+
+    def stop_at_marts(release, rows, schema, table, partition_by=None):
+        if schema == "marts":
+            raise InterruptedError
+        return add(release, rows, schema, table, partition_by)
+
+    monkeypatch.setattr(Release, "add", stop_at_marts)
+    with pytest.raises(InterruptedError):
+        loads.full_refresh_build(spark, folder)
+    assert read_published(spark, "core", "dim_currency").columns == ["v", "part"]
+    assert read_published(spark, "core", "fact_exchange_rates") is None
+
+
+def test_partitions_are_replaced_all_at_once(spark, scratch, monkeypatch):
+    monkeypatch.setattr(publish, "MOST_PARTIAL", 3)
+    path = f"{scratch}/t"
+    assert publish.read_partitions(spark, path, "part") is None
+    held = {}
+    for step in range(9):
+        values = [100 * (step % 4) + step, 700 + step]
+        publish.save_partitions(numbers(spark, *values), path, "part")
+        held |= {v // 100: v for v in values}
+        with pytest.raises(Exception, match="stopped"):
+            publish.save_partitions(numbers(spark, 5, 100, 799, stop=True), path, "part")
+        assert {r.part: r.v for r in publish.read_partitions(spark, path, "part").collect()} == held
+        assert publish._parts(spark, path, "part")[1] <= 3
 
 
 def test_conditions(spark):
@@ -68,26 +128,51 @@ def checks_schema():
     return "table_name string, check_name string, column_name string, failures long"
 
 
-def test_merge_stopped_between_its_writes_is_finished_by_the_next_load(spark, scratch, monkeypatch):
+def test_load_repeats_the_work_of_a_stopped_one(spark, scratch, monkeypatch):
     folder = story(spark, f"{scratch}/tables")
     f, path = Feeds(spark, folder), f"{scratch}/fact"
     early = [t.where(F.col("extracted_at") < F.lit(LATE)) for t in (f.latest, f.historical, f.timeseries)]
     load.load_strict(spark, path, *early, f.pairs(), T0)
-    copy = load._copy_over
+    before = rows_of(load.stored_fact(spark, path))
+    write = publish.write_table
 
-    def stop(*_):
-        raise InterruptedError
+    def stop_before_it_is_finished(rows, folder, partition_by=None):
+        if partition_by:
+            rows.write.partitionBy(*partition_by).option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(folder)
+            raise InterruptedError
+        return write(rows, folder)
 
-    monkeypatch.setattr(load, "_copy_over", stop)
+    monkeypatch.setattr(publish, "write_table", stop_before_it_is_finished)
     with pytest.raises(InterruptedError):
         load.load_strict(spark, path, f.latest, f.historical, f.timeseries, f.pairs(), T0)
-    monkeypatch.setattr(load, "_copy_over", copy)
+    assert rows_of(load.stored_fact(spark, path)) == before
+    monkeypatch.setattr(publish, "write_table", write)
     load.load_strict(spark, path, f.latest, f.historical, f.timeseries, f.pairs(), T0)
     assert {(r.date_key, r.exchange_rate) for r in load.stored_fact(spark, path).collect()} == {
         (20240301, 0.5), (20240302, 0.6), (20240302, 1.6), (20240303, None)
     }
 
 
+def test_transactions_without_a_time_have_no_rate(spark):
+    """Made-up transactions; the newest rate must not stand in for a missing day."""
+    quotes = spark.createDataFrame([(DAY, "USD", "EUR", 0.5)], "rate_date date, base string, target string, exchange_rate double")
+    at = dt.datetime(2024, 3, 9, 12)
+    rows = [(None, 10.0, "EUR"), (None, 10.0, "USD"), (None, 10.0, None), (at, 10.0, "EUR"), (at, 10.0, "USD"), (at, 10.0, None),
+            (dt.datetime(2024, 2, 1), 10.0, "EUR")]
+    got = analysis.convert_to_usd(spark.createDataFrame(rows, "ts timestamp_ntz, amount double, currency string"), quotes)
+    assert [tuple(r)[3:] for r in got.collect()] == [
+        (None, None, None)] * 3 + [(DAY, 0.5, 20.0), (at.date(), 1.0, 10.0), (None, None, None), (None, None, None)]
+
+
+def test_ranks_compare_unrounded_indices(spark):
+    daily = spark.createDataFrame(
+        [(DAY, "INR/USD", 0.25), (DAY, "JPY/USD", 0.25 + 1e-12), (DAY, "CHF/EUR", 0.25), (DAY, "CAD/GBP", None)],
+        "rate_date date, currency_pair string, avg_rate double",
+    )
+    ranks = {r.currency_code: (r.strength_rank, r.strength_index) for r in marts.mart_currency_strength(daily).collect()}
+    assert ranks == {"JPY": (1, 0.25), "INR": (2, 0.25), "CHF": (2, 0.25), "CAD": (4, None)}
+
+
 def test_feeds_with_only_errors_give_an_empty_fact(spark, scratch, warehouse):
     folder = write_tables(spark, f"{scratch}/t", [payload("e", None, T0)], currencies=[currency("c", "USD", "Dollar", T0)])
     assert rates.fact_exchange_rates(spark, folder).count() == 0
