@@ -78,7 +78,11 @@ def read_rank_file(path: str) -> bytes:
 
 
 def overlapping_chunks(text: str, chunk_chars: int = CHUNK_CHARS) -> list[tuple[int, str]]:
-    """``(start, chunk)`` pairs; each chunk overlaps the next past a certain boundary."""
+    """``(start, chunk)`` pairs; each chunk overlaps the next past a certain boundary.
+
+    A run without white space that is longer than a chunk is in one chunk only, so that
+    the chunks together stay within a few times the text.
+    """
     chunks, start = [], 0
     while True:
         cut = start + chunk_chars
@@ -87,7 +91,7 @@ def overlapping_chunks(text: str, chunk_chars: int = CHUNK_CHARS) -> list[tuple[
             chunks.append((start, text[start:]))
             return chunks
         chunks.append((start, text[start : meeting.end() + 1]))
-        start = cut
+        start = cut if meeting.start() < cut + chunk_chars else meeting.start()
 
 
 def encode_chunk(encoder: PieceEncoder, start: int, chunk: str) -> dict:

@@ -22,6 +22,7 @@ from fxforge.llm import (
     whitening,
 )
 from fxforge.llm.batches import bound_text_batches
+from fxforge.plans.publish import stage
 from fxforge.session import new_run_dir
 from fxforge.sources.tables import read_table
 
@@ -81,7 +82,8 @@ def token_totals_by_context(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = read_texts(spark, tables_dir, "documents").select("text")
     encoded = bpe.encode_texts(docs, rank_file())
     lengths = encoded.select(bpe.token_count(F.col("token_ids")).alias("n_tokens"))
-    return token_counts.context_limit_totals(token_counts.length_histogram(lengths))
+    # Written once: the totals read the histogram three times, and it comes from encoding all texts.
+    return token_counts.context_limit_totals(stage(token_counts.length_histogram(lengths), "length_histogram"))
 
 
 def url_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -26,7 +26,8 @@ def _sizes(docs: DataFrame, text: str, source: str, key: str) -> DataFrame:
         {
             "_source": F.col(source),
             "_size": F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long"),
-            "_draw": F.xxhash64(F.col(key), F.lit(SEED)),
+            # With the text, so that rows without a key are spread too.
+            "_draw": F.xxhash64(F.col(key), F.col(text), F.lit(SEED)),
         }
     )
 
@@ -69,12 +70,14 @@ def _run(n_docs: Column) -> Column:
 def plan_mix(docs: DataFrame, text: str = "text", source: str = "source", key: str = "doc_id") -> DataFrame:
     """Add a ``mix`` struct: size, source_size, target (of the source), copies.
 
-    All other columns stay; one named ``mix`` is replaced. A NULL or empty text has
-    size 0, and rows without a source form a source. Repeated rows each take part.
+    All other columns stay, whatever their names; one named ``mix`` is replaced. A NULL or
+    empty text has size 0, and rows without a source form a source. Repeated rows each take part.
     Reruns give the same copies. Within a run, documents are ordered by size, so that
     the words taken come near the target however unequal the documents are.
     """
-    sized = _sizes(docs, text, source, key)
+    used = (text, source, key)
+    columns = [c for c in docs.columns if c != "mix"]
+    sized = _sizes(set_aside(docs.select(*[f"`{c}`" for c in columns]), *used), *used)
     sources = stage(
         source_targets(
             sized.groupBy(F.col("_source").alias("source")).agg(
@@ -100,20 +103,19 @@ def plan_mix(docs: DataFrame, text: str = "text", source: str = "source", key: s
         .drop("_of", "_n")
         .join(runs, same_source & (F.col("_run") == F.col("_part")))
     )
-    in_order = Window.partitionBy("_source", "_run").orderBy("_size", "_draw", F.xxhash64(text))
+    in_order = Window.partitionBy("_source", "_run").orderBy("_size", "_draw")
     rate = F.when(F.col("_source_size") > 0, F.col("_target") / F.col("_source_size")).otherwise(0.0)
     offset = F.pmod(F.xxhash64("_source", F.lit(SEED)), F.lit(1 << 20)) / (1 << 20)
     place = F.col("_before") + F.row_number().over(in_order)
     copies = F.floor(place * rate + offset) - F.floor((place - 1) * rate + offset)
-    return located.withColumn("_copies", F.least(copies, F.lit(MAX_REPEATS))).select(
-        *[F.col(f"`{c}`") for c in docs.columns if c != "mix"],
-        F.struct(
-            F.col("_size").alias("size"),
-            F.col("_source_size").alias("source_size"),
-            F.col("_target").alias("target"),
-            F.col("_copies").cast("int").alias("copies"),
-        ).alias("mix"),
+    mix = F.struct(
+        F.col("_size").alias("size"),
+        F.col("_source_size").alias("source_size"),
+        F.col("_target").alias("target"),
+        F.least(F.col("_copies"), F.lit(MAX_REPEATS)).cast("int").alias("copies"),
     )
+    planned = located.withColumn("_copies", copies).withColumn("mix", mix)
+    return put_back(planned, [*columns, "mix"], *used, "mix")
 
 
 def mix_documents(docs: DataFrame, text: str = "text", source: str = "source", key: str = "doc_id") -> DataFrame:

@@ -155,10 +155,12 @@ def judge_quality(docs: DataFrame, text: str = "text", host: str = "source", key
     those lines.
 
     A NULL text has no words and fails; rows without a host share one; repeated rows
-    are judged alike; an empty table gives an empty one. A column already named
-    ``quality`` is replaced.
+    are judged alike; an empty table gives an empty one. Other columns may have any
+    names; one already named ``quality`` is replaced.
     """
-    return _judge(docs, text, host, key).drop("_lines")
+    columns = [c for c in docs.columns if c != "quality"]
+    judged = _judge(set_aside(docs.select(*[f"`{c}`" for c in columns]), text, host, key), text, host, key)
+    return put_back(judged, [*columns, "quality"], text, host, key, "quality")
 
 
 def _judge(docs: DataFrame, text: str, host: str, key: str) -> DataFrame:

@@ -9,8 +9,9 @@ goes on with their number. What remains is dealt by key to blocks of bounded siz
 each block's repeated windows are found by a Burrows-Wheeler transform (``repeats``).
 
 A key that stands in very many different surroundings, such as a passage quoted all over
-the corpus, would fill a block without bound. The windows of its regions are keyed one by
-one by all of their bytes instead, so that equal ones are counted before they are dealt.
+the corpus, would fill a block without bound. The windows of its regions are keyed again by
+longer inner strings, which tell more surroundings apart, until every key fits its block. As
+long as a window itself, the inner string is all there is, and no surroundings are left.
 """
 
 from __future__ import annotations
@@ -27,11 +28,11 @@ from fxforge.llm.repeats import repeated_windows
 from fxforge.plans.publish import stage
 
 MIN_LENGTH = 400
-# Length of the strings that key a window, as a part of the window.
-KEY_PART = 4
+# Lengths of the strings that key a window, as shares of the window, from the first choice on.
+KEY_SHARES = (0.25, 0.5, 0.75, 0.9, 1)
 BLOCK_BYTES = 500_000
 # Different regions of one key that one block takes.
-CROWDED_BYTES = 4_000_000
+CROWDED_BYTES = 1_000_000
 
 REGION = StructType(
     [
@@ -45,45 +46,43 @@ REGION = StructType(
 SPAN = StructType([StructField("start", IntegerType()), StructField("stop", IntegerType())])
 
 
-def text_regions(text: str | None, length: int = MIN_LENGTH) -> dict[str, np.ndarray]:
+def text_regions(text: str | None, length: int, part: int, inside: list | None = None) -> dict[str, np.ndarray]:
     """Runs of windows with one key: key, hash of the run's bytes, first window, windows.
 
-    ``marks`` counts the places in the run where the key's string stands. A run can only
-    repeat windows of its own if there are several.
+    The key is the smallest hash of ``part`` bytes in a window. ``inside`` may name regions
+    outside of which no window counts. ``marks`` counts the places in the run where the key's
+    string stands. A run can only repeat windows of its own if there are several.
     """
     data = np.frombuffer((text or "").encode(), np.uint8)
     n = len(data) - length + 1
     if n <= 0:
         return {name: np.zeros(0, np.int64) for name in REGION.names}
-    part = length // KEY_PART
     sums = prefix_sums(data)
     hashes = least = window_hashes(sums, part)
     # Smallest hash in each window, by doubling the stretch that is covered.
-    inside, covered = length - part + 1, 1
-    while covered < inside:
-        step = min(covered, inside - covered)
+    places, covered = length - part + 1, 1
+    while covered < places:
+        step = min(covered, places - covered)
         least = np.minimum(least[:-step], least[step:])
         covered += step
-    first = np.flatnonzero(np.concatenate(([True], least[1:] != least[:-1])))
+    owner = np.zeros(n, np.int64)
+    for number, region in enumerate([] if inside is None else inside, 1):
+        owner[region["start"] : region["start"] + region["windows"]] = number
+    changes = (least[1:] != least[:-1]) | (owner[1:] != owner[:-1])
+    first = np.flatnonzero(np.concatenate(([True], changes)))
     stop = np.append(first[1:], n)
-    bounds = zip(first.tolist(), (stop + inside - 1).tolist(), least[first])
+    if inside is not None:
+        first, stop = first[owner[first] > 0], stop[owner[first] > 0]
+    bounds = zip(first.tolist(), (stop + places - 1).tolist(), least[first])
     return {
         "key": least[first].view(np.int64),
         "region": range_hashes(sums, first, stop + length - 1).view(np.int64),
         "start": first,
         "windows": stop - first,
-        "marks": np.array([np.count_nonzero(hashes[a:b] == key) for a, b, key in bounds]),
+        "marks": np.array([np.count_nonzero(hashes[a:b] == key) for a, b, key in bounds], np.int64),
     }
 
 
-def single_windows(text: str, regions, length: int = MIN_LENGTH) -> dict[str, np.ndarray]:
-    """The windows of some regions of a text as regions of their own, keyed by all bytes."""
-    hashes = window_hashes(prefix_sums(np.frombuffer(text.encode(), np.uint8)), length).view(np.int64)
-    starts = np.concatenate([np.arange(r["start"], r["start"] + r["windows"]) for r in regions])
-    one = np.ones(len(starts), np.int64)
-    return {"key": hashes[starts], "region": hashes[starts], "start": starts, "windows": one, "marks": one}
-
-
 def _rows(frames, regions_of):
     for frame in frames:
         if frame.empty:
@@ -115,6 +114,10 @@ def _with_regions(texts: DataFrame, regions: DataFrame) -> DataFrame:
     return texts.join(held, same).drop("of", "of_mark")
 
 
+def _split_regions(length: int, part: int):
+    return lambda frames: _rows(frames, lambda r: text_regions(r.text, length, part, r.regions))
+
+
 def _blocks_of_repeats(length: int):
     def find(frame: pd.DataFrame) -> pd.DataFrame:
         runs = repeated_windows(
@@ -144,27 +147,27 @@ def _merge_spans(spans: pd.Series) -> pd.Series:
     return spans.map(merge)
 
 
-def repeated_spans(docs: DataFrame, text: str = "text", key: str = "doc_id") -> DataFrame:
-    """``id, mark, spans``: byte ranges of each text that repeat elsewhere.
+def repeated_spans(docs: DataFrame, text: str = "text", key: str = "doc_id", length: int = MIN_LENGTH) -> DataFrame:
+    """``id, mark, spans``: byte ranges of each text made of ``length`` bytes or more that repeat elsewhere.
 
     ``mark`` is the text's hash; with the key it tells rows apart. Rows equal in both are
     copies of each other and share their spans. Texts without a repeat have no row.
     """
     texts = docs.select(F.col(key).alias("id"), F.xxhash64(text).alias("mark"), F.col(text).alias("text"))
-    long_enough = texts.where(F.octet_length("text") >= MIN_LENGTH)
+    long_enough = texts.where(F.octet_length("text") >= length)
+    parts = [max(1, int(length * share)) for share in KEY_SHARES]
     row = StructType([*long_enough.select("id", "mark").schema.fields, *REGION.fields])
-    regions = stage(
-        long_enough.mapInPandas(lambda frames: _rows(frames, lambda r: text_regions(r.text)), row), "regions"
-    )
-    regions = stage(_shared(regions), "shared_regions")
+    found = long_enough.mapInPandas(lambda frames: _rows(frames, lambda r: text_regions(r.text, length, parts[0])), row)
+    regions = stage(_shared(stage(found, "regions")), "shared_regions")
     distinct = stage(_distinct(regions), "distinct_regions")
-    size = F.sum(F.col("at.windows") + MIN_LENGTH)
-    crowded = stage(distinct.groupBy("key").agg(size.alias("size")).where(F.col("size") > CROWDED_BYTES), "crowded")
-    if not crowded.isEmpty():
-        texts_of = _with_regions(long_enough, regions.join(crowded, "key", "left_semi").select("id", "mark", "start", "windows").distinct())
-        windows = texts_of.mapInPandas(lambda frames: _rows(frames, lambda r: single_windows(r.text, r.regions)), row)
-        regions = regions.join(crowded, "key", "left_anti").unionByName(_shared(stage(windows, "windows")))
-        regions = stage(regions, "regions")
+    size = F.sum(F.col("at.windows") + length)
+    for part in parts[1:]:
+        crowded = stage(distinct.groupBy("key").agg(size.alias("size")).where(F.col("size") > CROWDED_BYTES), "crowded")
+        if crowded.isEmpty():
+            break
+        held = regions.join(crowded, "key", "left_semi").select("id", "mark", "start", "windows").distinct()
+        found = _with_regions(long_enough, held).mapInPandas(_split_regions(length, part), row)
+        regions = stage(regions.join(crowded, "key", "left_anti").unionByName(_shared(stage(found, "split"))), "regions")
         distinct = stage(_distinct(regions), "distinct_regions")
 
     blocks = 1 + (distinct.agg(size).first()[0] or 0) // BLOCK_BYTES
@@ -176,12 +179,12 @@ def repeated_spans(docs: DataFrame, text: str = "text", key: str = "doc_id") ->
             "r.region",
             "r.copies",
             "r.windows",
-            F.substring("data", F.col("r.start") + 1, F.col("r.windows") + MIN_LENGTH - 1).alias("bytes"),
+            F.substring("data", F.col("r.start") + 1, F.col("r.windows") + length - 1).alias("bytes"),
         )
     )
     repeats = stage(
         cut.groupBy(F.pmod(F.xxhash64("key"), F.lit(blocks)).alias("block")).applyInPandas(
-            _blocks_of_repeats(MIN_LENGTH), "key long, region long, runs array<struct<start:int,stop:int>>"
+            _blocks_of_repeats(length), "key long, region long, runs array<struct<start:int,stop:int>>"
         ),
         "repeats",
     )
@@ -190,7 +193,7 @@ def repeated_spans(docs: DataFrame, text: str = "text", key: str = "doc_id") ->
         "runs",
         lambda run: F.struct(
             (F.col("start") + run["start"]).alias("start"),
-            (F.col("start") + run["stop"] + MIN_LENGTH - 1).alias("stop"),
+            (F.col("start") + run["stop"] + length - 1).alias("stop"),
         ),
     )
     return (
@@ -201,16 +204,19 @@ def repeated_spans(docs: DataFrame, text: str = "text", key: str = "doc_id") ->
     )
 
 
-def remove_repeats(docs: DataFrame, text: str = "text", key: str = "doc_id") -> DataFrame:
+def remove_repeats(docs: DataFrame, text: str = "text", key: str = "doc_id", length: int = MIN_LENGTH) -> DataFrame:
     """Add a ``repeats`` struct: ``kept`` (remaining bytes) and ``spans`` (removed ranges).
 
-    A byte is removed if a string of ``MIN_LENGTH`` bytes that covers it starts anywhere
+    A byte is removed if a string of ``length`` bytes that covers it starts anywhere
     else in the corpus too, the same text included; strings are judged on the input. All
-    other columns and rows stay. A NULL text counts as empty.
+    other columns and rows stay, whatever their names; one named ``repeats`` is replaced. A
+    NULL text counts as empty, and rows without a key take part like others. An empty table
+    gives an empty one.
     """
-    spans = stage(repeated_spans(docs, text, key), "spans").withColumnsRenamed(
+    spans = stage(repeated_spans(docs, text, key, length), "spans").withColumnsRenamed(
         {"id": "_id", "mark": "_mark", "spans": "_spans"}
     )
+    columns = [c for c in docs.columns if c != "repeats"]
     data = F.coalesce(F.col(text), F.lit("")).cast("binary")
     # From the end of each removed range to the start of the next.
     gaps = F.transform(
@@ -225,24 +231,23 @@ def remove_repeats(docs: DataFrame, text: str = "text", key: str = "doc_id") ->
         F.aggregate(pieces, F.lit(b""), lambda joined, piece: F.concat(joined, piece))
     )
     same = F.col(key).eqNullSafe(F.col("_id")) & (F.xxhash64(text) == F.col("_mark"))
-    others = [F.col(f"`{c}`") for c in docs.columns if c != "repeats"]
-    return docs.join(spans, same, "left").select(
-        *others,
-        F.struct(kept.alias("kept"), F.coalesce("_spans", F.array().cast(ArrayType(SPAN))).alias("spans")).alias("repeats"),
-    )
+    cut = set_aside(docs.select(*[f"`{c}`" for c in columns]), text, key).join(spans, same, "left")
+    repeats = F.struct(kept.alias("kept"), F.coalesce("_spans", F.array().cast(ArrayType(SPAN))).alias("spans"))
+    return put_back(cut.withColumn("repeats", repeats), [*columns, "repeats"], text, key, "repeats")
 
 
-def drop_repeats(docs: DataFrame, text: str = "text", key: str = "doc_id") -> DataFrame:
-    """The same rows and columns with repeated strings taken out of the text.
+def drop_repeats(docs: DataFrame, text: str = "text", key: str = "doc_id", length: int = MIN_LENGTH) -> DataFrame:
+    """The same rows and columns with repeated strings of ``length`` bytes taken out of the text.
 
-    Where a cut falls inside a character, the character's remaining bytes go too.
+    Where a cut falls inside a character, the character's remaining bytes go too. NULL texts
+    stay NULL; for all else see ``remove_repeats``.
     """
 
     @F.pandas_udf("string")
     def readable(data: pd.Series) -> pd.Series:
         return data.map(lambda b: b.decode("utf-8", "ignore"))
 
-    cut = remove_repeats(set_aside(docs, text, key), text, key)
+    cut = remove_repeats(set_aside(docs, text, key), text, key, length)
     changed = F.size("repeats.spans") > 0
     # Only changed texts are sent to Python; an empty value stands for the others.
     decoded = readable(F.when(changed, F.col("repeats.kept")).otherwise(F.lit(b"")))

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType
 
+from fxforge.llm.columns import put_back, set_aside
 from fxforge.llm.components import connected_components
 from fxforge.plans.publish import stage
 
@@ -106,7 +107,7 @@ def alias_links(pages: DataFrame, url: str = "url", html: str = "html") -> DataF
 
 
 def filter_urls(pages: DataFrame, rules=RULES, url: str = "url", html: str = "html") -> DataFrame:
-    """Add ``host``, ``path``, ``rule`` and ``verdict`` to every row; these names are replaced.
+    """Add ``host``, ``path``, ``rule`` and ``verdict`` to every row; these names are replaced, all others stay.
 
     A NULL URL or one without ``://`` has an empty host and path, fits no rule, has no
     aliases and is allowed. Repeated URLs get the same verdict.
@@ -122,14 +123,13 @@ def filter_urls(pages: DataFrame, rules=RULES, url: str = "url", html: str = "ht
         "blocked_aliases",
     ).withColumn("_blocked", F.lit(True))
     host, path = url_host(F.col(url)), url_path(F.col(url))
-    judged = pages.withColumns({"host": host, "path": path}).withColumn(
+    made = ("host", "path", "rule", "verdict")
+    columns = [c for c in pages.columns if c not in made]
+    kept = set_aside(pages.select(*[f"`{c}`" for c in columns]), url)
+    judged = kept.withColumns({"host": host, "path": path}).withColumn(
         "rule", matching_rule(F.col("host"), F.col("path"), rules)
     )
-    return (
-        judged.join(spread, url_identity(F.col(url)) == F.col("_alias"), "left")
-        .withColumn(
-            "verdict",
-            F.coalesce(rule_verdict(F.col("rule"), rules), F.when(F.col("_blocked"), BLOCK), F.lit(ALLOW)),
-        )
-        .drop("_alias", "_blocked")
+    judged = judged.join(spread, url_identity(F.col(url)) == F.col("_alias"), "left").withColumn(
+        "verdict", F.coalesce(rule_verdict(F.col("rule"), rules), F.when(F.col("_blocked"), BLOCK), F.lit(ALLOW))
     )
+    return put_back(judged, [*columns, *made], url, *made)

@@ -28,6 +28,22 @@ def test_extra_columns_keep_their_values(spark, keep):
     assert sorted(map(tuple, kept.collect())) == rows
 
 
+@pytest.mark.parametrize(
+    "judge, added",
+    [
+        (quality.judge_quality, ["quality"]), (mixing.plan_mix, ["mix"]), (suffix_dedup.remove_repeats, ["repeats"]),
+        (url_filter.filter_urls, ["host", "path", "rule", "verdict"]),
+    ],
+)
+def test_names_used_inside_an_operator_are_free_outside(spark, judge, added):
+    names = ["_of", "_id", "_mark", "_size", "_run", "_draw", "_alias", "_blocked", "_spans", "_lines", "_lost", "_source", "_others"]
+    rows = [(i, prose(i, 30), "web", f"http://{i}.org/", "", *[f"{c} {i}" for c in names]) for i in range(3)]
+    docs = spark.createDataFrame(rows, ["doc_id", "text", "source", "url", "html", *names])
+    judged = judge(judge(docs))  # its own columns are replaced
+    assert judged.columns == [*docs.columns, *added]
+    assert sorted(tuple(r)[: len(docs.columns)] for r in judged.collect()) == rows
+
+
 def test_encoding_keeps_extra_columns_of_long_and_short_texts(spark, tmp_path):
     ranks = tmp_path / "bytes.tiktoken"  # every byte is a token
     ranks.write_bytes(b"\n".join(base64.b64encode(bytes([b])) + b" %d" % b for b in range(256)))

@@ -96,7 +96,7 @@ def expected_rest(texts):
     return out
 
 
-@pytest.mark.parametrize("crowded", [suffix_dedup.CROWDED_BYTES, 900])
+@pytest.mark.parametrize("crowded", [suffix_dedup.CROWDED_BYTES, 900, 0])
 def test_repeated_strings_are_removed_everywhere(spark, monkeypatch, crowded):
     monkeypatch.setattr(suffix_dedup, "CROWDED_BYTES", crowded)
     passage = words(0, 120)
@@ -117,6 +117,20 @@ def test_repeated_strings_are_removed_everywhere(spark, monkeypatch, crowded):
     assert suffix_dedup.remove_repeats(docs.limit(0)).count() == 0
 
 
+def test_shorter_passages_go_from_both_texts(spark):
+    """Two documents share 55 words of fewer than 400 bytes, and have columns of unlucky names."""
+    shared = " ".join("".join(random.Random(i).choices("aeinorst", k=1 + i % 8)) for i in range(55))
+    assert 200 < len(shared) < LENGTH
+    rows = [(1, f"{words(1, 60)} {shared} {words(2, 60)}"), (2, f"{words(3, 60)} {shared}"), (3, words(4, 200)), (4, None)]
+    docs = spark.createDataFrame([(*r, 1, "m", 2) for r in rows], "doc_id long, text string, _id int, _mark string, _spans int")
+    assert suffix_dedup.drop_repeats(docs).orderBy("doc_id").collect() == docs.collect()
+    cut = suffix_dedup.drop_repeats(docs, length=200).orderBy("doc_id")
+    assert cut.columns == docs.columns
+    got = [r.text for r in cut.collect()]
+    assert got[2:] == [rows[2][1], None] and shared not in got[0] + got[1]
+    assert len(got[0]) + len(shared) <= len(rows[0][1]) + 2 and got[1].startswith(words(3, 60))
+
+
 def test_components_of_chains_stars_and_pairs(spark):
     rng = random.Random(5)
     edges = [(i, i + 1) for i in range(60)] + [(1000, 1000 + i) for i in range(1, 80)] + [(5000, 5000), (7, None)]

@@ -135,6 +135,14 @@ def test_chunks_are_stitched_to_the_library_encoding(text):
     assert ENCODER.decode(ids) == text.encode()
 
 
+def test_chunks_of_a_long_run_without_spaces_stay_within_bounds():
+    for text in ("x" * 300_000 + " y", "a b" + "é" * 50_000 + "\t\n end " * 2000, "1" * 70_000):
+        chunks = bpe.overlapping_chunks(text, 1000)
+        assert sum(len(chunk) for _, chunk in chunks) < 3 * len(text)
+        ends = [start + len(chunk) for start, chunk in chunks]
+        assert ends[-1] == len(text) and all(start < end for (start, _), end in zip(chunks[1:], ends))
+
+
 def test_encoding_of_short_and_long_texts(spark):
     texts = [None, "", "Hello  world's end\n\n", prose(1, 400), "x" * 3000, " " * 2000, "<|endoftext|>"]
     docs = spark.createDataFrame([(i, t, "l") for i, t in enumerate(texts)], "doc_id long, text string, token_ids string")
