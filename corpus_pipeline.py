@@ -16,6 +16,11 @@ from fxforge.plans.publish import stage
 from fxforge.sources.tables import read_table
 
 
+# Passages repeated across documents go from 50 words on. These take about 300 bytes, fewer
+# if the words are short, and chance repeats are far shorter.
+PASSAGE_BYTES = 200
+
+
 def quality_rules(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents that pass the quality rules, without their host's boilerplate lines."""
     bound_text_batches(spark)
@@ -29,9 +34,9 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Da
 
 
 def repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """All documents, without long passages that occur more than once."""
+    """All documents, without passages of 50 words or more that occur more than once."""
     bound_text_batches(spark)
-    return suffix_dedup.drop_repeats(docs)
+    return suffix_dedup.drop_repeats(docs, length=PASSAGE_BYTES)
 
 
 def source_mix(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
