@@ -4,8 +4,9 @@ Markup cuts a page into blocks. The first pass judges each block by itself, from
 length, the share of its text in links and the share of frequent function words; the
 second lets short or doubtful blocks inherit the label of the nearest decided ones.
 If no block of a page is long enough to be sure of, neighbouring blocks count together.
-Elements that are never article text are skipped, and where a page marks its article,
-only blocks inside it are candidates and function words need not prove them.
+Elements that are never article text are skipped. Where a page marks its article, only
+blocks inside it are candidates, and few function words leave a block undecided instead of
+speaking against it.
 """
 
 from __future__ import annotations
@@ -190,23 +191,24 @@ def _judge(text: str, linked: int, declared: bool, known: bool) -> bool | None:
     """
     if linked > MAX_LINK_SHARE * len(text):
         return False
-    if declared:
-        return True
     if len(text) < SHORT:
-        return False if linked else None
+        return False if linked and not declared else None
     share = _stop_share(text) if known else 1
     if share >= HIGH_STOP_SHARE and len(text) >= LONG:
         return True
-    return None if share >= LOW_STOP_SHARE else False
+    return None if declared or share >= LOW_STOP_SHARE else False
+
 
+def _settle_short_article(labels: list[bool | None], sizes: list[int], declared: bool) -> None:
+    """Where no block is surely article text, undecided neighbours are judged as one block.
 
-def _settle_short_article(labels: list[bool | None], sizes: list[int]) -> None:
-    """Where no block is surely article text, undecided neighbours are judged as one block."""
+    In a declared article, they are text however short.
+    """
     if True in labels:
         return
     runs = [(label, list(run)) for label, run in groupby(range(len(labels)), labels.__getitem__)]
     for label, run in runs:
-        if label is None and (len(run) == len(labels) or sum(sizes[i] for i in run) >= SHORT):
+        if label is None and (declared or len(run) == len(labels) or sum(sizes[i] for i in run) >= SHORT):
             for i in run:
                 labels[i] = True
 
@@ -230,12 +232,12 @@ def main_text(html: str | None) -> str:
         text = " ".join(unescape("".join(block.parts)).split())
         if text:
             found.append((text, block.linked, block.declared))
-    if any(declared for _, _, declared in found):
+    declared = any(f[2] for f in found)
+    if declared:
         found = [f for f in found if f[2]]
-    undeclared = [text for text, _, declared in found if not declared and len(text) >= SHORT]
-    known = any(_stop_share(text) >= HIGH_STOP_SHARE for text in undeclared)
+    known = any(_stop_share(text) >= HIGH_STOP_SHARE for text, _, _ in found if len(text) >= SHORT)
     labels = [_judge(*f, known) for f in found]
-    _settle_short_article(labels, [len(text) for text, _, _ in found])
+    _settle_short_article(labels, [len(text) for text, _, _ in found], declared)
     labels = _inherit(labels)
     return "\n".join(text for (text, _, _), good in zip(found, labels) if good)
 

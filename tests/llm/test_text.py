@@ -198,6 +198,15 @@ def test_short_and_foreign_articles_without_a_mark_are_found():
     assert html_text.main_text(menu + "<p>(c) Me</p>") == ""
 
 
+def test_block_rules_decide_inside_a_marked_article():
+    plain = "The cat and the dog sat in the house, and it was one of the days that you would have liked to see. " * 3
+    links = "<ul>" + "<li><a href=1>Another story of ours</a>" * 3 + "</ul>"
+    few_function_words = "Ingredients: flour, yeast, butter, milk, sugar, eggs, salt, lemon zest, vanilla, almonds, raisins."
+    page = f"<article><h1>Cake</h1><p>{plain}</p><p>{few_function_words}</p>{links}</article>"
+    assert html_text.main_text(page) == f"Cake\n{plain.strip()}\n{few_function_words}"
+    assert html_text.main_text(f"<article><p>Closed.</p>{links}</article>") == "Closed."
+
+
 def test_class_words_do_not_drop_what_holds_the_article():
     text = "<p>The first part.</p><p>The second part.</p>"
     comments = "<div class=comments><article class=comment><p>I do not agree.</p></article></div>"
