@@ -167,6 +167,52 @@ def stream_payload_quarantine(
     return _run(stream, trigger or {"availableNow": True}, checkpoint, batch_fn)
 
 
+# Silent feeds ----------------------------------------------------------------------
+
+SILENCE = "24 hours"
+_EPOCH = "TIMESTAMP_NTZ'1970-01-01 00:00:00'"
+
+
+def feed_silences(landings: DataFrame, silence: str = SILENCE, max_delay: str = "0 seconds") -> DataFrame:
+    """Ends of activity of each feed: ``feed, silent_since, alert_at``, from a stream of ``feed, extracted_at``.
+
+    Landings of a feed at most ``silence`` apart form a session. A session ends, and its row
+    appears, once any feed has landed something later than that after it; the feed itself need
+    not resume. Landings that come more than ``max_delay`` behind the newest one are left out.
+    """
+    at = F.timestamp_micros(F.expr(f"timestampdiff(MICROSECOND, {_EPOCH}, extracted_at)"))
+    # A session's gap is exclusive, the silence is not.
+    session = F.session_window("at", f"{silence} 1 microsecond")
+    last = F.max("extracted_at")
+    return (
+        landings.select("feed", "extracted_at", at.alias("at"))
+        .withWatermark("at", max_delay)
+        .groupBy("feed", session)
+        .agg(last.alias("silent_since"), (last + F.expr(f"INTERVAL {silence}")).alias("alert_at"))
+        .select("feed", "silent_since", "alert_at")
+    )
+
+
+def stream_feed_silence_alerts(
+    spark: SparkSession,
+    landing: dict[str, str],
+    alerts_path: str,
+    checkpoint: str,
+    max_delay: str = "0 seconds",
+    trigger: dict | None = None,
+    max_files_per_trigger: int | None = None,
+) -> StreamingQuery:
+    """Append one alert per silence of a payload feed while files land in ``landing`` (feed -> folder).
+
+    Sessions are kept in the stream's state, and the file sink records which alerts each batch
+    wrote: a restart neither loses nor repeats any. Set ``max_delay`` to how far the feeds' files
+    may be apart when a backlog is read.
+    """
+    landings = _payload_stream(spark, landing, max_files_per_trigger).select(F.col("_feed").alias("feed"), "extracted_at")
+    alerts = feed_silences(landings, max_delay=max_delay).writeStream.format("parquet").outputMode("append")
+    return alerts.option("checkpointLocation", checkpoint).trigger(**(trigger or {"availableNow": True})).start(alerts_path)
+
+
 # Sync completions ------------------------------------------------------------------
 
 TRIGGER_SCHEMA = "sync_id bigint, completed_at timestamp_ntz, run_key string"

@@ -8,9 +8,12 @@ import pytest
 
 from fxforge.jobs import analysis
 from fxforge.jobs import calendar as calendar_jobs
-from fxforge.jobs import checks, loads, operations, rates, reports
+from fxforge.jobs import checks, incidents, loads, operations, rates, reports, trends
 
 CASES = {
+    "overlapping_runs": (incidents.overlapping_runs, incidents.RUNS_DURING_SYNCS_SQL),
+    "outage_sessions": (incidents.outage_sessions, incidents.OUTAGES_SQL),
+    "feed_reconciliation": (trends.feed_reconciliation, trends.FEEDS_COMPARED_SQL),
     "convert_transactions": (analysis.convert_transactions, analysis.TRANSACTIONS_IN_USD_SQL),
     "cross_rates_daily": (analysis.cross_rates_daily, analysis.CROSS_RATES_SQL),
     "triangular_consistency": (analysis.triangular_consistency, analysis.TRIANGLE_DEVIATIONS_SQL),
