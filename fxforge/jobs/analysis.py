@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from fxforge.jobs.rates import _FACT_WITH, Feeds
 from fxforge.plans import marts, staging, warehouse
-from fxforge.plans.publish import publish_table
+from fxforge.plans.publish import publish_table, stage
 from fxforge.sources.tables import read_table
 
 # Currencies of the transactions, by user number.
@@ -54,16 +54,61 @@ def convert_to_usd(transactions: DataFrame, quotes: DataFrame) -> DataFrame:
     )
 
 
-def convert_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every event as a transaction, with its value in US dollars at the rate of its day."""
+def _transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
     codes = F.array(*[F.lit(c) for c in TRANSACTION_CURRENCIES])
-    transactions = read_table(spark, tables_dir, "events").select(
+    return read_table(spark, tables_dir, "events").select(
         "event_id",
         F.col("ts").cast("timestamp_ntz").alias("ts"),
         F.col("value").alias("amount"),
         F.get(codes, F.pmod("user_id", F.lit(len(TRANSACTION_CURRENCIES))).cast("int")).alias("currency"),
     )
-    return convert_to_usd(transactions, _quotes(Feeds(spark, tables_dir)))
+
+
+def convert_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every event as a transaction, with its value in US dollars at the rate of its day."""
+    return convert_to_usd(_transactions(spark, tables_dir), _quotes(Feeds(spark, tables_dir)))
+
+
+def revalue(transactions: DataFrame, quotes: DataFrame) -> DataFrame:
+    """Open balance per currency and month end, its value in US dollars, and the gain by exchange rates.
+
+    Takes ``ts, amount, currency``; those without a usable rate are left out. A balance is valued
+    like a transaction on the last day of its month. Months without transactions are included,
+    up to the last one with a transaction or a quote.
+    """
+    usd = convert_to_usd(transactions, quotes).where(F.col("amount_usd").isNotNull())
+    booked = stage(
+        usd.groupBy("currency", F.trunc("ts", "month").cast("date").alias("month")).agg(
+            F.sum("amount").alias("amount"), F.sum("amount_usd").alias("booked_usd")
+        ),
+        "booked",
+    )
+    last = F.greatest(booked.agg(F.max("month")).scalar(), quotes.agg(F.trunc(F.max("rate_date"), "month")).scalar())
+    # At most one row per currency and month from here on.
+    months = booked.groupBy("currency").agg(F.explode(F.sequence(F.min("month"), last, F.expr("INTERVAL 1 MONTH"))).alias("month"))
+    by_month = Window.partitionBy("currency").orderBy("month")
+    balances = months.join(booked, ["currency", "month"], "left").select(
+        "currency",
+        "month",
+        F.last_day("month").cast("timestamp_ntz").alias("ts"),
+        F.sum(F.coalesce("amount", F.lit(0.0))).over(by_month).alias("amount"),
+        F.coalesce("booked_usd", F.lit(0.0)).alias("booked_usd"),
+    )
+    valued = convert_to_usd(balances, quotes)
+    gain = F.col("amount_usd") - F.lag("amount_usd", 1, 0.0).over(by_month) - F.col("booked_usd")
+    return valued.select(
+        "month",
+        "currency",
+        F.col("amount").alias("balance"),
+        "exchange_rate",
+        F.col("amount_usd").alias("value_usd"),
+        F.when(F.col("currency") == "USD", 0.0).otherwise(F.round(gain, 2)).alias("fx_gain_usd"),
+    )
+
+
+def monthly_revaluation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Month-end value of each currency's open balance, and what exchange rates did to it."""
+    return revalue(_transactions(spark, tables_dir), stage(_quotes(Feeds(spark, tables_dir)), "quotes"))
 
 
 # Revisions ------------------------------------------------------------------------
@@ -99,6 +144,34 @@ def fact_revisions(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def known_rates(rows: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Every rate that a pair and day ever had, with when it was known, from flat rate rows.
+
+    The rate at any moment is the best row landed by then, by the fact's own order.
+    """
+    order = F.struct(
+        "rate_timestamp", staging.source_priority(F.col("source_system")).alias("priority"), "exchange_rate"
+    )
+    best = rows.groupBy("base_currency", "target_currency", "rate_date", "extracted_at").agg(F.max(order).alias("best"))
+    names = F.broadcast(pairs.select("base_currency", "target_currency", F.col("pair_code").alias("currency_pair")))  # at most 90
+    by_landing = Window.partitionBy("currency_pair", "rate_date").orderBy("extracted_at")
+    so_far = F.max("best").over(by_landing.rowsBetween(Window.unboundedPreceding, 0))
+    states = best.join(names, ["base_currency", "target_currency"]).select(
+        "currency_pair", "rate_date", so_far.getField("exchange_rate").alias("exchange_rate"), "extracted_at"
+    )
+    new = ~F.col("exchange_rate").eqNullSafe(F.lag("exchange_rate").over(by_landing)) | (F.row_number().over(by_landing) == 1)
+    versions = states.withColumn("new", new).where("new").withColumnRenamed("extracted_at", "known_from")
+    following = F.lead("known_from").over(Window.partitionBy("currency_pair", "rate_date").orderBy("known_from"))
+    return versions.select("currency_pair", "rate_date", "exchange_rate", "known_from", following.alias("known_to"))
+
+
+def rate_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The fact's audit history, stored as a table, by which past reports can be reproduced."""
+    f = Feeds(spark, tables_dir)
+    rows = staging.all_rate_rows(f.latest, f.historical, f.timeseries).where(warehouse.in_calendar(F.col("rate_date")))
+    return publish_table(known_rates(rows, f.pairs()), "core", "rate_versions")
+
+
 # Currency history -------------------------------------------------------------------
 
 

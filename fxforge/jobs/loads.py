@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import logging
+import uuid
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,6 +19,7 @@ from fxforge.plans import load, marts
 from fxforge.plans.publish import Release, publish_table, stage
 from fxforge.session import new_run_dir
 from fxforge.sources.tables import read_table
+from fxforge.streaming.loads import merge_fact_batch
 
 
 log = logging.getLogger(__name__)
@@ -171,6 +173,56 @@ def quality_gate(spark: SparkSession, tables_dir: str, rules: dict[str, Rule] =
     return build_check_publish(spark, tables_dir, rules)[0]
 
 
+# Scheduled runs ---------------------------------------------------------------------
+
+
+def scheduled_run(
+    spark: SparkSession, fact_path: str, audit_path: str, landed: DataFrame, pairs: DataFrame, loaded_at: dt.datetime, name: str = "rates"
+) -> dict[str, DataFrame]:
+    """Merge newly landed payloads into the stored fact and publish the five marts built from it.
+
+    ``landed`` holds the payload rows with their feed in ``_feed``. The marts appear together, and
+    readers keep the old ones until then. A finished run is recorded in the audit table.
+    Returns the marts by 'schema.table'.
+    """
+    merge_fact_batch(spark, fact_path, landed, pairs, loaded_at)
+    with Release(spark) as release:
+        add_marts(release, load.stored_fact(spark, fact_path), pairs)
+    run = (name, uuid.uuid4().hex, "SUCCESS", dt.datetime.now(dt.timezone.utc).replace(tzinfo=None), "schedule")
+    done = spark.createDataFrame([run], "pipeline_name string, run_id string, status string, finished_at timestamp_ntz, updated_by string")
+    load.freshness_upsert(spark, audit_path, done)
+    return release.tables
+
+
+def restated_months(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Per month, rows of a mart after a run and how many of them are new or gone; repeated rows match one to one."""
+    month = F.col("month") if "month" in after.columns else F.trunc("rate_date", "month")
+    signed = after.withColumn("_sign", F.lit(1)).unionByName(before.withColumn("_sign", F.lit(-1)))
+    rows = signed.groupBy(*after.columns).agg(F.sum("_sign").alias("_more"), F.count_if(F.col("_sign") == 1).alias("_now"))
+    return rows.groupBy(month.alias("month")).agg(
+        F.sum("_now").alias("n_rows"),
+        F.sum(F.greatest("_more", F.lit(0))).alias("n_added"),
+        F.sum(F.greatest(-F.col("_more"), F.lit(0))).alias("n_removed"),
+    )
+
+
+def mart_restatements(spark: SparkSession, tables_dir: str, cutoff: dt.datetime = dt.datetime(2026, 1, 1)) -> DataFrame:
+    """Published months that gained or changed rows when the payloads landed from ``cutoff`` on were loaded.
+
+    Two scheduled runs share one stored fact; the second reads only what landed since the first.
+    """
+    f, root = Feeds(spark, tables_dir), new_run_dir(spark, "restatements")
+    feeds = {"latest": f.latest, "historical": f.historical, "timeseries": f.timeseries}
+    landed = reduce(DataFrame.unionByName, [rows.withColumn("_feed", F.lit(feed)) for feed, rows in feeds.items()])
+    pairs = stage(f.pairs(), "pairs")
+    early = F.col("extracted_at") < wall_clock(cutoff)
+    before, after = (
+        scheduled_run(spark, f"{root}/fact_exchange_rates", f"{root}/data_freshness", landed.where(part), pairs, cutoff) for part in (early, ~early)
+    )
+    changed = [restated_months(before[name], rows).select(F.lit(name.split(".")[1]).alias("mart_name"), "*") for name, rows in after.items()]
+    return reduce(DataFrame.unionByName, changed)
+
+
 # Reference SQL (DuckDB, tables registered as views under their names) -------------
 
 FRESHNESS_AFTER_RUNS_SQL = """

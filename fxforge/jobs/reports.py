@@ -75,6 +75,38 @@ def payload_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
     return publish_table(rows, "quality", "payload_quarantine")
 
 
+# Site texts -----------------------------------------------------------------------
+
+
+def repeated_lines(pages: DataFrame) -> DataFrame:
+    """Lines that stand on more than half of a host's pages, and on two or more, with their words.
+
+    Takes ``doc_id, host, text``. White space, as Unicode defines it, is cut from both ends of a
+    line; pages without a host or without a line do not count.
+    """
+    trimmed = F.transform(F.split("text", "\n"), lambda line: F.regexp_replace(line, r"(?U)^\s+|\s+$", ""))
+    lines = (
+        pages.where(F.col("host").isNotNull())
+        .select("doc_id", "host", F.explode(F.filter(trimmed, lambda line: line != "")).alias("line"))
+        .groupBy("host", "doc_id", "line")
+        .agg(F.count("*").alias("times"))
+    )
+    lines = stage(lines, "lines")
+    counted = lines.groupBy("host", "line").agg(F.count("*").alias("n_docs_with_line"), F.sum("times").alias("times")).where("n_docs_with_line > 1")
+    sizes = lines.groupBy("host").agg(F.count_distinct("doc_id").alias("n_docs"))
+    words = F.regexp_count("line", F.lit(r"(?U)\S+")) * F.col("times")
+    return (
+        counted.join(sizes, "host")
+        .where("2 * n_docs_with_line > n_docs")
+        .select("host", "line", "n_docs", "n_docs_with_line", words.cast("long").alias("n_words"))
+    )
+
+
+def source_line_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per host, the menus and notices that stand on most of its pages, and the words they cost."""
+    return repeated_lines(read_table(spark, tables_dir, "site_texts"))
+
+
 # Late rates ---------------------------------------------------------------------
 
 

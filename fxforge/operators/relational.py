@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from fxforge.functions.dates import wall_clock
+from fxforge.plans.publish import stage
 
 
 def _c(c: str | Column) -> Column:
@@ -156,16 +157,14 @@ def deduplicate(df: DataFrame, partition_by: list[str], order_by: list[Column])
 def with_global_position(df: DataFrame, order: list[Column], name: str = "position") -> DataFrame:
     """Number rows 1, 2, ... in a global order without moving them to one task.
 
-    The rows are range-partitioned by the order and sorted; each partition's
-    row count goes into a small table of partition offsets, which is
-    broadcast back. Work stays distributed; only one row per partition is
+    The rows are range-partitioned by the order and written with the number of
+    their range; each range's row count goes into a small table of offsets,
+    which is broadcast back. Work stays distributed; only one row per range is
     gathered.
     """
-    sorted_df = df.repartitionByRange(*order).sortWithinPartitions(*order)
-    tagged = sorted_df.withColumn("_part", F.spark_partition_id()).withColumn(
-        "_local", F.row_number().over(Window.partitionBy("_part").orderBy(*order))
-    )
-    counts = tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
+    ranges = stage(df.repartitionByRange(*order).withColumn("_part", F.spark_partition_id()), "ranges")
+    tagged = ranges.withColumn("_local", F.row_number().over(Window.partitionBy("_part").orderBy(*order)))
+    counts = ranges.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     offsets = counts.select(
         "_part", (F.sum("_n").over(Window.orderBy("_part")) - F.col("_n")).alias("_offset")
     )

@@ -230,14 +230,19 @@ def append_trigger_batch(spark: SparkSession, path: str, batch: DataFrame, conne
     """Append requests for the batch's newly completed syncs.
 
     A sync that is already requested gets another row only if the batch brings a later
-    completion time for it.
+    completion time for it. Requests are stored by day of completion, so a batch reads those
+    of its own days and later ones, however long the table's history is.
     """
-    fresh = stage(completed_syncs(batch, connection), "completed")
+    fresh = completed_syncs(batch, connection).withColumn("completed_on", F.to_date("completed_at"))
+    fresh = stage(fresh, "completed")
+    new = fresh
     if table_exists(spark, path):
-        known = spark.read.parquet(path).select("sync_id", F.col("completed_at").alias("_known"))
-        later = F.col("completed_at").isNull() | (F.col("_known") >= F.col("completed_at"))
-        fresh = fresh.join(known, (fresh["sync_id"] == known["sync_id"]) & later, "left_anti")
-    fresh.write.mode("append").parquet(path)
+        since = fresh.agg(F.min("completed_on")).first()[0]
+        held = spark.read.parquet(path).where(F.col("completed_on").isNull() | (F.col("completed_on") >= F.lit(since)))
+        known = held.select("sync_id", F.col("completed_at").alias("_known"))
+        as_late = F.coalesce(F.col("_known") >= F.col("completed_at"), F.col("completed_at").isNull())
+        new = fresh.join(known, (fresh["sync_id"] == known["sync_id"]) & as_late, "left_anti")
+    new.write.mode("append").partitionBy("completed_on").parquet(path)
 
 
 def sync_completion_triggers(

@@ -35,6 +35,14 @@ def scratch(tmp_path):
     return str(tmp_path)
 
 
+@pytest.fixture()
+def warehouse(spark, scratch):
+    """Published tables of one test, in a folder of their own."""
+    spark.conf.set("spark.fxforge.warehouse", f"{scratch}/warehouse")
+    yield f"{scratch}/warehouse"
+    spark.conf.unset("spark.fxforge.warehouse")
+
+
 def rows_of(df, order=None):
     """Collected rows as tuples, sorted (NULLs first) for order-free comparison."""
     out = [tuple(r) for r in df.collect()]

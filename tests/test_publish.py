@@ -23,13 +23,6 @@ from tests.test_loads import LATE, story
 DAY = dt.date(2024, 3, 1)
 
 
-@pytest.fixture()
-def warehouse(spark, scratch):
-    spark.conf.set("spark.fxforge.warehouse", f"{scratch}/warehouse")
-    yield f"{scratch}/warehouse"
-    spark.conf.unset("spark.fxforge.warehouse")
-
-
 def test_second_run_replaces_the_first(spark, scratch, warehouse):
     one = story(spark, f"{scratch}/one")
     two = write_tables(
