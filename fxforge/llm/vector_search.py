@@ -186,7 +186,10 @@ def nearest_neighbours(
         listed.groupBy("list").agg(F.ceil(F.count("*") / VECTORS_PER_CELL).alias("parts"))
         .join(unique.groupBy("list").agg(F.ceil(F.count("*") / QUERIES_PER_CELL).alias("turns")), "list")
     )
-    some = lambda column, n: F.pmod(F.xxhash64(column), n)
+
+    def some(column: str, n: Column) -> Column:
+        return F.pmod(F.xxhash64(column), n)
+
     vector_side = listed.join(cells, "list").select(
         "list", some("v", F.col("parts")).alias("part"), F.explode(F.sequence(F.lit(0), F.col("turns") - 1)).alias("turn"), "v", "ids"
     )
