@@ -62,7 +62,9 @@ def test_versions_reproduce_the_fact_of_any_moment(spark, scratch, warehouse, bu
 
 
 def test_open_balances_gain_and_lose_by_the_rate(spark):
-    day = lambda month, d=1: dt.datetime(2024, month, d, 12)
+    def day(month, d=1):
+        return dt.datetime(2024, month, d, 12)
+
     quotes = [(dt.date(2024, 1, 1), "EUR", 0.5), (dt.date(2024, 1, 20), "EUR", 0.4), (dt.date(2024, 3, 5), "EUR", 0.8)]
     quotes = spark.createDataFrame([(d, "USD", t, r) for d, t, r in quotes], "rate_date date, base string, target string, exchange_rate double")
     rows = [(day(1, 2), 10.0, "EUR"), (day(2, 3), -4.0, "EUR"), (day(2, 3), 7.0, "USD"), (None, 5.0, "EUR"), (day(1), 5.0, "JPY"), (day(1), None, "USD")]

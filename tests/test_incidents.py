@@ -24,7 +24,10 @@ def at(minutes):
 
 def test_spans_meet_once_whatever_their_length(spark):
     rng = random.Random(1)
-    ends = lambda a: rng.choice([None, a - 3, a, a + 1, a + 12, a + 150, a + 4000])
+
+    def ends(a):
+        return rng.choice([None, a - 3, a, a + 1, a + 12, a + 150, a + 4000])
+
     runs = [(f"r{i}", a, ends(a)) for i, a in enumerate([0, 10, 0, *(rng.randint(0, 600) for _ in range(60))])]
     syncs = [(i, a, ends(a)) for i, a in enumerate([8, 10, 0, *(rng.randint(0, 600) for _ in range(60))])]
 
