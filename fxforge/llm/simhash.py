@@ -1,18 +1,22 @@
 """Near-duplicate documents by SimHash fingerprints and multi-index hashing.
 
 Fingerprints within two differing bits of each other are linked, and linked documents
-form a group. The index enumerates, segment by segment, the small Hamming ball of
-fingerprints that differ in one bit of that segment, and looks each up together with
-the other segments. Two fingerprints at distance two meet half way, and what meets is
-never farther apart than two bits, so dense groups of near copies cost a fixed number
-of rows per distinct fingerprint and never a row per pair.
+form a group. A fingerprint is cut into four segments, and there is a table for each of
+them, which lists all fingerprints by their other three segments. Where two fingerprints
+differ in one segment only, they stand in one list of its table. Where they differ by a
+bit in each of two, a look-up in the table of the later one finds the partner once the
+bit of the earlier one is flipped. What the tables give is then compared in full.
+
+Only distinct fingerprints are looked up, so exact copies cost nothing. Those of one list
+share 48 bits, which keeps lists short within dense groups of near copies too, and no
+fingerprint has more than 2,080 others within two bits.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 from xxhash import xxh64_intdigest
@@ -54,24 +58,42 @@ def fingerprint(texts: pd.Series) -> pd.Series:
     return pd.Series([simhash(t) for t in texts], dtype="uint64").astype("int64")
 
 
+def _bits(*places: int) -> int:
+    """Number with the given bits set, as a signed 64-bit integer."""
+    number = sum(1 << place for place in places)
+    return number - (number >> 63 << 64)
+
+
+def _segment(number: int) -> range:
+    return range(number * SEGMENT_BITS, (number + 1) * SEGMENT_BITS)
+
+
+def _numbers(rows: list[tuple[int, ...]], *names: str) -> Column:
+    """A constant array of structs of whole numbers."""
+    return F.array(*[F.struct(*[F.lit(v).cast("long").alias(n) for n, v in zip(names, row)]) for row in rows])
+
+
 def fingerprint_links(prints: DataFrame) -> DataFrame:
-    """Links ``a, b`` that join all fingerprints (distinct ``fingerprint``) within ``MAX_BITS``.
+    """All pairs ``a < b`` of fingerprints (distinct ``fingerprint``) within ``MAX_BITS``.
 
-    Fingerprints that meet at a key are at most 65, all linked to the smallest.
+    Of two that differ in a bit, one has it unset. So only unset bits are flipped for a
+    look-up, and the partner need not look back.
     """
-    flips = [
-        F.col("fingerprint").bitwiseXOR(F.shiftleft(F.lit(1).cast("long"), segment * SEGMENT_BITS + bit))
-        for segment in range(SEGMENTS)
-        for bit in range(SEGMENT_BITS)
+    listed_by = [(table, _bits(*(set(range(64)) - set(_segment(table))))) for table in range(SEGMENTS)]
+    balls = [
+        (table, others, flip)
+        for table, others in listed_by
+        for flip in (0, *[_bits(bit) for earlier in range(table) for bit in _segment(earlier)])
     ]
-    table = prints.select("fingerprint", F.explode(F.array("fingerprint", *flips)).alias("key"))
-    leader = F.min("fingerprint").over(Window.partitionBy("key"))
-    distance = F.bit_count(F.col("a").bitwiseXOR(F.col("b")))
-    return (
-        table.select(leader.alias("a"), F.col("fingerprint").alias("b"))
-        .where((F.col("a") != F.col("b")) & (distance <= MAX_BITS))
-        .distinct()
+    tables = prints.select(F.col("fingerprint").alias("listed"), F.inline(_numbers(listed_by, "table", "others")))
+    tables = tables.select("table", F.col("listed").bitwiseAND(F.col("others")).alias("key"), "listed")
+    wanted = prints.select("fingerprint", F.inline(_numbers(balls, "table", "others", "flip")))
+    wanted = wanted.where(F.col("fingerprint").bitwiseAND(F.col("flip")) == 0).select(
+        "table", F.col("fingerprint").bitwiseOR(F.col("flip")).bitwiseAND(F.col("others")).alias("key"), "fingerprint"
     )
+    distance = F.bit_count(F.col("fingerprint").bitwiseXOR(F.col("listed")))
+    found = wanted.join(tables, ["table", "key"]).where(distance.between(1, MAX_BITS))
+    return found.select(F.least("fingerprint", "listed").alias("a"), F.greatest("fingerprint", "listed").alias("b")).distinct()
 
 
 def near_copies(prints: DataFrame) -> DataFrame:

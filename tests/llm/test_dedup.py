@@ -2,10 +2,12 @@
 
 import hashlib
 import random
+import re
 from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 
 from fxforge.llm import repeats, simhash, suffix_dedup
@@ -156,8 +158,30 @@ def test_fingerprints_link_within_two_bits(spark):
             prints.add(near - (near >> 63 << 64))
     links = simhash.fingerprint_links(spark.createDataFrame([(p,) for p in prints], "fingerprint long")).collect()
     close = [(a, b) for a in prints for b in prints if a < b and ((a ^ b) % (1 << 64)).bit_count() <= 2]
-    assert all(((r.a ^ r.b) % (1 << 64)).bit_count() <= 2 for r in links)
-    assert union(((r.a, r.b) for r in links), prints) == union(close, prints)
+    assert sorted((r.a, r.b) for r in links) == sorted(close)
+
+
+def test_every_pair_of_bits_is_looked_up(spark):
+    """Around one fingerprint with mixed bits: all 2,080 others within two bits, and some at three."""
+    centre = 0x5A3C_96E1_0FF0_8001
+    near = {centre ^ (1 << i) ^ (1 << j) for i in range(64) for j in range(i)} | {centre ^ (1 << i) for i in range(64)}
+    far = {centre ^ (7 << i) for i in range(0, 62, 5)}
+    signed = {p - (p >> 63 << 64) for p in near | far | {centre}}
+    links = simhash.fingerprint_links(spark.createDataFrame([(p,) for p in signed], "fingerprint long"))
+    reached = {(r.a if r.a != centre else r.b) % (1 << 64) for r in links.where((F.col("a") == centre) | (F.col("b") == centre)).collect()}
+    assert reached == near
+
+
+def fingerprint_by_definition(text):
+    found = re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
+    shingles = [" ".join(found[i : i + 3]) for i in range(max(1, len(found) - 2))] if found else []
+    hashes = [xxhash.xxh64(s.encode("utf-8"), seed=42).intdigest() for s in shingles]
+    return sum(1 << bit for bit in range(64) if 2 * sum(h >> bit & 1 for h in hashes) > len(hashes))
+
+
+def test_fingerprints_follow_their_definition():
+    texts = [None, "", " \t\n", "one", "One TWO", "a b a b a b a b", "Élan\u00a0vital \x1c É", words(3, 500), "x " * 70_000]
+    assert [simhash.simhash(t) for t in texts] == [fingerprint_by_definition(t) for t in texts]
 
 
 def test_near_duplicate_groups(spark):
