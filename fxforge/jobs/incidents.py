@@ -160,6 +160,81 @@ def latency_quantiles_any_period(spark: SparkSession, tables_dir: str) -> DataFr
     return found.select("connection", "period", F.coalesce("start", "_first").alias("first_day"), "n", "p50", "p95", "p99")
 
 
+# Attempts in a given order ------------------------------------------------------------------
+
+_BROKE_OFF = "status = 'failed' AND (error_message ILIKE '%terminated%' OR error_message ILIKE '%time%out%')"
+# Conditions that attempts of a sync meet in turn.
+RETRIES = {
+    "recovered at once": ["status = 'failed'", "status = 'succeeded'"],
+    "recovered after two failures": ["status = 'failed'", "status = 'failed'", "status = 'succeeded'"],
+    "broke off twice": [_BROKE_OFF, _BROKE_OFF],
+    "cancelled after a failure": ["status = 'failed'", "status = 'cancelled'"],
+    "ran again after success": ["status = 'succeeded'", "TRUE"],
+}
+
+
+def consecutive_steps(rows: DataFrame, keys: list[str], place: str, patterns: dict[str, list[str]]) -> DataFrame:
+    """``keys, pattern, first`` wherever rows at consecutive places meet a pattern's conditions in turn.
+
+    A row that could be step ``i`` votes for a match that began ``i`` places earlier, and a
+    match needs the votes of all its steps. So no group is sorted or held in one task. Matches
+    may overlap. Places are whole numbers, each at most once per key; rows without a place
+    take no part, and a condition that is NULL isn't met.
+    """
+    votes = [
+        F.when(F.expr(step), F.struct(F.lit(name).alias("pattern"), (F.col(place) - i).alias("first"), F.lit(len(steps)).alias("steps")))
+        for name, steps in patterns.items()
+        for i, step in enumerate(steps)
+    ]
+    cast = rows.where(F.col(place).isNotNull()).select(*keys, F.explode(F.array_compact(F.array(*votes))).alias("_vote"))
+    complete = cast.groupBy(*keys, "_vote").agg(F.count("*").alias("_votes")).where("_votes = _vote.steps")
+    return complete.select(*keys, "_vote.pattern", "_vote.first")
+
+
+def retry_patterns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Syncs whose attempts follow one of the orders in ``RETRIES``, with the attempt that begins it."""
+    attempts = read_table(spark, tables_dir, "sync_runs").dropDuplicates(["sync_id", "attempt"])
+    found = consecutive_steps(attempts, ["sync_id"], "attempt", RETRIES).withColumnRenamed("first", "attempt")
+    return found.join(attempts, ["sync_id", "attempt"]).select(
+        "pattern", "connection", "sync_id", F.col("attempt").alias("first_attempt"), "started_at"
+    )
+
+
+# Frequent errors ----------------------------------------------------------------------------
+
+# Different errors that a summary can follow, and errors reported per connection.
+ERRORS_TRACKED = 10_000
+ERRORS_REPORTED = 20
+
+
+def frequent_values(rows: DataFrame, keys: list[str], value: str, most: int, tracked: int = ERRORS_TRACKED) -> DataFrame:
+    """Up to ``most`` of the most frequent texts in ``value`` per ``keys``, with bounds of their number.
+
+    Columns: ``keys``, ``value``, ``at_least``, ``at_most``, and ``n_rows`` (all rows of the key
+    with a value). Each task keeps a summary of bounded size per key, however many different
+    texts there are, and the summaries are merged. The bounds are at most 3.5 / ``tracked`` of
+    ``n_rows`` apart; below that, texts can't be told from rare ones and may be missing. Of
+    equally frequent texts any may be reported.
+    """
+    top = F.expr(f"approx_top_k(`{value}`, {most}, {tracked})")
+    found = rows.where(F.col(value).isNotNull()).groupBy(*keys).agg(F.count("*").alias("n_rows"), top.alias("_top"))
+    found = found.select(*keys, "n_rows", F.explode("_top").alias("_top"))
+    slack = F.floor(F.col("n_rows") * 3.5 / tracked)
+    count = F.col("_top.count")
+    return found.select(*keys, F.col("_top.item").alias(value), F.greatest(count - slack, F.lit(1)).alias("at_least"), count.alias("at_most"), "n_rows")
+
+
+def frequent_errors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Most frequent errors of each connection: messages of sync attempts, and status and URL of failed calls."""
+    attempts = read_table(spark, tables_dir, "sync_runs").dropDuplicates(["sync_id", "attempt"])
+    calls = read_table(spark, tables_dir, "api_calls").where("http_status >= 400").dropDuplicates(["call_id"])
+    request = F.concat(F.lit("HTTP "), F.col("http_status").cast("string"), F.lit(" "), F.col("url"))
+    errors = attempts.select("connection", F.lit("sync").alias("logged_by"), F.col("error_message").alias("error")).unionByName(
+        calls.select("connection", F.lit("call").alias("logged_by"), request.alias("error"))
+    )
+    return frequent_values(errors, ["connection", "logged_by"], "error", ERRORS_REPORTED)
+
+
 # Reference SQL (DuckDB, tables registered as views under their names) -------------
 
 RUNS_DURING_SYNCS_SQL = """
@@ -182,3 +257,18 @@ o AS (SELECT connection, min(t) AS a, max(t) AS b, count(*) AS n FROM g GROUP BY
 SELECT o.connection, a, b, n, count(*) AS n_calls FROM o JOIN c ON c.connection = o.connection AND c.t BETWEEN a AND b
 GROUP BY o.connection, a, b, n
 """
+
+RETRY_PATTERNS_SQL = """
+WITH a AS (SELECT DISTINCT ON (sync_id, attempt) *, status = 'failed' AS bad,
+                  status = 'failed' AND (lower(error_message) LIKE '%terminated%' OR lower(error_message) LIKE '%time%out%') AS cut
+           FROM sync_runs),
+p AS (SELECT x.connection, x.sync_id, x.attempt, x.started_at, x.status AS s1, x.bad AS b1, x.cut AS c1,
+             y.status AS s2, y.bad AS b2, y.cut AS c2, z.status AS s3
+      FROM a x JOIN a y ON y.sync_id = x.sync_id AND y.attempt = x.attempt + 1
+      LEFT JOIN a z ON z.sync_id = x.sync_id AND z.attempt = x.attempt + 2)
+SELECT 'recovered at once' AS pattern, connection, sync_id, attempt AS first_attempt, started_at FROM p WHERE b1 AND s2 = 'succeeded'
+UNION ALL SELECT 'recovered after two failures', connection, sync_id, attempt, started_at FROM p WHERE b1 AND b2 AND s3 = 'succeeded'
+UNION ALL SELECT 'broke off twice', connection, sync_id, attempt, started_at FROM p WHERE c1 AND c2
+UNION ALL SELECT 'cancelled after a failure', connection, sync_id, attempt, started_at FROM p WHERE b1 AND s2 = 'cancelled'
+UNION ALL SELECT 'ran again after success', connection, sync_id, attempt, started_at FROM p WHERE s1 = 'succeeded'
+"""

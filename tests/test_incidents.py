@@ -2,6 +2,7 @@
 
 import datetime as dt
 import random
+from collections import Counter
 from itertools import permutations
 
 import numpy as np
@@ -161,3 +162,41 @@ def test_silence_alerts_survive_a_restart(spark, scratch):
         alerts.append(sorted((r.feed, r.silent_since) for r in found.collect()))
     first = [("historical", at(1 * hour)), ("latest", at(24 * hour))]
     assert alerts == [first, first, [*first, ("latest", at(50 * hour)), ("timeseries", at(60 * hour))]]
+
+
+def test_steps_are_found_at_every_place(spark):
+    rng = random.Random(4)
+    groups = {g: "".join(rng.choices("fsc", k=n)) for g, n in enumerate([0, 1, 2, 3, 40, 300])}
+    rows = [(g, i, state) for g, states in groups.items() for i, state in enumerate(states) if i != 7]
+    rows += [(3, None, "f"), (None, 1, "f"), (None, 2, "s"), (9, 1, "f"), (9, 2, None)]
+    orders = {"fs": ["state = 'f'", "state = 's'"], "ffc": ["state = 'f'", "state = 'f'", "state = 'c'"], "c": ["state = 'c'"]}
+    table = spark.createDataFrame(rows, "g int, i int, state string").repartition(3)
+    got = sorted((r.g, r.pattern, r.first) for r in incidents.consecutive_steps(table, ["g"], "i", orders).where("g IS NOT NULL").collect())
+    want = []
+    for g, states in groups.items():
+        known = states[:7] + "-" + states[8:]
+        want += [(g, order, i) for order in orders for i in range(len(known)) if known.startswith(order, i)]
+    assert got == sorted(want)
+
+
+@pytest.mark.parametrize("tracked", [60, 10_000])
+def test_frequent_values_lie_within_their_bounds(spark, tracked):
+    rng = random.Random(8)
+    texts = [f"error {int(rng.paretovariate(0.7))}" for _ in range(20_000)]
+    true = Counter(texts)
+    rows = spark.createDataFrame([("a", t) for t in texts] + [("b", "once"), ("b", None), ("c", None)], "k string, error string").repartition(5)
+    found = incidents.frequent_values(rows, ["k"], "error", 5, tracked).collect()
+    assert [tuple(r) for r in found if r.k != "a"] == [("b", "once", 1, 1, 1)]
+    found = [r for r in found if r.k == "a"]
+    assert all(r.at_least <= true[r.error] <= r.at_most and r.n_rows == len(texts) for r in found)
+    assert all(r.at_most - r.at_least <= 3.5 / tracked * len(texts) for r in found)
+    sure = {t for t, n in true.most_common(5) if n > 2 * 3.5 / tracked * len(texts)}
+    assert sure and sure <= {r.error for r in found}
+
+
+def test_errors_of_the_given_logs(spark, data_dir):
+    found = incidents.frequent_errors(spark, f"{data_dir}/sf0.01").collect()
+    calls = spark.read.parquet(f"{data_dir}/sf0.01/api_calls.parquet").dropDuplicates(["call_id"]).where("http_status >= 400").collect()
+    true = Counter((c.connection, f"HTTP {c.http_status} {c.url}") for c in calls)
+    by_calls = [r for r in found if r.logged_by == "call"]
+    assert by_calls and all(r.at_least <= true[r.connection, r.error] <= r.at_most for r in by_calls)

@@ -12,6 +12,7 @@ from fxforge.jobs import checks, incidents, loads, operations, rates, reports, t
 
 CASES = {
     "overlapping_runs": (incidents.overlapping_runs, incidents.RUNS_DURING_SYNCS_SQL),
+    "retry_patterns": (incidents.retry_patterns, incidents.RETRY_PATTERNS_SQL),
     "outage_sessions": (incidents.outage_sessions, incidents.OUTAGES_SQL),
     "feed_reconciliation": (trends.feed_reconciliation, trends.FEEDS_COMPARED_SQL),
     "convert_transactions": (analysis.convert_transactions, analysis.TRANSACTIONS_IN_USD_SQL),
