@@ -92,7 +92,8 @@ def fingerprint_links(prints: DataFrame) -> DataFrame:
         "table", F.col("fingerprint").bitwiseOR(F.col("flip")).bitwiseAND(F.col("others")).alias("key"), "fingerprint"
     )
     distance = F.bit_count(F.col("fingerprint").bitwiseXOR(F.col("listed")))
-    found = wanted.join(tables, ["table", "key"]).where(distance.between(1, MAX_BITS))
+    # Spark estimates both sides as if each fingerprint gave one row, and would broadcast dozens for each.
+    found = wanted.hint("merge").join(tables, ["table", "key"]).where(distance.between(1, MAX_BITS))
     return found.select(F.least("fingerprint", "listed").alias("a"), F.greatest("fingerprint", "listed").alias("b")).distinct()
 
 

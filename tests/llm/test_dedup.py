@@ -179,6 +179,13 @@ def fingerprint_by_definition(text):
     return sum(1 << bit for bit in range(64) if 2 * sum(h >> bit & 1 for h in hashes) > len(hashes))
 
 
+def test_lookups_of_fingerprints_are_never_broadcast(spark, capsys):
+    prints = spark.range(1000).select(F.xxhash64("id").alias("fingerprint"))
+    simhash.fingerprint_links(prints).explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_fingerprints_follow_their_definition():
     texts = [None, "", " \t\n", "one", "One TWO", "a b a b a b a b", "Élan\u00a0vital \x1c É", words(3, 500), "x " * 70_000]
     assert [simhash.simhash(t) for t in texts] == [fingerprint_by_definition(t) for t in texts]
