@@ -3,6 +3,7 @@
 import hashlib
 import random
 import re
+import tracemalloc
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -74,6 +75,15 @@ def test_transform_of_more_places_than_short_ranks_can_number(size):
         assert [i for a, b in runs.tolist() for i in range(a, b)] == [i for i in range(w) if seen[s[i : i + length]] > 1]
 
 
+def test_transform_needs_little_memory_for_each_byte():
+    data = random.Random(1).randbytes(400_000)
+    tracemalloc.start()
+    repeated_windows([data], np.array([len(data) - 399]), np.array([1]), 400)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 70 * len(data)
+
+
 def test_too_many_symbols_are_refused(monkeypatch):
     monkeypatch.setattr(repeats, "MAX_SYMBOLS", 99)
     one = np.ones(2, int)
