@@ -128,3 +128,8 @@ def test_staleness_expands_gaps_between_quote_days(spark):
         ("USD/EUR", D(2024, 3, 3), D(2024, 3, 1), 2),
         ("USD/EUR", D(2024, 3, 4), D(2024, 3, 4), 0),
     ]
+
+
+def test_rates_are_not_copied_out_of_the_payload_for_each_code(spark, tables, capsys):
+    rates.latest_rate_per_day(spark, tables).explain()
+    assert "$['rates'], VariantType" not in capsys.readouterr().out
