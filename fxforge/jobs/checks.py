@@ -275,33 +275,29 @@ def staged_not_null_rules(rule: Rule) -> dict[str, Rule]:
 
 
 def built_layers(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
-    """The staged, dimension and fact relations the default suite checks.
+    """The staged, dimension and fact relations the default suite checks, as stored.
 
-    The flat rate rows are written once and every staged layer and the fact
-    derive from them, so the payload JSON is parsed a single time.
+    Each is written once and feeds those after it, so every payload is parsed a single time
+    and the fact takes its rows from the daily winners that were staged.
     """
     f = Feeds(spark, tables_dir)
-    flat = stage(staging.flat_rate_rows(f.latest, f.historical, f.timeseries), "flat_rate_rows")
-    snapshots = staging.dedup_by_source_priority(staging.snapshots_from_flat(flat))
-    series = staging.timeseries_from_flat(flat)
-    stg_cur = staging.stg_currencies(f.currencies)
-    dim_cur = warehouse.dim_currency(stg_cur)
-    pairs = warehouse.pair_lookup(dim_cur)
-    keep = (
-        F.col("base_currency").isin(staging.ALLOWED_CURRENCIES)
-        & (F.col("base_currency") != F.col("target_currency"))
-        & warehouse.in_calendar(F.col("rate_date"))
+    snapshots = stage(
+        staging.dedup_by_source_priority(staging.flatten_rate_snapshots(f.latest, f.historical)), "stg_rates_flattened"
     )
-    daily = staging.latest_rate_per_day(flat.select(*staging.RATE_COLUMNS).where(keep))
+    series = stage(staging.flatten_timeseries(f.timeseries), "stg_timeseries_rates_flattened")
+    daily = stage(staging.latest_rate_per_day(staging.union_rate_sources(snapshots, series)), "stg_rates_all_sources")
+    stg_cur = stage(staging.stg_currencies(f.currencies), "stg_currencies")
+    dim_cur = stage(warehouse.dim_currency(stg_cur), "dim_currency")
+    fact = warehouse.build_fact(daily, warehouse.pair_lookup(dim_cur), f.load_time())
     return {
         "stg_rates_flattened": snapshots,
         "stg_timeseries_rates_flattened": series,
-        "stg_rates_all_sources": staging.latest_rate_per_day(staging.union_rate_sources(snapshots, series)),
+        "stg_rates_all_sources": daily,
         "stg_currencies": stg_cur,
         "dim_currency": dim_cur,
-        "dim_date": warehouse.dim_date(spark),
-        "dim_currency_pair": warehouse.dim_currency_pair(dim_cur),
-        "fact_exchange_rates": warehouse.build_fact(daily, pairs, f.load_time()),
+        "dim_date": stage(warehouse.dim_date(spark), "dim_date"),
+        "dim_currency_pair": stage(warehouse.dim_currency_pair(dim_cur), "dim_currency_pair"),
+        "fact_exchange_rates": stage(fact, "fact_exchange_rates"),
     }
 
 

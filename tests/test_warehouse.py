@@ -3,7 +3,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from fxforge.jobs import rates, reports
+from fxforge.jobs import checks, rates, reports
 from fxforge.jobs.rates import Feeds
 from fxforge.plans import marts, staging
 from tests.conftest import rows_of
@@ -130,6 +130,17 @@ def test_staleness_expands_gaps_between_quote_days(spark):
     ]
 
 
+def test_checked_layers_are_stored_and_match_their_jobs(spark, tables, capsys):
+    layers = checks.built_layers(spark, tables)
+    for layer in layers.values():
+        layer.explain()
+        plan = capsys.readouterr().out
+        assert "Scan parquet" in plan and "Exchange" not in plan and "Generate" not in plan
+    assert rows_of(layers["stg_rates_all_sources"]) == rows_of(rates.latest_rate_per_day(spark, tables))
+    facts = [f.drop("loaded_at") for f in (layers["fact_exchange_rates"], rates.Feeds(spark, tables).fact())]
+    assert rows_of(facts[0]) == rows_of(facts[1])
+
+
 def test_rates_are_not_copied_out_of_the_payload_for_each_code(spark, tables, capsys):
     rates.latest_rate_per_day(spark, tables).explain()
     assert "$['rates'], VariantType" not in capsys.readouterr().out
