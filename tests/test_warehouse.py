@@ -130,6 +130,13 @@ def test_staleness_expands_gaps_between_quote_days(spark):
     ]
 
 
+def test_copies_are_looked_for_after_the_shuffle_only(spark, tables, capsys):
+    for flat in (rates.flatten_rate_snapshots(spark, tables), rates.flatten_timeseries(spark, tables)):
+        flat.explain()
+        below = capsys.readouterr().out.rpartition("Exchange")[2]
+        assert "Generate" in below and "Aggregate" not in below and "Sort" not in below
+
+
 def test_checked_layers_are_stored_and_match_their_jobs(spark, tables, capsys):
     layers = checks.built_layers(spark, tables)
     for layer in layers.values():
