@@ -7,6 +7,7 @@ import tracemalloc
 from collections import Counter, defaultdict
 
 import numpy as np
+import pandas as pd
 import pytest
 import xxhash
 from pyspark.sql import functions as F
@@ -129,6 +130,13 @@ def test_repeated_strings_are_removed_everywhere(spark, monkeypatch, crowded):
     assert suffix_dedup.remove_repeats(docs.limit(0)).count() == 0
 
 
+def test_a_region_of_equal_rows_is_searched_once():
+    region = (1, 2, 3, 5, words(1, 90)[: LENGTH + 4].encode())
+    frame = pd.DataFrame([region] * 3, columns=["key", "region", "copies", "windows", "bytes"])
+    found = suffix_dedup._blocks_of_repeats(LENGTH)(frame)
+    assert found["runs"].tolist() == [[{"start": 0, "stop": 5}]]
+
+
 def test_shorter_passages_go_from_both_texts(spark):
     """Two documents share 55 words of fewer than 400 bytes, and have columns of unlucky names."""
     shared = " ".join("".join(random.Random(i).choices("aeinorst", k=1 + i % 8)) for i in range(55))
