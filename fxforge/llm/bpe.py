@@ -31,8 +31,8 @@ _WORD_END = regex.compile(r"\S(?=\s)")
 
 CHUNK_CHARS = 1 << 16
 ID_BYTES = 4
-# Pre-tokens remembered by one worker; the memory starts afresh beyond it.
-CACHED_PIECES = 200_000
+# Pre-tokens remembered by one worker, about 200 bytes each; the memory starts afresh beyond it.
+CACHED_PIECES = 30_000
 
 
 class PieceEncoder(dict):

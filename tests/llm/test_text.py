@@ -5,13 +5,16 @@ import os
 import random
 from collections import Counter
 
+import pandas as pd
 import pytest
 import regex
 import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from fxforge.llm import bpe, html_text, mixing, quality, simhash, token_counts, toxicity, url_filter
+from fxforge.llm.batches import bound_text_batches
 
 RANKS = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
 ENCODER = bpe.PieceEncoder(bpe.read_rank_file(RANKS))
@@ -152,6 +155,14 @@ def test_encoding_of_short_and_long_texts(spark):
     }
 
 
+def test_workers_get_long_texts_in_small_batches(spark):
+    bound_text_batches(spark)
+    docs = spark.range(0, 400, 1, 1).select(F.repeat(F.lit("long text "), 2000).alias("text"))
+    sizes = docs.mapInPandas(lambda frames: (pd.DataFrame({"n": [f["text"].str.len().sum()]}) for f in frames), "n long")
+    sizes = [r.n for r in sizes.collect()]
+    assert sum(sizes) == 400 * 20_000 and max(sizes) < 2_000_000
+
+
 def test_totals_for_every_context_limit(spark, monkeypatch):
     monkeypatch.setattr(token_counts, "RANGE", 10)
     lengths = [random.Random(4).randint(0, 60) for _ in range(1)] + [random.Random(i).randint(0, 60) for i in range(200)] + [None]
