@@ -281,11 +281,12 @@ def built_layers(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
     and the fact takes its rows from the daily winners that were staged.
     """
     f = Feeds(spark, tables_dir)
-    snapshots = stage(
-        staging.dedup_by_source_priority(staging.flatten_rate_snapshots(f.latest, f.historical)), "stg_rates_flattened"
-    )
-    series = stage(staging.flatten_timeseries(f.timeseries), "stg_timeseries_rates_flattened")
-    daily = stage(staging.latest_rate_per_day(staging.union_rate_sources(snapshots, series)), "stg_rates_all_sources")
+    tasks = f.sorting_tasks
+    flat = staging.flatten_rate_snapshots(f.latest, f.historical, tasks=tasks)
+    snapshots = stage(staging.dedup_by_source_priority(flat, tasks), "stg_rates_flattened")
+    series = stage(staging.flatten_timeseries(f.timeseries, tasks=tasks), "stg_timeseries_rates_flattened")
+    quotes = staging.union_rate_sources(snapshots, series)
+    daily = stage(staging.latest_rate_per_day(quotes, tasks), "stg_rates_all_sources")
     stg_cur = stage(staging.stg_currencies(f.currencies), "stg_currencies")
     dim_cur = stage(warehouse.dim_currency(stg_cur), "dim_currency")
     fact = warehouse.build_fact(daily, warehouse.pair_lookup(dim_cur), f.load_time())

@@ -137,6 +137,21 @@ def test_copies_are_looked_for_after_the_shuffle_only(spark, tables, capsys):
         assert "Generate" in below and "Aggregate" not in below and "Sort" not in below
 
 
+def test_large_feeds_are_sorted_by_more_tasks_than_a_shuffle_has(spark, tables, monkeypatch, capsys):
+    usual = {name: rows_of(rows) for name, rows in checks.built_layers(spark, tables).items()}
+    text = sum(len((r.response or "").encode()) for feed in ("latest", "historical", "timeseries") for r in getattr(Feeds(spark, tables), feed).collect())
+    monkeypatch.setattr(staging, "TEXT_PER_TASK", text / 6.5)
+    partitions = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", 2)
+    try:
+        for job in (rates.flatten_rate_snapshots, rates.flatten_timeseries, rates.dedup_by_source_priority):
+            job(spark, tables).explain()
+            assert ", 7), REPARTITION_BY_NUM" in capsys.readouterr().out
+        assert {name: rows_of(rows) for name, rows in checks.built_layers(spark, tables).items()} == usual
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", partitions)
+
+
 def test_checked_layers_are_stored_and_match_their_jobs(spark, tables, capsys):
     layers = checks.built_layers(spark, tables)
     for layer in layers.values():
