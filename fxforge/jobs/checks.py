@@ -285,7 +285,7 @@ def built_layers(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
     flat = staging.flatten_rate_snapshots(f.latest, f.historical, tasks=tasks)
     snapshots = stage(staging.dedup_by_source_priority(flat, tasks), "stg_rates_flattened")
     series = stage(staging.flatten_timeseries(f.timeseries, tasks=tasks), "stg_timeseries_rates_flattened")
-    quotes = staging.union_rate_sources(snapshots, series)
+    quotes = staging.union_rate_sources(snapshots, staging.highest_quotes(series))
     daily = stage(staging.latest_rate_per_day(quotes, tasks), "stg_rates_all_sources")
     stg_cur = stage(staging.stg_currencies(f.currencies), "stg_currencies")
     dim_cur = stage(warehouse.dim_currency(stg_cur), "dim_currency")
