@@ -137,6 +137,23 @@ def test_a_region_of_equal_rows_is_searched_once():
     assert found["runs"].tolist() == [[{"start": 0, "stop": 5}]]
 
 
+@pytest.mark.parametrize("unit", ["-", "so it is ", words(11, 16)])
+def test_a_text_going_round_has_few_regions(unit):
+    """However long it goes on, and at every length of the keys, each window is in one region."""
+    text = words(1, 90) + unit * (9000 // len(unit)) + words(2, 90)
+    n = len(text.encode()) - LENGTH + 1
+    inside = None
+    for share in suffix_dedup.KEY_SHARES:
+        found = suffix_dedup.text_regions(text, LENGTH, int(LENGTH * share), inside)
+        inside = [dict(zip(found, row)) for row in zip(*(column.tolist() for column in found.values()))]
+        held = Counter()
+        for r in inside:
+            step = r["reach"] // max(1, r["times"] - 1)
+            held.update(r["start"] + turn * step + i for turn in range(r["times"]) for i in range(r["windows"]))
+        assert held == Counter(range(n))
+        assert not [r for r in inside if 1500 < r["start"] < 7000]
+
+
 def test_shorter_passages_go_from_both_texts(spark):
     """Two documents share 55 words of fewer than 400 bytes, and have columns of unlucky names."""
     shared = " ".join("".join(random.Random(i).choices("aeinorst", k=1 + i % 8)) for i in range(55))
